@@ -18,7 +18,8 @@ from crashlens.plans.common import load
 from crashlens.plans.worded import CRASH_SUMMARY_SQL, CURRENT_PERSONS_CTE, CURRENT_UNITS_CTE, crash_summary
 
 UNIT_KEY = list(schema.UNIT_KEY)
-_COUNT = F.count(F.lit(1))
+def _count():
+    return F.count(F.lit(1))
 
 # The same outer-space trim in DuckDB's regular-expression dialect.
 _TRIM_SQL = r"regexp_replace({0}, '^[\s\x0B\p{{Z}}]+|[\s\x0B\p{{Z}}]+$', '', 'g')"
@@ -41,10 +42,10 @@ def contrib_factor_ranking(units: DataFrame) -> DataFrame:
         *UNIT_KEY,
         F.explode(F.array(*[F.col(c) for c in schema.FACTOR_COLUMNS])).alias("factor"),
     ).where(F.col("factor").isNotNull())
-    per_unit = cells.groupBy("factor", *UNIT_KEY).agg(_COUNT.alias("n"))
+    per_unit = cells.groupBy("factor", *UNIT_KEY).agg(_count().alias("n"))
     return per_unit.groupBy("factor").agg(
         F.sum("n").cast("long").alias("occurrences"),
-        _COUNT.alias("units"),
+        _count().alias("units"),
     )
 
 
@@ -65,7 +66,7 @@ SELECT factor, CAST(sum(n) AS BIGINT) AS occurrences, count(*) AS units FROM per
 
 def charge_category_counts(charges: DataFrame) -> DataFrame:
     """Charge rows per offence category (speed, insurance, alcohol, licence, other, missing)."""
-    return charges.groupBy(P.charge_category("CHARGE").alias("category")).agg(_COUNT.alias("charges"))
+    return charges.groupBy(P.charge_category("CHARGE").alias("category")).agg(_count().alias("charges"))
 
 
 CHARGE_CATEGORY_COUNTS_SQL = f"""
@@ -130,7 +131,7 @@ def age_band_severity(persons: DataFrame) -> DataFrame:
     """Current persons per (age band, severity), with each pair's share of its band."""
     counts = current_persons(persons).groupBy(
         P.age_band("PRSN_AGE").alias("age_band"), "PRSN_INJRY_SEV_ID"
-    ).agg(_COUNT.alias("persons"))
+    ).agg(_count().alias("persons"))
     band_total = F.sum("persons").over(Window.partitionBy("age_band"))
     return counts.withColumn("share", (F.col("persons") / band_total).cast("double"))
 
@@ -162,7 +163,7 @@ def monthly_fatality_trend(summary: DataFrame) -> DataFrame:
         summary.where(F.col("crash_ts").isNotNull())
         .groupBy(P.utc_month("crash_ts").alias("month"))
         .agg(
-            _COUNT.alias("crashes"),
+            _count().alias("crashes"),
             F.sum(F.when(F.col("killed") > 0, 1).otherwise(0)).cast("long").alias("fatal_crashes"),
             F.sum("killed").cast("long").alias("killed"),
         )
@@ -194,7 +195,7 @@ def insurance_rate_by_plate_state(units: DataFrame) -> DataFrame:
     """Current units per plate state, those insured (any case, trimmed), and the insured share."""
     insured = F.upper(P.trim_unicode("FIN_RESP_TYPE_ID")).isin(*schema.INSURED_ANY_CASE)
     counts = current_units(units).groupBy("VEH_LIC_STATE_ID").agg(
-        _COUNT.alias("units"),
+        _count().alias("units"),
         F.sum(F.when(insured, 1).otherwise(0)).cast("long").alias("insured"),
     )
     return counts.withColumn("share", (F.col("insured") / F.col("units")).cast("double"))
@@ -219,7 +220,7 @@ FROM cu GROUP BY VEH_LIC_STATE_ID
 def damage_level_distribution(units: DataFrame) -> DataFrame:
     """Current units per highest numeric damage level of the two scales (NULL when neither has one)."""
     level = F.greatest(P.damage_level("VEH_DMAG_SCL_1_ID"), P.damage_level("VEH_DMAG_SCL_2_ID"))
-    return current_units(units).groupBy(level.alias("level")).agg(_COUNT.alias("units"))
+    return current_units(units).groupBy(level.alias("level")).agg(_count().alias("units"))
 
 
 _LEVEL_SQL = (
@@ -246,7 +247,7 @@ def endorsement_fatal_units(endorsements: DataFrame, persons: DataFrame) -> Data
     )
     flagged = held.join(fatal, on="CRASH_ID", how="left")
     return flagged.groupBy("DRVR_LIC_ENDORS_ID").agg(
-        _COUNT.alias("driver_units"),
+        _count().alias("driver_units"),
         F.count("fatal").alias("fatal_units"),
     )
 
@@ -266,7 +267,7 @@ def restriction_hit_and_run_units(restrictions: DataFrame, units: DataFrame) ->
     hnr = current_units(units).where(F.col("VEH_HNR_FL") == "Y").select(*UNIT_KEY).withColumn("hnr", F.lit(1))
     flagged = held.join(hnr, on=UNIT_KEY, how="left")
     return flagged.groupBy("DRVR_LIC_RESTRIC_ID").agg(
-        _COUNT.alias("units"),
+        _count().alias("units"),
         F.count("hnr").alias("hit_and_run_units"),
     )
 
@@ -292,7 +293,7 @@ def repeat_vehicle_crashes(units: DataFrame) -> DataFrame:
         .agg(F.min("CRASH_TS").alias("first"), F.max("CRASH_TS").alias("last"))
     )
     per_vin = per_crash.groupBy("VIN").agg(
-        _COUNT.alias("crashes"),
+        _count().alias("crashes"),
         F.min("first").alias("first_crash_ts"),
         F.max("last").alias("last_crash_ts"),
     )
@@ -327,7 +328,7 @@ def load_lag_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """
     loads = _union_all(
         [df.select(F.lit(name).alias("table"), "CRASH_ID", "LOAD_TS") for name, df in tables.items()]
-    ).groupBy("table", "CRASH_ID", "LOAD_TS").agg(_COUNT.alias("n"))
+    ).groupBy("table", "CRASH_ID", "LOAD_TS").agg(_count().alias("n"))
     timed = loads.join(crash_times(tables["units"]), on="CRASH_ID", how="inner")
     late = P.loaded_late("LOAD_TS", "crash_ts")
     measured = timed.select(
@@ -378,7 +379,7 @@ def crash_orphan_report(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         if name == "units":
             continue
-        per_crash = df.groupBy("CRASH_ID").agg(_COUNT.alias("rows"))
+        per_crash = df.groupBy("CRASH_ID").agg(_count().alias("rows"))
         orphans = per_crash.join(with_units, on="CRASH_ID", how="left_anti")
         parts.append(orphans.select(F.lit(name).alias("table"), "CRASH_ID", "rows"))
     return _union_all(parts)
