@@ -1,41 +1,15 @@
-"""Helpers shared by the query runners: loading the tables a query reads and finding a work folder."""
+"""Helpers shared by the query runners: loading the tables a query reads."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlens.session import run_folder, work_dir
 from crashlens.sources.tables import read_table
 
+__all__ = ["load", "run_folder", "work_dir"]
+
 
 def load(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """The named extract tables under ``root``, in the order given."""
     return [read_table(spark, root, n) for n in names]
-
-
-def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables, from ``spark.checkpoint.dir``.
-
-    On a cluster this setting must name a folder every executor can reach. Only a local-mode
-    session without the setting gets a fresh private folder, so that tests and notebooks run as is.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="crashlens-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-
-
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the work folder for one run of the job ``name``."""
-    return f"{work_dir(spark)}/crashlens/{name}/run-{uuid.uuid4().hex[:12]}"
