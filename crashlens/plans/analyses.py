@@ -199,13 +199,13 @@ def casualty_makes_dense_rank(units: DataFrame, low: int = 3, high: int = 5) ->
     return R.dense_rank_between(casualty_totals(units), low, high, "TOT_INJURIES").select("VEH_MAKE_ID")
 
 
-_CASUALTY_TOTALS_SQL = """
+CASUALTY_TOTALS_SQL = """
 SELECT VEH_MAKE_ID, CAST(sum(TOT_INJRY_CNT + DEATH_CNT) AS BIGINT) AS TOT_INJURIES
 FROM units WHERE VEH_MAKE_ID <> 'NA' GROUP BY VEH_MAKE_ID
 """
 
 CASUALTY_MAKES_WITH_TOTALS_SQL = f"""
-SELECT VEH_MAKE_ID, TOT_INJURIES FROM ({_CASUALTY_TOTALS_SQL}) t
+SELECT VEH_MAKE_ID, TOT_INJURIES FROM ({CASUALTY_TOTALS_SQL}) t
 ORDER BY TOT_INJURIES DESC NULLS LAST, VEH_MAKE_ID ASC NULLS LAST LIMIT 3 OFFSET 2
 """
 
@@ -216,7 +216,7 @@ SELECT VEH_MAKE_ID FROM ({CASUALTY_MAKES_WITH_TOTALS_SQL}) s
 CASUALTY_MAKES_DENSE_RANK_SQL = f"""
 SELECT VEH_MAKE_ID FROM (
   SELECT VEH_MAKE_ID, dense_rank() OVER (ORDER BY TOT_INJURIES DESC NULLS LAST) AS r
-  FROM ({_CASUALTY_TOTALS_SQL}) t
+  FROM ({CASUALTY_TOTALS_SQL}) t
 ) d WHERE r BETWEEN 3 AND 5
 """
 
@@ -305,11 +305,13 @@ WHERE p.DRVR_ZIP IS NOT NULL
   AND (contains(u.CONTRIB_FACTR_1_ID, 'ALCOHOL') OR contains(u.CONTRIB_FACTR_2_ID, 'ALCOHOL'))
 """
 
+ALCOHOL_TOP_ZIPS_WITH_COUNTS_SQL = f"""
+{_ALCOHOL_PAIRS_SQL}
+GROUP BY p.DRVR_ZIP ORDER BY count DESC, p.DRVR_ZIP ASC NULLS LAST LIMIT 5
+"""
+
 ALCOHOL_TOP_ZIPS_SQL = f"""
-SELECT DRVR_ZIP FROM (
-  {_ALCOHOL_PAIRS_SQL}
-  GROUP BY p.DRVR_ZIP ORDER BY count DESC, p.DRVR_ZIP ASC NULLS LAST LIMIT 5
-) t
+SELECT DRVR_ZIP FROM ({ALCOHOL_TOP_ZIPS_WITH_COUNTS_SQL}) t
 """
 
 ALCOHOL_TOP_KNOWN_ZIPS_SQL = f"""

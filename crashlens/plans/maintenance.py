@@ -15,6 +15,7 @@ from crashlens.plans.common import load, run_folder
 from crashlens.plans.worded import CURRENT_PERSONS_CTE, CURRENT_UNITS_CTE
 from crashlens.sinks.versioned import merge_batch, read_latest
 from crashlens.sources.ingest import ingest_tables
+from crashlens.sources.tables import load_tables, table_sizes
 from crashlens.sources.views import register_views, view_row_counts
 
 
@@ -118,3 +119,24 @@ CRASH_TABLES_INGEST_SQL = " UNION ALL ".join(
     for t in schema.TABLES
 )
 
+
+
+def run_dataset_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the six tables with their declared types and report their row counts."""
+    return table_sizes(load_tables(spark, root))
+
+
+DATASET_LOAD_SQL = " UNION ALL ".join(f"SELECT '{t}' AS \"table\", count(*) AS rows FROM {t}" for t in schema.TABLES)
+
+
+def run_sql_views(spark: SparkSession, root: str) -> DataFrame:
+    """A SQL statement over the registered views, with column names in another case."""
+    tables = dict(zip(schema.TABLES, load(spark, root, *schema.TABLES)))
+    register_views(tables)
+    return spark.sql(
+        "SELECT prsn_gndr_id AS PRSN_GNDR_ID, count(*) AS persons FROM pp "
+        "WHERE Crash_id IS NOT NULL GROUP BY prsn_gndr_id"
+    )
+
+
+SQL_VIEWS_SQL = "SELECT PRSN_GNDR_ID, count(*) AS persons FROM primary_person GROUP BY 1"

@@ -24,7 +24,7 @@ from crashlens import schema
 from crashlens.operators import ranking as R
 from crashlens.plans import analyses as A
 from crashlens.plans.common import load, run_folder
-from crashlens.sinks.files import is_complete, read_result, write_result
+from crashlens.sinks.files import FORMATS, is_complete, read_result, write_result
 
 ANSWER_SCHEMA = T.StructType(
     [
@@ -204,3 +204,64 @@ def run_result_format_export(
     target = path or f"{run_folder(spark, 'format_export')}/{fmt}"
     write_result(A.fatal_no_airbag_makes(units, persons), target, fmt, single_file=True)
     return read_result(spark, target, MAKES_SCHEMA, fmt)
+
+
+def run_csv_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write the make casualty totals as one ranked CSV file and return it read back."""
+    (units,) = load(spark, root, "units")
+    target = f"{run_folder(spark, 'csv_sink')}/casualty_totals"
+    export_single_csv(A.casualty_totals(units), target, R.rank_order("TOT_INJURIES", "VEH_MAKE_ID"))
+    totals = T.StructType([T.StructField("VEH_MAKE_ID", T.StringType()), T.StructField("TOT_INJURIES", T.LongType())])
+    return read_result(spark, target, totals, "csv")
+
+
+def run_format_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fatal no-airbag ranking in every supported format and read each back."""
+    units, persons = load(spark, root, "units", "primary_person")
+    result = A.fatal_no_airbag_makes(units, persons)
+    folder = run_folder(spark, "format_sink")
+    parts = []
+    for fmt in FORMATS:
+        write_result(result, f"{folder}/{fmt}", fmt, single_file=True)
+        parts.append(read_result(spark, f"{folder}/{fmt}", MAKES_SCHEMA, fmt).select(F.lit(fmt).alias("format"), "*"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def run_batch_report_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """The batch report with Parquet result folders."""
+    tables = dict(zip(schema.TABLES, load(spark, root, *schema.TABLES)))
+    return run_batch_report(spark, tables, run_folder(spark, "batch_report"), fmt="parquet")
+
+
+def _position(order: str) -> str:
+    return f"CAST(row_number() OVER (ORDER BY {order}) AS INTEGER)"
+
+
+ANSWER_SUMMARY_SQL = f"""
+SELECT 1 AS question, 1 AS position, CAST(count(*) AS VARCHAR) AS value FROM ({A.MALE_FATALITY_RECORDS_SQL}) q1
+UNION ALL SELECT 2, 1, CAST(count(*) AS VARCHAR) FROM ({A.MOTORCYCLE_CRASHES_SQL}) q2
+UNION ALL SELECT 3, {_position('count DESC, VEH_MAKE_ID ASC NULLS LAST')}, VEH_MAKE_ID FROM ({A.FATAL_NO_AIRBAG_MAKES_SQL}) q3
+UNION ALL SELECT 4, 1, CAST(count(*) AS VARCHAR) FROM ({A.LICENSED_HIT_AND_RUNS_SQL}) q4
+UNION ALL SELECT * FROM (
+  SELECT 5, 1, DRVR_LIC_STATE_ID FROM ({A.NON_FEMALE_STATE_RANKING_SQL}) r
+  ORDER BY count DESC, DRVR_LIC_STATE_ID ASC NULLS LAST LIMIT 1) q5
+UNION ALL SELECT 6, {_position('TOT_INJURIES DESC NULLS LAST, VEH_MAKE_ID ASC NULLS LAST')}, VEH_MAKE_ID
+  FROM ({A.CASUALTY_MAKES_WITH_TOTALS_SQL}) q6
+UNION ALL SELECT 7, {_position('VEH_BODY_STYL_ID ASC NULLS LAST')}, VEH_BODY_STYL_ID || ' | ' || PRSN_ETHNICITY_ID
+  FROM ({A.BODY_STYLE_TOP_ETHNICITY_SQL}) q7
+UNION ALL SELECT 8, {_position('count DESC, DRVR_ZIP ASC NULLS LAST')}, DRVR_ZIP FROM ({A.ALCOHOL_TOP_ZIPS_WITH_COUNTS_SQL}) q8
+UNION ALL SELECT 9, 1, CAST(count(*) AS VARCHAR) FROM ({A.INSURED_SEVERE_NO_PROPERTY_SQL}) q9
+UNION ALL SELECT 10, {_position('count DESC, VEH_MAKE_ID ASC NULLS LAST')}, VEH_MAKE_ID FROM ({A.SPEEDING_TOP_MAKES_SQL}) q10
+"""
+
+CRASH_REPORT_BATCH_SQL = ANSWER_SUMMARY_SQL
+BATCH_REPORT_PARQUET_SQL = ANSWER_SUMMARY_SQL
+RESULT_SINGLE_CSV_EXPORT_SQL = A.NON_FEMALE_STATE_RANKING_SQL
+RESULT_FORMAT_EXPORT_SQL = A.FATAL_NO_AIRBAG_MAKES_SQL
+CSV_SINK_SQL = A.CASUALTY_TOTALS_SQL
+FORMAT_SINK_SQL = " UNION ALL ".join(
+    f"SELECT '{fmt}' AS format, * FROM ({A.FATAL_NO_AIRBAG_MAKES_SQL}) {fmt}" for fmt in FORMATS
+)
