@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,11 @@ RISK_CATEGORIES = (
     "PRSN_ALC_RSLT_ID", "PRSN_DRG_RSLT_ID", "PRSN_SOL_FL", "DRVR_LIC_TYPE_ID",
     "UNIT_DESC_ID", "VEH_BODY_STYL_ID", "VEH_HNR_FL", "CONTRIB_FACTR_1_ID",
 )
-RISK_NUMBERS = ("age", "vehicle_age")
+RISK_NUMBERS = ("age", "vehicle_age", "age_missing", "vehicle_age_missing")
+
+# Fill values for unknown numbers; the *_missing indicators let the model tell them apart.
+_TYPICAL_AGE = 40.0
+_TYPICAL_VEHICLE_AGE = 10.0
 
 
 def driver_features(units: DataFrame, persons: DataFrame) -> DataFrame:
@@ -50,27 +54,29 @@ def driver_features(units: DataFrame, persons: DataFrame) -> DataFrame:
         *UNIT_KEY,
         "PRSN_NBR",
         *[F.coalesce(F.col(c), F.lit("(null)")).alias(c) for c in RISK_CATEGORIES],
-        age.alias("age"),
-        vehicle_age.alias("vehicle_age"),
+        F.coalesce(age, F.lit(_TYPICAL_AGE)).alias("age"),
+        F.coalesce(vehicle_age, F.lit(_TYPICAL_VEHICLE_AGE)).alias("vehicle_age"),
+        age.isNull().cast("double").alias("age_missing"),
+        vehicle_age.isNull().cast("double").alias("vehicle_age_missing"),
         F.coalesce(P.is_killed(), F.lit(False)).cast("double").alias("killed"),
         (F.abs(F.xxhash64("CRASH_ID")) % 5 == 0).alias("held_out"),
     )
 
 
 def risk_pipeline() -> Pipeline:
-    """Index and one-hot encode categories, impute numbers, then a weighted logistic regression."""
+    """One-hot encode categories, scale numbers, then a class-weighted logistic regression."""
     indexed = [f"{c}_ix" for c in RISK_CATEGORIES]
     encoded = [f"{c}_oh" for c in RISK_CATEGORIES]
-    filled = [f"{c}_f" for c in RISK_NUMBERS]
     return Pipeline(
         stages=[
             StringIndexer(inputCols=list(RISK_CATEGORIES), outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-            Imputer(inputCols=list(RISK_NUMBERS), outputCols=filled, strategy="median"),
-            VectorAssembler(inputCols=encoded + filled, outputCol="features"),
+            VectorAssembler(inputCols=list(RISK_NUMBERS), outputCol="numbers"),
+            StandardScaler(inputCol="numbers", outputCol="numbers_scaled", withMean=True, withStd=True),
+            VectorAssembler(inputCols=encoded + ["numbers_scaled"], outputCol="features"),
             LogisticRegression(
                 featuresCol="features", labelCol="killed", weightCol="weight",
-                regParam=0.01, elasticNetParam=0.0, maxIter=50,
+                regParam=0.05, elasticNetParam=0.0, maxIter=50,
             ),
         ]
     )
@@ -79,10 +85,10 @@ def risk_pipeline() -> Pipeline:
 def with_class_weights(train: DataFrame) -> DataFrame:
     """Weight rows so both outcomes carry equal total weight (deaths are rare)."""
     share = train.select(F.avg("killed")).scalar()
-    return train.withColumn(
-        "weight",
-        F.when(F.col("killed") == 1.0, F.lit(0.5) / share).otherwise(F.lit(0.5) / (F.lit(1.0) - share)),
+    weight = F.when(F.col("killed") == 1.0, F.try_divide(F.lit(0.5), share)).otherwise(
+        F.try_divide(F.lit(0.5), F.lit(1.0) - share)
     )
+    return train.withColumn("weight", F.coalesce(weight, F.lit(1.0)))
 
 
 def train_risk_model(features: DataFrame) -> PipelineModel:

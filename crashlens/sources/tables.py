@@ -52,10 +52,14 @@ def cast_by_name(df: DataFrame, table: str, lenient: bool = True) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Load one extract table with its declared column types.
 
-    Parquet, ORC and JSON carry their own column names and are cast by name; CSV is read as text
-    so that sentinels, ZIP codes with leading zeros and empty strings survive, then cast by name.
+    Parquet and ORC are read with the declared schema, which binds columns by name and skips the
+    footer scan that schema inference would run over every file. JSON is cast by name; CSV is read
+    as text so that sentinels, ZIP codes with leading zeros and empty strings survive, then cast by
+    name. Columns outside the declared schema are left out; ``sources.ingest`` keeps them.
     """
     path = table_path(root, name, fmt)
+    if fmt in ("parquet", "orc"):
+        return spark.read.schema(schema.SCHEMAS[name]).format(fmt).load(path)
     if fmt == "csv":
         raw = csv_scan(spark, path, infer=False)
     else:
