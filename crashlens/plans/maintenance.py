@@ -7,6 +7,8 @@ written files so that the description matches the output.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,19 +31,26 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 # --- Exact duplicates ---------------------------------------------------------------------------
 
 
-def remove_exact_duplicates(spark: SparkSession, tables: dict[str, DataFrame], output: str) -> DataFrame:
+def remove_exact_duplicates(
+    spark: SparkSession, tables: dict[str, DataFrame], output: str, parallelism: int = 3
+) -> DataFrame:
     """Write one copy of each distinct row of every table to ``<output>/<table>`` and report
     rows_in, distinct_rows and duplicate_rows per table.
 
     Rows are equal when every column is equal, NULL matching NULL. The distinct count is read from
-    the written copy, so each table is de-duplicated once.
+    the written copy, so each table is de-duplicated once; tables are written concurrently.
     """
+
+    def dedup(name: str) -> None:
+        tables[name].distinct().write.mode("overwrite").parquet(f"{output}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for future in [pool.submit(dedup, name) for name in tables]:
+            future.result()
     parts = []
     for name, df in tables.items():
-        target = f"{output}/{name}"
-        df.distinct().write.mode("overwrite").parquet(target)
         rows_in = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), F.lit("in").alias("kind"), "n")
-        kept = spark.read.schema(df.schema).parquet(target).agg(F.count(F.lit(1)).alias("n"))
+        kept = spark.read.schema(df.schema).parquet(f"{output}/{name}").agg(F.count(F.lit(1)).alias("n"))
         parts += [rows_in, kept.select(F.lit(name).alias("table"), F.lit("distinct").alias("kind"), "n")]
     counts = _union_all(parts).groupBy("table").agg(
         F.sum(F.when(F.col("kind") == "in", F.col("n")).otherwise(0)).cast("long").alias("rows_in"),

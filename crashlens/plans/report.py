@@ -13,6 +13,7 @@ ones as they are.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -130,30 +131,42 @@ def answer_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def write_question(
+    spark: SparkSession, q: Question, tables: Mapping[str, DataFrame], output: str, fmt: str, resume: bool
+) -> None:
+    """Compute one question once, write its result and its answer rows, then release it."""
+    result_path = f"{output}/{q.number}"
+    answer_path = f"{output}/_answers/question={q.number}"
+    if resume and is_complete(spark, result_path) and is_complete(spark, answer_path):
+        return
+    full = q.compute(tables).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, _ = written_rows(q, full)
+        write_result(rows, result_path, fmt, single_file=False)
+        answer_rows(q, full).drop("question").write.mode("overwrite").parquet(answer_path)
+    finally:
+        full.unpersist()
+
+
 def run_batch_report(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     output: str,
     fmt: str = "csv",
     resume: bool = False,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Write the ten result folders under ``output`` and return the answer table.
 
     Results are written in ``fmt`` (CSV with a header by default); ranked results are written as a
-    single file in rank order. Answers are kept as Parquet under ``<output>/_answers``.
+    single file in rank order. Answers are kept as Parquet under ``<output>/_answers``. Up to
+    ``parallelism`` questions run at once as independent Spark jobs, so small questions do not
+    leave the cluster idle while a large one finishes.
     """
-    for q in QUESTIONS:
-        result_path = f"{output}/{q.number}"
-        answer_path = f"{output}/_answers/question={q.number}"
-        if resume and is_complete(spark, result_path) and is_complete(spark, answer_path):
-            continue
-        full = q.compute(tables).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows, _ = written_rows(q, full)
-            write_result(rows, result_path, fmt, single_file=False)
-            answer_rows(q, full).drop("question").write.mode("overwrite").parquet(answer_path)
-        finally:
-            full.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(write_question, spark, q, tables, output, fmt, resume) for q in QUESTIONS]
+        for future in futures:
+            future.result()
     answers = spark.read.schema(
         T.StructType([ANSWER_SCHEMA["position"], ANSWER_SCHEMA["value"], ANSWER_SCHEMA["question"]])
     ).parquet(f"{output}/_answers")
