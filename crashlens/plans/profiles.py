@@ -398,6 +398,71 @@ def _orphan_sql() -> str:
 CRASH_ORPHAN_REPORT_SQL = _orphan_sql()
 
 
+# --- Rates and time-of-week profile --------------------------------------------------------------
+
+
+def hit_and_run_rate_by_plate_state(units: DataFrame) -> DataFrame:
+    """Current units per plate state (NULL a group), those hit and run, and the hit-and-run share."""
+    counts = current_units(units).groupBy("VEH_LIC_STATE_ID").agg(
+        _count().alias("units"),
+        F.sum(F.when(F.col("VEH_HNR_FL") == "Y", 1).otherwise(0)).cast("long").alias("hit_and_run_units"),
+    )
+    return counts.withColumn("share", (F.col("hit_and_run_units") / F.col("units")).cast("double"))
+
+
+HIT_AND_RUN_RATE_BY_PLATE_STATE_SQL = f"""
+WITH {CURRENT_UNITS_CTE}
+SELECT VEH_LIC_STATE_ID, count(*) AS units, count(*) FILTER (WHERE VEH_HNR_FL = 'Y') AS hit_and_run_units,
+       CAST(count(*) FILTER (WHERE VEH_HNR_FL = 'Y') AS DOUBLE) / count(*) AS share
+FROM cu GROUP BY VEH_LIC_STATE_ID
+"""
+
+
+def driver_age_fatality_rate(persons: DataFrame) -> DataFrame:
+    """Current driver records per (age band, restraint), those killed and the killed share."""
+    drivers = current_persons(persons).where(F.col("PRSN_TYPE_ID") == "DRIVER")
+    counts = drivers.groupBy(P.age_band("PRSN_AGE").alias("age_band"), "PRSN_REST_ID").agg(
+        _count().alias("drivers"),
+        F.sum(F.coalesce(P.is_killed(), F.lit(False)).cast("int")).cast("long").alias("killed"),
+    )
+    return counts.withColumn("share", (F.col("killed") / F.col("drivers")).cast("double"))
+
+
+DRIVER_AGE_FATALITY_RATE_SQL = f"""
+WITH {CURRENT_PERSONS_CTE}
+SELECT CASE WHEN PRSN_AGE IS NULL OR PRSN_AGE < 0 OR PRSN_AGE > 120 THEN 'invalid'
+            WHEN PRSN_AGE <= 15 THEN '0-15' WHEN PRSN_AGE <= 24 THEN '16-24'
+            WHEN PRSN_AGE <= 44 THEN '25-44' WHEN PRSN_AGE <= 64 THEN '45-64' ELSE '65+' END AS age_band,
+       PRSN_REST_ID, count(*) AS drivers,
+       count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') AS killed,
+       CAST(count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') AS DOUBLE) / count(*) AS share
+FROM cp WHERE PRSN_TYPE_ID = 'DRIVER' GROUP BY 1, 2
+"""
+
+
+def crash_hour_profile(summary: DataFrame) -> DataFrame:
+    """Crashes, fatal crashes and persons killed per UTC weekday (1 = Sunday) and hour of day."""
+    timed = summary.where(F.col("crash_ts").isNotNull())
+    micros = P.epoch_micros("crash_ts")
+    hour = (F.floor(micros / F.lit(3_600_000_000)) % 24).cast("int")
+    return timed.groupBy(F.dayofweek(P.utc_day("crash_ts")).alias("weekday"), hour.alias("hour")).agg(
+        _count().alias("crashes"),
+        F.sum(F.when(F.col("killed") > 0, 1).otherwise(0)).cast("long").alias("fatal_crashes"),
+        F.sum("killed").cast("long").alias("killed"),
+    )
+
+
+_CRASH_HOUR_TEMPLATE = """
+WITH s AS ({summary})
+SELECT CAST(dayofweek(CAST(crash_ts AT TIME ZONE 'UTC' AS DATE)) + 1 AS INTEGER) AS weekday,
+       CAST(hour(crash_ts AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       count(*) AS crashes, count(*) FILTER (WHERE killed > 0) AS fatal_crashes, CAST(sum(killed) AS BIGINT) AS killed
+FROM s WHERE crash_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+CRASH_HOUR_PROFILE_SQL = _CRASH_HOUR_TEMPLATE.format(summary=CRASH_SUMMARY_SQL)
+
+
 # --- Runners ------------------------------------------------------------------------------------
 
 
@@ -457,3 +522,18 @@ def run_load_lag_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def run_crash_orphan_report(spark: SparkSession, root: str) -> DataFrame:
     return crash_orphan_report(dict(zip(schema.TABLES, load(spark, root, *schema.TABLES))))
+
+
+def run_hit_and_run_rate_by_plate_state(spark: SparkSession, root: str) -> DataFrame:
+    (units,) = load(spark, root, "units")
+    return hit_and_run_rate_by_plate_state(units)
+
+
+def run_driver_age_fatality_rate(spark: SparkSession, root: str) -> DataFrame:
+    (persons,) = load(spark, root, "primary_person")
+    return driver_age_fatality_rate(persons)
+
+
+def run_crash_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    units, persons, charges, damages = load(spark, root, "units", "primary_person", "charges", "damages")
+    return crash_hour_profile(crash_summary(units, persons, charges, damages))
