@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SUMMARY = "value string, estimate long, rows long"
+_SUMMARY = "value string, estimate long"
 
 
 def _trim(counts: pd.Series, k: int) -> pd.Series:
@@ -35,16 +35,10 @@ def _trim(counts: pd.Series, k: int) -> pd.Series:
 def _summaries(column: str, k: int):
     def summarise(batches):
         counts = pd.Series(dtype="int64")
-        total = 0
         for pdf in batches:
-            values = pdf[column]
-            total += len(values)
-            batch = values.value_counts(dropna=True)
+            batch = pdf[column].value_counts(dropna=True)
             counts = _trim(counts.add(batch, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"value": counts.index.astype(object), "estimate": counts.values.astype("int64")})
-        out["rows"] = 0
-        tail = pd.DataFrame({"value": [None], "estimate": [0], "rows": [total]})
-        yield pd.concat([out, tail], ignore_index=True)
+        yield pd.DataFrame({"value": counts.index.astype(object), "estimate": counts.values.astype("int64")})
 
     return summarise
 
@@ -53,15 +47,14 @@ def frequent_values(values: DataFrame, column: str, support: float, error: float
     """Values of a non-NULL text column whose count is at least ``support`` of all rows.
 
     Returns (value, estimate): every value with count >= support*N is present, none with count
-    below (support - error)*N is, and each estimate is within error*N below the true count.
+    below (support - error)*N is, and each estimate is within error*N below the true count. The row
+    total N comes from a separate JVM count, so the Python summaries run once.
     """
     k = math.ceil(1.0 / error)
     summaries = values.select(column).mapInPandas(_summaries(column, k), _SUMMARY)
-    merged = summaries.groupBy("value").agg(
-        F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows")
-    )
-    total: Column = merged.where(F.col("value").isNull()).select(F.sum("rows")).scalar()
+    merged = summaries.groupBy("value").agg(F.sum("estimate").alias("estimate"))
+    total: Column = values.select(F.count(F.lit(1))).scalar()
     threshold = F.lit(support - error) * total
-    return merged.where(F.col("value").isNotNull() & (F.col("estimate") >= threshold)).select(
+    return merged.where(F.col("estimate") >= threshold).select(
         "value", F.col("estimate").cast("long").alias("estimate")
     )

@@ -1,4 +1,7 @@
-"""Small hand-built crash tables for unit tests; columns not given are NULL."""
+"""Small hand-built crash tables for unit tests; columns not given are NULL.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
