@@ -59,7 +59,7 @@ def driver_features(units: DataFrame, persons: DataFrame) -> DataFrame:
         age.isNull().cast("double").alias("age_missing"),
         vehicle_age.isNull().cast("double").alias("vehicle_age_missing"),
         F.coalesce(P.is_killed(), F.lit(False)).cast("double").alias("killed"),
-        (F.abs(F.xxhash64("CRASH_ID")) % 5 == 0).alias("held_out"),
+        (F.pmod(F.xxhash64("CRASH_ID"), F.lit(5)) == 0).alias("held_out"),
     )
 
 

@@ -18,7 +18,7 @@ PARTS = 4
 def parts_of(spark, root, name):
     """A table cut into ``PARTS`` slices by a hash of the whole row, so arrival order is mixed."""
     df = read_table(spark, root, name)
-    slot = F.abs(F.xxhash64(*schema.SCHEMAS[name].fieldNames())) % PARTS
+    slot = F.pmod(F.xxhash64(*schema.SCHEMAS[name].fieldNames()), F.lit(PARTS))
     return [df.where(slot == i) for i in range(PARTS)]
 
 
