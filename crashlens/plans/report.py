@@ -4,8 +4,8 @@ Question q writes the rows of its analysis to ``<output>/<q>`` and contributes a
 ``(question, position, value)``: a row count for the list-of-crashes questions, the ranked keys for
 the top-k questions, the first state of the state ranking, and ``style | ethnicity`` per body style.
 
-Each result is computed once: it is cached, written, reduced to its answer rows (which are written
-too) and released. A rerun with ``resume=True`` skips questions whose result and answer folders were
+Each result is computed once: a list result is written and counted from its files; a ranked result
+is cached, written, reduced to its answer rows and released. A rerun with ``resume=True`` skips questions whose result and answer folders were
 both committed, so a job stopped half way finishes the missing questions and leaves the finished
 ones as they are.
 """
@@ -134,12 +134,23 @@ def answer_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 def write_question(
     spark: SparkSession, q: Question, tables: Mapping[str, DataFrame], output: str, fmt: str, resume: bool
 ) -> None:
-    """Compute one question once, write its result and its answer rows, then release it."""
+    """Compute one question once, write its result and its answer rows.
+
+    A list result (persons or crashes, which can be large) is written in parallel and its answer is
+    the row count of the written files. A ranked result is small: it is cached, written as one
+    ordered file and reduced to its answer rows from the cache.
+    """
     result_path = f"{output}/{q.number}"
     answer_path = f"{output}/_answers/question={q.number}"
     if resume and is_complete(spark, result_path) and is_complete(spark, answer_path):
         return
-    full = q.compute(tables).persist(StorageLevel.MEMORY_AND_DISK)
+    full = q.compute(tables)
+    if q.answer == "rows":
+        write_result(full, result_path, fmt)
+        written = read_result(spark, result_path, full.schema, fmt)
+        answer_rows(q, written).drop("question").write.mode("overwrite").parquet(answer_path)
+        return
+    full = full.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows, _ = written_rows(q, full)
         write_result(rows, result_path, fmt, single_file=False)
