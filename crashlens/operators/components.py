@@ -32,21 +32,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             .withColumnRenamed("a", "node")
         )
         stepped = labels.join(offered, on="node", how="left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        jumped = (
-            stepped.join(
-                stepped.select(F.col("node").alias("label"), F.col("label").alias("via")), on="label", how="left"
-            )
-            .select("node", F.least("label", F.coalesce("via", "label")).alias("label"))
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
+        jumped = stepped.join(
+            stepped.select(F.col("node").alias("label"), F.col("label").alias("via")), on="label", how="left"
+        ).select("node", "old", F.least("label", F.coalesce("via", "label")).alias("label"))
         updated = jumped.checkpoint()
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "old"), on="node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
+        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = updated.select("node", "label")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
