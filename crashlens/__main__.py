@@ -1,6 +1,6 @@
 """Command-line batch jobs, for ``spark-submit`` or ``python -m crashlens``.
 
-    spark-submit --py-files crashlens.zip -m crashlens report --input /data/extract --output /data/report
+    spark-submit --py-files crashlens.zip crashlens/__main__.py report --input /data/extract --output /data/report
     python -m crashlens report --input /data/extract --output /data/report --format parquet --resume
     python -m crashlens ingest --input /data/raw --input-format csv --output /data/typed
     python -m crashlens dedup --input /data/extract --output /data/deduplicated
