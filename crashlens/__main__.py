@@ -29,6 +29,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--format", default="csv", choices=FORMATS, help="format of the result folders")
     report.add_argument("--resume", action="store_true", help="keep questions already written completely")
     report.add_argument("--parallelism", type=int, default=4, help="questions computed at the same time")
+    report.add_argument(
+        "--table", action="append", default=[], metavar="NAME=PATH",
+        help="location of one table, overriding <input>/<name>.<format>; may be repeated",
+    )
 
     ingest = sub.add_parser("ingest", help="typed load with a quarantine of malformed rows")
     ingest.add_argument("--input", required=True)
@@ -48,9 +52,10 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.command == "report":
             from crashlens.plans.report import run_batch_report
-            from crashlens.sources.tables import load_tables
+            from crashlens.sources.tables import load_tables, load_tables_from
 
             tables = load_tables(spark, args.input, fmt=args.input_format)
+            tables.update(load_tables_from(spark, dict(t.split("=", 1) for t in args.table), fmt=args.input_format))
             summary = run_batch_report(
                 spark, tables, args.output, fmt=args.format, resume=args.resume, parallelism=args.parallelism
             ).orderBy("question", "position")

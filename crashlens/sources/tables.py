@@ -49,6 +49,17 @@ def cast_by_name(df: DataFrame, table: str, lenient: bool = True) -> DataFrame:
     return df.select(*cols)
 
 
+def read_path(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Load extract table ``name`` from an explicit file or folder ``path`` with its declared types."""
+    if fmt in ("parquet", "orc"):
+        return spark.read.schema(schema.SCHEMAS[name]).format(fmt).load(path)
+    if fmt == "csv":
+        raw = csv_scan(spark, path, infer=False)
+    else:
+        raw = spark.read.format(fmt).load(path)
+    return cast_by_name(raw, name)
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Load one extract table with its declared column types.
 
@@ -57,14 +68,15 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     as text so that sentinels, ZIP codes with leading zeros and empty strings survive, then cast by
     name. Columns outside the declared schema are left out; ``sources.ingest`` keeps them.
     """
-    path = table_path(root, name, fmt)
-    if fmt in ("parquet", "orc"):
-        return spark.read.schema(schema.SCHEMAS[name]).format(fmt).load(path)
-    if fmt == "csv":
-        raw = csv_scan(spark, path, infer=False)
-    else:
-        raw = spark.read.format(fmt).load(path)
-    return cast_by_name(raw, name)
+    return read_path(spark, table_path(root, name, fmt), name, fmt)
+
+
+def load_tables_from(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Load extract tables from a map of table name to file or folder, as a job configuration gives it."""
+    unknown = set(paths) - set(schema.TABLES)
+    if unknown:
+        raise ValueError(f"unknown extract tables: {sorted(unknown)}")
+    return {name: read_path(spark, path, name, fmt) for name, path in paths.items()}
 
 
 def load_tables(

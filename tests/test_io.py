@@ -14,7 +14,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans import report
 from crashlens.sinks.files import FORMATS, data_files, is_complete, read_result, write_result
 from crashlens.sources.ingest import ingest_table
-from crashlens.sources.tables import cast_by_name, csv_scan, load_tables
+from crashlens.sources.tables import cast_by_name, csv_scan, load_tables, load_tables_from
 from crashlens.sources.views import register_views, view_row_counts
 from tests.builders import tables
 
@@ -137,3 +137,12 @@ def test_answer_summary_matches_report(spark, sf0001, scratch):
     direct = sorted(report.answer_summary(t).collect())
     written = sorted(report.run_batch_report(spark, t, f"{scratch}/r", fmt="parquet").collect())
     assert direct == written
+
+
+def test_tables_load_from_a_path_map(spark, sf0001):
+    paths = {"units": f"{sf0001}/units.parquet", "charges": f"{sf0001}/charges.parquet"}
+    loaded = load_tables_from(spark, paths)
+    assert sorted(loaded) == ["charges", "units"]
+    assert loaded["units"].columns == schema.UNITS.fieldNames()
+    with pytest.raises(ValueError):
+        load_tables_from(spark, {"vehicles": f"{sf0001}/units.parquet"})
