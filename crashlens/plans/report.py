@@ -106,20 +106,18 @@ def answer_rows(q: Question, full: DataFrame) -> DataFrame:
     return ordered.select(number, F.col("position").cast("int"), value.alias("value"))
 
 
-def written_rows(q: Question, full: DataFrame) -> tuple[DataFrame, bool]:
-    """The rows written for one question and whether they go to a single ordered file.
+def ranked_file_rows(q: Question, full: DataFrame) -> DataFrame:
+    """The written columns of a ranked result, in one partition sorted in rank order.
 
-    Ranked results are small by construction (a top-k or one row per group) and are written as one
-    file in rank order; lists of crashes or persons are written in parallel.
+    Ranked results are small by construction (a top-k or one row per group), so one task writes
+    them as a single ordered file.
     """
     cols = list(q.written) if q.written else full.columns
     if q.measure:
         order = R.rank_order(q.measure, q.key)
-    elif q.answer == "pairs":
-        order = [F.col("VEH_BODY_STYL_ID").asc_nulls_last()]
     else:
-        return full.select(*cols), False
-    return full.repartition(1).sortWithinPartitions(*order).select(*cols), True
+        order = [F.col("VEH_BODY_STYL_ID").asc_nulls_last()]
+    return full.repartition(1).sortWithinPartitions(*order).select(*cols)
 
 
 def answer_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -152,8 +150,7 @@ def write_question(
         return
     full = full.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows, _ = written_rows(q, full)
-        write_result(rows, result_path, fmt, single_file=False)
+        write_result(ranked_file_rows(q, full), result_path, fmt)
         answer_rows(q, full).drop("question").write.mode("overwrite").parquet(answer_path)
     finally:
         full.unpersist()
