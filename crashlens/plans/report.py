@@ -5,9 +5,9 @@ Question q writes the rows of its analysis to ``<output>/<q>`` and contributes a
 the top-k questions, the first state of the state ranking, and ``style | ethnicity`` per body style.
 
 Each result is computed once: a list result is written and counted from its files; a ranked result
-is cached, written, reduced to its answer rows and released. A rerun with ``resume=True`` skips questions whose result and answer folders were
-both committed, so a job stopped half way finishes the missing questions and leaves the finished
-ones as they are.
+is cached, written, reduced to its answer rows and released. A rerun with ``resume=True`` skips
+questions whose result and answer folders were both committed, so a job stopped half way finishes
+the missing questions and leaves the finished ones as they are.
 """
 
 from __future__ import annotations
