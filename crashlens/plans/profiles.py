@@ -463,6 +463,103 @@ FROM s WHERE crash_ts IS NOT NULL GROUP BY 1, 2
 CRASH_HOUR_PROFILE_SQL = _CRASH_HOUR_TEMPLATE.format(summary=CRASH_SUMMARY_SQL)
 
 
+# --- Factor lift and vehicle age ---------------------------------------------------------------
+
+
+def fatal_crash_ids(persons: DataFrame) -> DataFrame:
+    """Distinct crashes with a current person record killed."""
+    return current_persons(persons).where(P.is_killed()).select("CRASH_ID").distinct()
+
+
+def fatal_factor_lift(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per contributing factor: current units holding it, those in fatal crashes, their share, and
+    the lift of that share over the fatal share of all current units."""
+    cu = current_units(units)
+    fatal = fatal_crash_ids(persons).withColumn("fatal", F.lit(1))
+    flagged = cu.select(*UNIT_KEY, *schema.FACTOR_COLUMNS).join(fatal, on="CRASH_ID", how="left")
+    cells = flagged.select(
+        *UNIT_KEY, F.coalesce("fatal", F.lit(0)).alias("fatal"),
+        F.explode(F.array(*[F.col(c) for c in schema.FACTOR_COLUMNS])).alias("factor"),
+    ).where(F.col("factor").isNotNull())
+    per_unit = cells.groupBy("factor", *UNIT_KEY).agg(F.max("fatal").alias("fatal"))
+    counts = per_unit.groupBy("factor").agg(
+        _count().alias("units"), F.sum("fatal").cast("long").alias("fatal_units")
+    )
+    overall = flagged.select(F.avg(F.coalesce("fatal", F.lit(0)).cast("double"))).scalar()
+    share = (F.col("fatal_units") / F.col("units")).cast("double")
+    return counts.withColumn("fatal_share", share).withColumn("lift", F.try_divide(share, overall))
+
+
+FATAL_FACTOR_LIFT_SQL = f"""
+WITH {CURRENT_UNITS_CTE}, {CURRENT_PERSONS_CTE},
+fatal AS (SELECT DISTINCT CRASH_ID FROM cp WHERE PRSN_INJRY_SEV_ID = 'KILLED'),
+flagged AS (SELECT cu.*, CASE WHEN f.CRASH_ID IS NULL THEN 0 ELSE 1 END AS fatal
+            FROM cu LEFT JOIN fatal f ON cu.CRASH_ID = f.CRASH_ID),
+cells AS (
+  SELECT CRASH_ID, UNIT_NBR, fatal, CONTRIB_FACTR_1_ID AS factor FROM flagged
+  UNION ALL SELECT CRASH_ID, UNIT_NBR, fatal, CONTRIB_FACTR_2_ID FROM flagged
+  UNION ALL SELECT CRASH_ID, UNIT_NBR, fatal, CONTRIB_FACTR_P1_ID FROM flagged
+),
+per_unit AS (SELECT factor, CRASH_ID, UNIT_NBR, max(fatal) AS fatal FROM cells WHERE factor IS NOT NULL GROUP BY 1, 2, 3),
+overall AS (SELECT avg(CAST(fatal AS DOUBLE)) AS s FROM flagged)
+SELECT factor, count(*) AS units, CAST(sum(fatal) AS BIGINT) AS fatal_units,
+       CAST(sum(fatal) AS DOUBLE) / count(*) AS fatal_share,
+       CASE WHEN (SELECT s FROM overall) = 0 THEN NULL
+            ELSE CAST(sum(fatal) AS DOUBLE) / count(*) / (SELECT s FROM overall) END AS lift
+FROM per_unit GROUP BY factor
+"""
+
+
+def vehicle_age_band(crash_ts: str = "CRASH_TS", model_year: str = "VEH_MOD_YEAR"):
+    """Vehicle age at the crash (UTC year minus model year) as a band; ``unknown`` when unusable."""
+    age = F.year(P.utc_day(crash_ts)) - F.col(model_year)
+    usable = F.col(model_year).between(1900, 2100) & F.col(crash_ts).isNotNull() & (age >= 0)
+    return (
+        F.when(~F.coalesce(usable, F.lit(False)), F.lit("unknown"))
+        .when(age <= 4, F.lit("0-4"))
+        .when(age <= 9, F.lit("5-9"))
+        .when(age <= 14, F.lit("10-14"))
+        .when(age <= 19, F.lit("15-19"))
+        .otherwise(F.lit("20+"))
+    )
+
+
+def vehicle_age_fatality_rate(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Current drivers with an own unit per vehicle age band, those killed and the killed share."""
+    drivers = current_persons(persons).where(F.col("PRSN_TYPE_ID") == "DRIVER")
+    per_unit = drivers.groupBy(*UNIT_KEY).agg(
+        _count().alias("drivers"),
+        F.sum(F.coalesce(P.is_killed(), F.lit(False)).cast("int")).alias("killed"),
+    )
+    bands = current_units(units).select(*UNIT_KEY, vehicle_age_band().alias("vehicle_age_band"))
+    counts = per_unit.join(bands, on=UNIT_KEY, how="inner").groupBy("vehicle_age_band").agg(
+        F.sum("drivers").cast("long").alias("drivers"), F.sum("killed").cast("long").alias("killed")
+    )
+    return counts.withColumn("share", (F.col("killed") / F.col("drivers")).cast("double"))
+
+
+VEHICLE_AGE_FATALITY_RATE_SQL = f"""
+WITH {CURRENT_UNITS_CTE}, {CURRENT_PERSONS_CTE},
+b AS (
+  SELECT CRASH_ID, UNIT_NBR,
+         CASE WHEN VEH_MOD_YEAR IS NULL OR VEH_MOD_YEAR < 1900 OR VEH_MOD_YEAR > 2100 OR CRASH_TS IS NULL
+                   OR year(CRASH_TS AT TIME ZONE 'UTC') - VEH_MOD_YEAR < 0 THEN 'unknown'
+              WHEN year(CRASH_TS AT TIME ZONE 'UTC') - VEH_MOD_YEAR <= 4 THEN '0-4'
+              WHEN year(CRASH_TS AT TIME ZONE 'UTC') - VEH_MOD_YEAR <= 9 THEN '5-9'
+              WHEN year(CRASH_TS AT TIME ZONE 'UTC') - VEH_MOD_YEAR <= 14 THEN '10-14'
+              WHEN year(CRASH_TS AT TIME ZONE 'UTC') - VEH_MOD_YEAR <= 19 THEN '15-19'
+              ELSE '20+' END AS vehicle_age_band
+  FROM cu
+)
+SELECT b.vehicle_age_band, count(*) AS drivers,
+       count(*) FILTER (WHERE cp.PRSN_INJRY_SEV_ID = 'KILLED') AS killed,
+       CAST(count(*) FILTER (WHERE cp.PRSN_INJRY_SEV_ID = 'KILLED') AS DOUBLE) / count(*) AS share
+FROM cp JOIN b ON cp.CRASH_ID = b.CRASH_ID AND cp.UNIT_NBR = b.UNIT_NBR
+WHERE cp.PRSN_TYPE_ID = 'DRIVER'
+GROUP BY 1
+"""
+
+
 # --- Runners ------------------------------------------------------------------------------------
 
 
@@ -537,3 +634,13 @@ def run_driver_age_fatality_rate(spark: SparkSession, root: str) -> DataFrame:
 def run_crash_hour_profile(spark: SparkSession, root: str) -> DataFrame:
     units, persons, charges, damages = load(spark, root, "units", "primary_person", "charges", "damages")
     return crash_hour_profile(crash_summary(units, persons, charges, damages))
+
+
+def run_fatal_factor_lift(spark: SparkSession, root: str) -> DataFrame:
+    units, persons = load(spark, root, "units", "primary_person")
+    return fatal_factor_lift(units, persons)
+
+
+def run_vehicle_age_fatality_rate(spark: SparkSession, root: str) -> DataFrame:
+    units, persons = load(spark, root, "units", "primary_person")
+    return vehicle_age_fatality_rate(units, persons)
