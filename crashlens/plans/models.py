@@ -118,8 +118,12 @@ def held_out_auc(scores: DataFrame) -> float:
 
 def fatality_risk_model(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Train on most crashes and score every driver."""
-    features = driver_features(units, persons).persist()
-    model = train_risk_model(features)
+    features = driver_features(units, persons)
+    training = features.persist()
+    try:
+        model = train_risk_model(training)
+    finally:
+        training.unpersist()
     return score_drivers(model, features)
 
 
@@ -166,8 +170,12 @@ def crash_profile_clusters(
 ) -> DataFrame:
     """Assign every crash to one of ``k`` profile clusters; also returns its distance to the centre."""
     profiles = crash_profiles(units, persons, charges, damages)
-    logged = profiles.select("CRASH_ID", *[F.log1p(c).alias(f"{c}_log") for c in PROFILE_FEATURES]).persist()
-    model = cluster_pipeline(k).fit(logged)
+    logged = profiles.select("CRASH_ID", *[F.log1p(c).alias(f"{c}_log") for c in PROFILE_FEATURES])
+    training = logged.persist()
+    try:
+        model = cluster_pipeline(k).fit(training)
+    finally:
+        training.unpersist()
     assigned = model.transform(logged)
     centres = model.stages[-1].clusterCenters()
     centre_cols = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
