@@ -146,3 +146,36 @@ def test_tables_load_from_a_path_map(spark, sf0001):
     assert loaded["units"].columns == schema.UNITS.fieldNames()
     with pytest.raises(ValueError):
         load_tables_from(spark, {"vehicles": f"{sf0001}/units.parquet"})
+
+
+def test_ingest_rerun_replaces_outputs_and_balances(spark, scratch, sf0001):
+    from crashlens.sources.ingest import ingest_tables, read_ingested
+
+    out = f"{scratch}/typed"
+    first = {r["table"]: tuple(r)[1:] for r in ingest_tables(spark, sf0001, out).collect()}
+    second = {r["table"]: tuple(r)[1:] for r in ingest_tables(spark, sf0001, out).collect()}
+    assert first == second and sorted(first) == sorted(schema.TABLES)
+    for name, (read, loaded, quarantined) in second.items():
+        assert read == loaded + quarantined
+        assert read_ingested(spark, out, name).count() == loaded
+
+
+def test_ingest_of_csv_text_quarantines_bad_counts(spark, scratch, sf0001):
+    from crashlens.sources.ingest import ingest_tables
+
+    folder = f"{scratch}/raw"
+    units = load_tables(spark, sf0001, ["units"])["units"].limit(20).select(
+        *[F.col(c).cast("string").alias(c) for c in schema.UNITS.fieldNames()]
+    )
+    # Made-up corrupted rows: a text death count and a missing crash id.
+    bad = spark.createDataFrame(
+        [("1", "1", "2", "x"), (None, "1", "0", "0")], "CRASH_ID string, UNIT_NBR string, TOT_INJRY_CNT string, DEATH_CNT string"
+    )
+    raw = units.unionByName(bad, allowMissingColumns=True)
+    write_result(raw, f"{folder}/units.csv", "csv")
+    for name in schema.TABLES[1:]:
+        write_result(load_tables(spark, sf0001, [name])[name].limit(5), f"{folder}/{name}.csv", "csv")
+    stats = {r["table"]: tuple(r)[1:] for r in ingest_tables(spark, folder, f"{scratch}/typed", fmt="csv").collect()}
+    assert stats["units"] == (22, 20, 2)
+    quarantine = spark.read.parquet(f"{scratch}/typed/quarantine").where("table = 'units'")
+    assert sorted(r.reason for r in quarantine.collect()) == ["CRASH_ID is NULL", "DEATH_CNT is not an integer"]
