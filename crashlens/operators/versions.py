@@ -36,14 +36,22 @@ def latest_rows(df: DataFrame, key: Sequence[str], order: str = LOAD_TS) -> Data
     return df.withColumn("_v", F.rank().over(w)).where(F.col("_v") == 1).drop("_v").distinct()
 
 
-def current_units(units: DataFrame) -> DataFrame:
-    """Current version of each vehicle record, one row per (CRASH_ID, UNIT_NBR)."""
-    return latest_row(units, UNIT_KEY)
+def current_units(units: DataFrame, already_current: bool = False) -> DataFrame:
+    """Current version of each vehicle record, one row per (CRASH_ID, UNIT_NBR).
+
+    With ``already_current`` the input is a materialised current-version table (for example the
+    output of the unit upsert job) and is returned as it is, so a pipeline pays for the version
+    window once instead of once per query.
+    """
+    return units if already_current else latest_row(units, UNIT_KEY)
 
 
-def current_persons(persons: DataFrame) -> DataFrame:
-    """Current version of each person record, keyed by (CRASH_ID, UNIT_NBR, PRSN_NBR)."""
-    return latest_rows(persons, PERSON_KEY)
+def current_persons(persons: DataFrame, already_current: bool = False) -> DataFrame:
+    """Current version of each person record, keyed by (CRASH_ID, UNIT_NBR, PRSN_NBR).
+
+    ``already_current`` works as for ``current_units``.
+    """
+    return persons if already_current else latest_rows(persons, PERSON_KEY)
 
 
 def merge_latest(current: DataFrame, batch: DataFrame, key: Sequence[str], all_ties: bool = False) -> DataFrame:

@@ -24,12 +24,12 @@ def approx_distinct_crashes_by_make(units: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-def approx_age_quantiles_by_severity(persons: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_age_quantiles_by_severity(persons: DataFrame, accuracy: int = 10_000, current: bool = False) -> DataFrame:
     """Approximate median and 90th percentile of valid ages (0..120) per injury severity.
 
     The returned values are ages present in the group, with rank error at most 1/accuracy.
     """
-    ages = current_persons(persons).where(F.col("PRSN_AGE").between(0, 120))
+    ages = current_persons(persons, current).where(F.col("PRSN_AGE").between(0, 120))
     quantiles = F.percentile_approx("PRSN_AGE", [0.5, 0.9], accuracy)
     return ages.groupBy("PRSN_INJRY_SEV_ID").agg(quantiles.alias("q")).select(
         "PRSN_INJRY_SEV_ID",

@@ -38,10 +38,10 @@ _TYPICAL_AGE = 40.0
 _TYPICAL_VEHICLE_AGE = 10.0
 
 
-def driver_features(units: DataFrame, persons: DataFrame) -> DataFrame:
+def driver_features(units: DataFrame, persons: DataFrame, current: bool = False) -> DataFrame:
     """One row per current driver record with an own unit: attributes, and ``killed`` as 0/1."""
-    drivers = current_persons(persons).where(F.col("PRSN_TYPE_ID") == "DRIVER")
-    vehicles = current_units(units).select(
+    drivers = current_persons(persons, current).where(F.col("PRSN_TYPE_ID") == "DRIVER")
+    vehicles = current_units(units, current).select(
         *UNIT_KEY, "UNIT_DESC_ID", "VEH_BODY_STYL_ID", "VEH_HNR_FL", "CONTRIB_FACTR_1_ID", "VEH_MOD_YEAR", "CRASH_TS"
     )
     joined = drivers.join(vehicles, on=UNIT_KEY, how="inner")
@@ -116,9 +116,9 @@ def held_out_auc(scores: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(test)
 
 
-def fatality_risk_model(units: DataFrame, persons: DataFrame) -> DataFrame:
+def fatality_risk_model(units: DataFrame, persons: DataFrame, current: bool = False) -> DataFrame:
     """Train on most crashes and score every driver."""
-    features = driver_features(units, persons)
+    features = driver_features(units, persons, current)
     training = features.persist()
     try:
         model = train_risk_model(training)
@@ -135,10 +135,10 @@ PROFILE_FEATURES = (
 )
 
 
-def crash_profiles(units: DataFrame, persons: DataFrame, charges: DataFrame, damages: DataFrame) -> DataFrame:
+def crash_profiles(units: DataFrame, persons: DataFrame, charges: DataFrame, damages: DataFrame, current: bool = False) -> DataFrame:
     """One row per crash with counts describing its vehicles, persons, charges and damage."""
-    summary = crash_summary(units, persons, charges, damages)
-    cu = current_units(units)
+    summary = crash_summary(units, persons, charges, damages, current)
+    cu = current_units(units, current)
     unit_side = cu.groupBy("CRASH_ID").agg(
         F.sum(F.coalesce(P.contains_any_case("VEH_BODY_STYL_ID", "MOTORCYCLE"), F.lit(False)).cast("int")).alias("motorcycles"),
         F.sum((F.col("VEH_HNR_FL") == "Y").cast("int")).alias("hit_and_runs"),
@@ -166,10 +166,10 @@ def cluster_pipeline(k: int = 6, seed: int = 7) -> Pipeline:
 
 
 def crash_profile_clusters(
-    units: DataFrame, persons: DataFrame, charges: DataFrame, damages: DataFrame, k: int = 6
+    units: DataFrame, persons: DataFrame, charges: DataFrame, damages: DataFrame, k: int = 6, current: bool = False
 ) -> DataFrame:
     """Assign every crash to one of ``k`` profile clusters; also returns its distance to the centre."""
-    profiles = crash_profiles(units, persons, charges, damages)
+    profiles = crash_profiles(units, persons, charges, damages, current)
     logged = profiles.select("CRASH_ID", *[F.log1p(c).alias(f"{c}_log") for c in PROFILE_FEATURES])
     training = logged.persist()
     try:

@@ -1,6 +1,7 @@
 """Profiles of the extract: factor and charge mixes, severity breakdowns, trends and data quality.
 
-All of these are aggregations over current record versions or raw rows. Joins of a person-grain
+All of these are aggregations over current record versions or raw rows. Functions that use current
+versions take ``current=True`` when they are given materialised current-version tables. Joins of a person-grain
 table to the unit grain first reduce the person side per unit, and checks of one table against
 another reduce both sides per crash, so neither the pile-up crash nor repeated rows reach a join
 unaggregated.
@@ -35,9 +36,9 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 # --- Contributing factors -----------------------------------------------------------------------
 
 
-def contrib_factor_ranking(units: DataFrame) -> DataFrame:
+def contrib_factor_ranking(units: DataFrame, current: bool = False) -> DataFrame:
     """Cells and distinct current units holding each non-NULL factor, over all three factor columns."""
-    cu = current_units(units)
+    cu = current_units(units, current)
     cells = cu.select(
         *UNIT_KEY,
         F.explode(F.array(*[F.col(c) for c in schema.FACTOR_COLUMNS])).alias("factor"),
@@ -86,7 +87,7 @@ SELECT category, count(*) AS charges FROM (
 # --- Make by injury outcome ---------------------------------------------------------------------
 
 
-def make_severity_pivot(units: DataFrame, persons: DataFrame) -> DataFrame:
+def make_severity_pivot(units: DataFrame, persons: DataFrame, current: bool = False) -> DataFrame:
     """Persons of each make's own vehicles by outcome: killed, injured, not injured, other."""
     sev = F.col("PRSN_INJRY_SEV_ID")
     outcome = (
@@ -96,11 +97,11 @@ def make_severity_pivot(units: DataFrame, persons: DataFrame) -> DataFrame:
         .otherwise(F.lit("other"))
     )
     names = ["killed", "injured", "not_injured", "other"]
-    people = current_persons(persons).withColumn("outcome", outcome)
+    people = current_persons(persons, current).withColumn("outcome", outcome)
     per_unit = people.groupBy(*UNIT_KEY).agg(
         *[F.sum(F.when(F.col("outcome") == n, 1).otherwise(0)).alias(n) for n in names]
     )
-    makes = current_units(units).select(*UNIT_KEY, "VEH_MAKE_ID")
+    makes = current_units(units, current).select(*UNIT_KEY, "VEH_MAKE_ID")
     joined = per_unit.join(makes, on=UNIT_KEY, how="inner")
     return joined.groupBy("VEH_MAKE_ID").agg(*[F.sum(n).cast("long").alias(n) for n in names])
 
@@ -127,9 +128,9 @@ FROM o GROUP BY VEH_MAKE_ID
 # --- Age bands ----------------------------------------------------------------------------------
 
 
-def age_band_severity(persons: DataFrame) -> DataFrame:
+def age_band_severity(persons: DataFrame, current: bool = False) -> DataFrame:
     """Current persons per (age band, severity), with each pair's share of its band."""
-    counts = current_persons(persons).groupBy(
+    counts = current_persons(persons, current).groupBy(
         P.age_band("PRSN_AGE").alias("age_band"), "PRSN_INJRY_SEV_ID"
     ).agg(_count().alias("persons"))
     band_total = F.sum("persons").over(Window.partitionBy("age_band"))
@@ -191,10 +192,10 @@ MONTHLY_FATALITY_TREND_SQL = _MONTHLY_TREND_TEMPLATE.format(summary=CRASH_SUMMAR
 # --- Insurance by plate state -------------------------------------------------------------------
 
 
-def insurance_rate_by_plate_state(units: DataFrame) -> DataFrame:
+def insurance_rate_by_plate_state(units: DataFrame, current: bool = False) -> DataFrame:
     """Current units per plate state, those insured (any case, trimmed), and the insured share."""
     insured = F.upper(P.trim_unicode("FIN_RESP_TYPE_ID")).isin(*schema.INSURED_ANY_CASE)
-    counts = current_units(units).groupBy("VEH_LIC_STATE_ID").agg(
+    counts = current_units(units, current).groupBy("VEH_LIC_STATE_ID").agg(
         _count().alias("units"),
         F.sum(F.when(insured, 1).otherwise(0)).cast("long").alias("insured"),
     )
@@ -217,10 +218,10 @@ FROM cu GROUP BY VEH_LIC_STATE_ID
 # --- Damage levels ------------------------------------------------------------------------------
 
 
-def damage_level_distribution(units: DataFrame) -> DataFrame:
+def damage_level_distribution(units: DataFrame, current: bool = False) -> DataFrame:
     """Current units per highest numeric damage level of the two scales (NULL when neither has one)."""
     level = F.greatest(P.damage_level("VEH_DMAG_SCL_1_ID"), P.damage_level("VEH_DMAG_SCL_2_ID"))
-    return current_units(units).groupBy(level.alias("level")).agg(_count().alias("units"))
+    return current_units(units, current).groupBy(level.alias("level")).agg(_count().alias("units"))
 
 
 _LEVEL_SQL = (
@@ -239,11 +240,11 @@ FROM cu GROUP BY 1
 # --- Licence endorsements and restrictions ------------------------------------------------------
 
 
-def endorsement_fatal_units(endorsements: DataFrame, persons: DataFrame) -> DataFrame:
+def endorsement_fatal_units(endorsements: DataFrame, persons: DataFrame, current: bool = False) -> DataFrame:
     """Per endorsement code: distinct driver units holding it and those in a crash with a death."""
     held = endorsements.select(*UNIT_KEY, "DRVR_LIC_ENDORS_ID").distinct()
     fatal = (
-        current_persons(persons).where(P.is_killed()).select("CRASH_ID").distinct().withColumn("fatal", F.lit(1))
+        current_persons(persons, current).where(P.is_killed()).select("CRASH_ID").distinct().withColumn("fatal", F.lit(1))
     )
     flagged = held.join(fatal, on="CRASH_ID", how="left")
     return flagged.groupBy("DRVR_LIC_ENDORS_ID").agg(
@@ -261,10 +262,10 @@ FROM e LEFT JOIN fatal f ON e.CRASH_ID = f.CRASH_ID GROUP BY 1
 """
 
 
-def restriction_hit_and_run_units(restrictions: DataFrame, units: DataFrame) -> DataFrame:
+def restriction_hit_and_run_units(restrictions: DataFrame, units: DataFrame, current: bool = False) -> DataFrame:
     """Per restriction code: distinct driver units holding it and those that were hit and run."""
     held = restrictions.select(*UNIT_KEY, "DRVR_LIC_RESTRIC_ID").distinct()
-    hnr = current_units(units).where(F.col("VEH_HNR_FL") == "Y").select(*UNIT_KEY).withColumn("hnr", F.lit(1))
+    hnr = current_units(units, current).where(F.col("VEH_HNR_FL") == "Y").select(*UNIT_KEY).withColumn("hnr", F.lit(1))
     flagged = held.join(hnr, on=UNIT_KEY, how="left")
     return flagged.groupBy("DRVR_LIC_RESTRIC_ID").agg(
         _count().alias("units"),
@@ -401,9 +402,9 @@ CRASH_ORPHAN_REPORT_SQL = _orphan_sql()
 # --- Rates and time-of-week profile --------------------------------------------------------------
 
 
-def hit_and_run_rate_by_plate_state(units: DataFrame) -> DataFrame:
+def hit_and_run_rate_by_plate_state(units: DataFrame, current: bool = False) -> DataFrame:
     """Current units per plate state (NULL a group), those hit and run, and the hit-and-run share."""
-    counts = current_units(units).groupBy("VEH_LIC_STATE_ID").agg(
+    counts = current_units(units, current).groupBy("VEH_LIC_STATE_ID").agg(
         _count().alias("units"),
         F.sum(F.when(F.col("VEH_HNR_FL") == "Y", 1).otherwise(0)).cast("long").alias("hit_and_run_units"),
     )
@@ -418,9 +419,9 @@ FROM cu GROUP BY VEH_LIC_STATE_ID
 """
 
 
-def driver_age_fatality_rate(persons: DataFrame) -> DataFrame:
+def driver_age_fatality_rate(persons: DataFrame, current: bool = False) -> DataFrame:
     """Current driver records per (age band, restraint), those killed and the killed share."""
-    drivers = current_persons(persons).where(F.col("PRSN_TYPE_ID") == "DRIVER")
+    drivers = current_persons(persons, current).where(F.col("PRSN_TYPE_ID") == "DRIVER")
     counts = drivers.groupBy(P.age_band("PRSN_AGE").alias("age_band"), "PRSN_REST_ID").agg(
         _count().alias("drivers"),
         F.sum(F.coalesce(P.is_killed(), F.lit(False)).cast("int")).cast("long").alias("killed"),
@@ -466,16 +467,16 @@ CRASH_HOUR_PROFILE_SQL = _CRASH_HOUR_TEMPLATE.format(summary=CRASH_SUMMARY_SQL)
 # --- Factor lift and vehicle age ---------------------------------------------------------------
 
 
-def fatal_crash_ids(persons: DataFrame) -> DataFrame:
+def fatal_crash_ids(persons: DataFrame, current: bool = False) -> DataFrame:
     """Distinct crashes with a current person record killed."""
-    return current_persons(persons).where(P.is_killed()).select("CRASH_ID").distinct()
+    return current_persons(persons, current).where(P.is_killed()).select("CRASH_ID").distinct()
 
 
-def fatal_factor_lift(units: DataFrame, persons: DataFrame) -> DataFrame:
+def fatal_factor_lift(units: DataFrame, persons: DataFrame, current: bool = False) -> DataFrame:
     """Per contributing factor: current units holding it, those in fatal crashes, their share, and
     the lift of that share over the fatal share of all current units."""
-    cu = current_units(units)
-    fatal = fatal_crash_ids(persons).withColumn("fatal", F.lit(1))
+    cu = current_units(units, current)
+    fatal = fatal_crash_ids(persons, current).withColumn("fatal", F.lit(1))
     flagged = cu.select(*UNIT_KEY, *schema.FACTOR_COLUMNS).join(fatal, on="CRASH_ID", how="left")
     cells = flagged.select(
         *UNIT_KEY, F.coalesce("fatal", F.lit(0)).alias("fatal"),
@@ -524,14 +525,14 @@ def vehicle_age_band(crash_ts: str = "CRASH_TS", model_year: str = "VEH_MOD_YEAR
     )
 
 
-def vehicle_age_fatality_rate(units: DataFrame, persons: DataFrame) -> DataFrame:
+def vehicle_age_fatality_rate(units: DataFrame, persons: DataFrame, current: bool = False) -> DataFrame:
     """Current drivers with an own unit per vehicle age band, those killed and the killed share."""
-    drivers = current_persons(persons).where(F.col("PRSN_TYPE_ID") == "DRIVER")
+    drivers = current_persons(persons, current).where(F.col("PRSN_TYPE_ID") == "DRIVER")
     per_unit = drivers.groupBy(*UNIT_KEY).agg(
         _count().alias("drivers"),
         F.sum(F.coalesce(P.is_killed(), F.lit(False)).cast("int")).alias("killed"),
     )
-    bands = current_units(units).select(*UNIT_KEY, vehicle_age_band().alias("vehicle_age_band"))
+    bands = current_units(units, current).select(*UNIT_KEY, vehicle_age_band().alias("vehicle_age_band"))
     counts = per_unit.join(bands, on=UNIT_KEY, how="inner").groupBy("vehicle_age_band").agg(
         F.sum("drivers").cast("long").alias("drivers"), F.sum("killed").cast("long").alias("killed")
     )

@@ -3,7 +3,8 @@
 Where the batch analyses pair any vehicle with any person of the same crash, these queries tie a
 person to the unit they were in (same ``CRASH_ID`` and ``UNIT_NBR``) and use the current version of
 each amended record. Person-side rows are reduced per unit before they meet the units table, so a
-crash with thousands of persons still joins one row per unit.
+crash with thousands of persons still joins one row per unit. Pass ``current=True`` when the inputs
+are already current-version tables (the upsert jobs write them), to skip the version window.
 """
 
 from __future__ import annotations
@@ -36,9 +37,9 @@ CURRENT_PERSONS_CTE = """cp AS (
 _LICENSED_SQL = "('DRIVER LICENSE', 'COMMERCIAL DRIVER LIC.')"
 
 
-def crashes_over_two_males_killed(persons: DataFrame, more_than: int = 2) -> DataFrame:
+def crashes_over_two_males_killed(persons: DataFrame, more_than: int = 2, current: bool = False) -> DataFrame:
     """Crashes with more than ``more_than`` current male person records killed; deaths not used."""
-    killed_males = current_persons(persons).where((F.col("PRSN_GNDR_ID") == "MALE") & P.is_killed())
+    killed_males = current_persons(persons, current).where((F.col("PRSN_GNDR_ID") == "MALE") & P.is_killed())
     counts = killed_males.groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("males_killed"))
     return counts.where(F.col("males_killed") > more_than)
 
@@ -51,9 +52,9 @@ GROUP BY CRASH_ID HAVING count(*) > 2
 """
 
 
-def two_wheelers_charged(units: DataFrame, charges: DataFrame) -> DataFrame:
+def two_wheelers_charged(units: DataFrame, charges: DataFrame, current: bool = False) -> DataFrame:
     """Motorcycle-type units (body style, upper-cased, mentions MOTORCYCLE) with a charge of their own."""
-    bikes = current_units(units).where(P.contains_any_case("VEH_BODY_STYL_ID", "MOTORCYCLE"))
+    bikes = current_units(units, current).where(P.contains_any_case("VEH_BODY_STYL_ID", "MOTORCYCLE"))
     charged = charges.where(F.col("CHARGE").isNotNull()).select(*UNIT_KEY)
     return bikes.select(*UNIT_KEY).join(charged, on=UNIT_KEY, how="left_semi")
 
@@ -67,12 +68,12 @@ WHERE upper(VEH_BODY_STYL_ID) LIKE '%MOTORCYCLE%'
 """
 
 
-def driver_killed_no_airbag_makes(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
+def driver_killed_no_airbag_makes(units: DataFrame, persons: DataFrame, k: int = 5, current: bool = False) -> DataFrame:
     """Top makes by vehicles whose own driver was killed with the airbag not deployed."""
-    drivers = current_persons(persons).where(
+    drivers = current_persons(persons, current).where(
         (F.col("PRSN_TYPE_ID") == "DRIVER") & P.is_killed() & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")
     )
-    vehicles = current_units(units).where(F.col("VEH_MAKE_ID") != "NA")
+    vehicles = current_units(units, current).where(F.col("VEH_MAKE_ID") != "NA")
     counted = vehicles.join(drivers.select(*UNIT_KEY), on=UNIT_KEY, how="left_semi")
     counts = counted.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("vehicles"))
     return R.top_k(counts, k, "vehicles", "VEH_MAKE_ID")
@@ -88,10 +89,10 @@ GROUP BY VEH_MAKE_ID ORDER BY vehicles DESC, VEH_MAKE_ID ASC NULLS LAST LIMIT 5
 """
 
 
-def licensed_hit_and_run_vehicles(units: DataFrame, persons: DataFrame) -> DataFrame:
+def licensed_hit_and_run_vehicles(units: DataFrame, persons: DataFrame, current: bool = False) -> DataFrame:
     """Number of hit-and-run units whose own driver held a valid licence; one row."""
-    drivers = current_persons(persons).where((F.col("PRSN_TYPE_ID") == "DRIVER") & P.is_licensed())
-    hnr = current_units(units).where(F.col("VEH_HNR_FL") == "Y").select(*UNIT_KEY)
+    drivers = current_persons(persons, current).where((F.col("PRSN_TYPE_ID") == "DRIVER") & P.is_licensed())
+    hnr = current_units(units, current).where(F.col("VEH_HNR_FL") == "Y").select(*UNIT_KEY)
     return hnr.join(drivers.select(*UNIT_KEY), on=UNIT_KEY, how="left_semi").agg(
         F.count(F.lit(1)).alias("vehicles")
     )
@@ -137,7 +138,7 @@ SELECT DRVR_LIC_STATE_ID, count(*) AS crashes FROM (
 """
 
 
-def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame, damages: DataFrame) -> DataFrame:
+def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame, damages: DataFrame, current: bool = False) -> DataFrame:
     """One row per crash id found in units, persons, charges or damages, with its counts.
 
     units and persons count current records, charges and damage entries count distinct rows, and
@@ -154,9 +155,9 @@ def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame, dama
             u.alias("u"), p.alias("p"), k.alias("k"), c.alias("c"), d.alias("d"), ts.alias("ts"),
         )
 
-    cp = current_persons(persons)
+    cp = current_persons(persons, current)
     parts = [
-        tagged(current_units(units), one, zero, zero, zero, zero, F.col("CRASH_TS")),
+        tagged(current_units(units, current), one, zero, zero, zero, zero, F.col("CRASH_TS")),
         tagged(cp, zero, one, P.is_killed().cast("int"), zero, zero, null_ts),
         tagged(charges.distinct(), zero, zero, zero, one, zero, null_ts),
         tagged(damages.distinct(), zero, zero, zero, zero, one, null_ts),
@@ -189,11 +190,11 @@ LEFT JOIN c ON c.CRASH_ID = ids.CRASH_ID LEFT JOIN d ON d.CRASH_ID = ids.CRASH_I
 """
 
 
-def driver_severity_by_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
+def driver_severity_by_body_style(units: DataFrame, persons: DataFrame, current: bool = False) -> DataFrame:
     """Drivers per (body style of their own unit, injury severity); NULLs are groups."""
-    drivers = current_persons(persons).where(F.col("PRSN_TYPE_ID") == "DRIVER")
+    drivers = current_persons(persons, current).where(F.col("PRSN_TYPE_ID") == "DRIVER")
     per_unit = drivers.groupBy(*UNIT_KEY, "PRSN_INJRY_SEV_ID").agg(F.count(F.lit(1)).alias("n"))
-    styles = current_units(units).select(*UNIT_KEY, "VEH_BODY_STYL_ID")
+    styles = current_units(units, current).select(*UNIT_KEY, "VEH_BODY_STYL_ID")
     joined = per_unit.join(styles, on=UNIT_KEY, how="inner")
     return joined.groupBy("VEH_BODY_STYL_ID", "PRSN_INJRY_SEV_ID").agg(F.sum("n").cast("long").alias("drivers"))
 
@@ -207,11 +208,11 @@ GROUP BY 1, 2
 """
 
 
-def speeding_charges_by_own_make(units: DataFrame, charges: DataFrame) -> DataFrame:
+def speeding_charges_by_own_make(units: DataFrame, charges: DataFrame, current: bool = False) -> DataFrame:
     """Distinct speeding charge rows (any case) per make of the charged unit itself."""
     speeding = charges.where(P.contains_any_case("CHARGE", "SPEED")).distinct()
     per_unit = speeding.groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("n"))
-    makes = current_units(units).select(*UNIT_KEY, "VEH_MAKE_ID")
+    makes = current_units(units, current).select(*UNIT_KEY, "VEH_MAKE_ID")
     joined = per_unit.join(makes, on=UNIT_KEY, how="inner")
     return joined.groupBy("VEH_MAKE_ID").agg(F.sum("n").cast("long").alias("charges"))
 
@@ -225,15 +226,15 @@ GROUP BY 1
 """
 
 
-def alcohol_crash_driver_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
+def alcohol_crash_driver_zips(units: DataFrame, persons: DataFrame, k: int = 5, current: bool = False) -> DataFrame:
     """Top ZIPs by crashes whose driver's own unit lists alcohol in any contributing factor."""
     drivers = (
-        current_persons(persons)
+        current_persons(persons, current)
         .where((F.col("PRSN_TYPE_ID") == "DRIVER") & F.col("DRVR_ZIP").isNotNull())
         .select(*UNIT_KEY, "DRVR_ZIP")
         .distinct()
     )
-    alcohol_units = current_units(units).where(P.any_contains(schema.FACTOR_COLUMNS, "ALCOHOL")).select(*UNIT_KEY)
+    alcohol_units = current_units(units, current).where(P.any_contains(schema.FACTOR_COLUMNS, "ALCOHOL")).select(*UNIT_KEY)
     counted = drivers.join(alcohol_units, on=UNIT_KEY, how="left_semi").select("DRVR_ZIP", "CRASH_ID").distinct()
     counts = counted.groupBy("DRVR_ZIP").agg(F.count(F.lit(1)).alias("crashes"))
     return R.top_k(counts, k, "crashes", "DRVR_ZIP")
@@ -250,9 +251,9 @@ GROUP BY 1 ORDER BY crashes DESC, cp.DRVR_ZIP ASC NULLS LAST LIMIT 5
 """
 
 
-def state_top_makes(units: DataFrame, n: int = 3) -> DataFrame:
+def state_top_makes(units: DataFrame, n: int = 3, current: bool = False) -> DataFrame:
     """For each plate state (NULL a group), the ``n`` makes with most current units."""
-    counts = current_units(units).groupBy("VEH_LIC_STATE_ID", "VEH_MAKE_ID").agg(
+    counts = current_units(units, current).groupBy("VEH_LIC_STATE_ID", "VEH_MAKE_ID").agg(
         F.count(F.lit(1)).alias("units")
     )
     top = R.top_per_group(counts, ["VEH_LIC_STATE_ID"], n, "units", "VEH_MAKE_ID", rank_col="rank")

@@ -69,3 +69,21 @@ def test_snapshot_table_survives_a_replayed_batch(spark, scratch):
     maintenance.upsert_units(spark, path, rows.where(F.col("LOAD_TS") == F.lit(T1)), version=second)
     assert committed_versions(spark, path) == [first, second]
     assert sorted_rows(read_latest(spark, path, schema.UNITS)) == sorted_rows(current_units(rows))
+
+
+def test_queries_over_materialised_current_tables_match(spark, sf0001):
+    from crashlens.plans import profiles, worded
+    from crashlens.sources.tables import load_tables
+
+    t = load_tables(spark, sf0001)
+    cu, cp = current_units(t["units"]), current_persons(t["primary_person"])
+    pairs = [
+        (worded.crash_summary(t["units"], t["primary_person"], t["charges"], t["damages"]),
+         worded.crash_summary(cu, cp, t["charges"], t["damages"], current=True)),
+        (worded.driver_killed_no_airbag_makes(t["units"], t["primary_person"]),
+         worded.driver_killed_no_airbag_makes(cu, cp, current=True)),
+        (profiles.make_severity_pivot(t["units"], t["primary_person"]), profiles.make_severity_pivot(cu, cp, current=True)),
+        (profiles.fatal_factor_lift(t["units"], t["primary_person"]), profiles.fatal_factor_lift(cu, cp, current=True)),
+    ]
+    for raw, materialised in pairs:
+        assert sorted_rows(raw) == sorted_rows(materialised)
