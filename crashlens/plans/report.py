@@ -130,7 +130,13 @@ def answer_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def write_question(
-    spark: SparkSession, q: Question, tables: Mapping[str, DataFrame], output: str, fmt: str, resume: bool
+    spark: SparkSession,
+    q: Question,
+    tables: Mapping[str, DataFrame],
+    output: str,
+    fmt: str,
+    resume: bool,
+    result_path: str | None = None,
 ) -> None:
     """Compute one question once, write its result and its answer rows.
 
@@ -138,7 +144,7 @@ def write_question(
     the row count of the written files. A ranked result is small: it is cached, written as one
     ordered file and reduced to its answer rows from the cache.
     """
-    result_path = f"{output}/{q.number}"
+    result_path = result_path or f"{output}/{q.number}"
     answer_path = f"{output}/_answers/question={q.number}"
     if resume and is_complete(spark, result_path) and is_complete(spark, answer_path):
         return
@@ -163,16 +169,24 @@ def run_batch_report(
     fmt: str = "csv",
     resume: bool = False,
     parallelism: int = 4,
+    folders: Mapping[int, str] | None = None,
 ) -> DataFrame:
     """Write the ten result folders under ``output`` and return the answer table.
 
+    ``folders`` may name the result folder of any question (by number) elsewhere, as a job
+    configuration does; the others go to ``<output>/<question>``.
+
     Results are written in ``fmt`` (CSV with a header by default); ranked results are written as a
     single file in rank order. Answers are kept as Parquet under ``<output>/_answers``. Up to
     ``parallelism`` questions run at once as independent Spark jobs, so small questions do not
     leave the cluster idle while a large one finishes.
     """
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(write_question, spark, q, tables, output, fmt, resume) for q in QUESTIONS]
+        chosen = folders or {}
+        futures = [
+            pool.submit(write_question, spark, q, tables, output, fmt, resume, chosen.get(q.number))
+            for q in QUESTIONS
+        ]
         for future in futures:
             future.result()
     answers = spark.read.schema(

@@ -179,3 +179,14 @@ def test_ingest_of_csv_text_quarantines_bad_counts(spark, scratch, sf0001):
     assert stats["units"] == (22, 20, 2)
     quarantine = spark.read.parquet(f"{scratch}/typed/quarantine").where("table = 'units'")
     assert sorted(r.reason for r in quarantine.collect()) == ["CRASH_ID is NULL", "DEATH_CNT is not an integer"]
+
+
+def test_report_in_json_with_a_named_folder(spark, scratch, sf0001):
+    t = load_tables(spark, sf0001)
+    out = f"{scratch}/report"
+    elsewhere = f"{scratch}/makes_q3"
+    report.run_batch_report(spark, t, out, fmt="json", folders={3: elsewhere}).collect()
+    assert is_complete(spark, elsewhere) and not os.path.exists(f"{out}/3")
+    back = read_result(spark, elsewhere, report.MAKES_SCHEMA, "json")
+    expected = A.fatal_no_airbag_makes(t["units"], t["primary_person"])
+    assert sorted(back.collect(), key=str) == sorted(expected.collect(), key=str)
