@@ -561,6 +561,45 @@ GROUP BY 1
 """
 
 
+# --- Sentinel profile ----------------------------------------------------------------------------
+
+
+def _text_columns(name: str) -> list[str]:
+    return [f.name for f in schema.SCHEMAS[name].fields if f.dataType.simpleString() == "string"]
+
+
+def sentinel_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and text column, rows holding NULL or each sentinel text, one row per kind present.
+
+    Each table is unpivoted to (column, value) and reduced map-side, so the intermediate never
+    leaves the task that read the rows.
+    """
+    parts = []
+    for name, df in tables.items():
+        cols = [c for c in _text_columns(name) if c in df.columns]
+        long = df.unpivot([], cols, "column", "value")
+        kinds = long.where(F.col("value").isNull() | F.col("value").isin(*schema.SENTINELS)).select(
+            F.lit(name).alias("table"), "column", F.coalesce(F.col("value"), F.lit("NULL")).alias("kind")
+        )
+        parts.append(kinds)
+    return _union_all(parts).groupBy("table", "column", "kind").agg(_count().alias("rows"))
+
+
+def _sentinel_sql() -> str:
+    listed = ", ".join("'" + v + "'" for v in schema.SENTINELS)
+    parts = []
+    for name in schema.TABLES:
+        for col in _text_columns(name):
+            parts.append(
+                f"SELECT '{name}' AS \"table\", '{col}' AS \"column\", coalesce({col}, 'NULL') AS kind, count(*) AS rows "
+                f"FROM {name} WHERE {col} IS NULL OR {col} IN ({listed}) GROUP BY 3"
+            )
+    return " UNION ALL ".join(parts)
+
+
+SENTINEL_PROFILE_SQL = _sentinel_sql()
+
+
 # --- Runners ------------------------------------------------------------------------------------
 
 
@@ -645,3 +684,7 @@ def run_fatal_factor_lift(spark: SparkSession, root: str) -> DataFrame:
 def run_vehicle_age_fatality_rate(spark: SparkSession, root: str) -> DataFrame:
     units, persons = load(spark, root, "units", "primary_person")
     return vehicle_age_fatality_rate(units, persons)
+
+
+def run_sentinel_profile(spark: SparkSession, root: str) -> DataFrame:
+    return sentinel_profile(dict(zip(schema.TABLES, load(spark, root, *schema.TABLES))))

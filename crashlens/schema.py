@@ -114,5 +114,8 @@ ZIP_SENTINELS = ("UNK", "UNKNOWN", "")
 # Contributing-factor columns of a unit.
 FACTOR_COLUMNS = ("CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "CONTRIB_FACTR_P1_ID")
 
+# Sentinel texts the extract uses for missing values, profiled beside real NULLs (the last is the empty string).
+SENTINELS = ("NA", "UNKNOWN", "Unknown", "UNK", "")
+
 # Late-load threshold: sixty days in seconds.
 LATE_LOAD_SECONDS = 60 * 86400
