@@ -50,3 +50,23 @@ def test_rank_slice_and_dense_rank_follow_the_tie_rule(spark, rows):
     wanted = {m for m in distinct[:3]}
     got = {(r.key, r.m) for r in R.dense_rank_between(df, 1, 3, "m").collect()}
     assert got == {(k, m) for k, m in data if m in wanted}
+
+
+version_rows = st.lists(
+    st.tuples(st.integers(1, 3), st.one_of(st.none(), st.integers(1, 2)), st.integers(0, 3), st.sampled_from(["x", "y", None])),
+    min_size=0, max_size=25,
+)
+
+
+@SLOW
+@given(rows=version_rows)
+def test_latest_versions_equal_brute_force(spark, rows):
+    from crashlens.operators.versions import latest_rows
+
+    df = spark.createDataFrame(rows, "CRASH_ID long, UNIT_NBR long, LOAD_TS long, v string")
+    got = sorted(map(tuple, latest_rows(df, ["CRASH_ID", "UNIT_NBR"]).collect()), key=str)
+    best = {}
+    for c, u, t, _ in rows:
+        best[(c, u)] = max(best.get((c, u), t), t)
+    want = sorted({r for r in rows if r[2] == best[(r[0], r[1])]}, key=str)
+    assert got == want
