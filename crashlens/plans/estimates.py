@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import predicates as P
 from crashlens.operators.components import connected_components
+from crashlens.operators.skew import join_one_per_key
 from crashlens.operators.sketches import frequent_values
 from crashlens.operators.versions import current_persons
 from crashlens.plans.common import load
@@ -76,7 +77,7 @@ def vehicle_crash_components(units: DataFrame) -> DataFrame:
     """Crashes linked through shared VINs, with the smallest crash id and size of their cluster."""
     components = connected_components(vin_links(units))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return components.join(sizes, on="component").select(
+    return join_one_per_key(components, sizes, "component").select(
         F.col("node").alias("CRASH_ID"),
         F.col("component").alias("component_id"),
         F.col("component_size").cast("long"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlens import schema
 from crashlens.functions import predicates as P
+from crashlens.operators.skew import join_one_per_key
 from crashlens.operators.versions import current_persons, current_units
 from crashlens.plans.common import load
 from crashlens.plans.worded import CRASH_SUMMARY_SQL, CURRENT_PERSONS_CTE, CURRENT_UNITS_CTE, crash_summary
@@ -325,12 +326,13 @@ def load_lag_profile(tables: dict[str, DataFrame]) -> DataFrame:
     longest delay in whole days.
 
     Rows are first reduced per (table, crash, load time), which folds re-sent rows and bulk loads of
-    one crash into single rows before the join with the per-crash crash times.
+    one crash into single rows, then joined to the per-crash crash times with hot crashes (such as a
+    pile-up) joined map-side.
     """
     loads = _union_all(
         [df.select(F.lit(name).alias("table"), "CRASH_ID", "LOAD_TS") for name, df in tables.items()]
     ).groupBy("table", "CRASH_ID", "LOAD_TS").agg(_count().alias("n"))
-    timed = loads.join(crash_times(tables["units"]), on="CRASH_ID", how="inner")
+    timed = join_one_per_key(loads, crash_times(tables["units"]), "CRASH_ID")
     late = P.loaded_late("LOAD_TS", "crash_ts")
     measured = timed.select(
         "table",
