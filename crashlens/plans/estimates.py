@@ -69,7 +69,7 @@ def vin_links(units: DataFrame) -> DataFrame:
     """
     seen = units.where(P.valid_vin("VIN")).select("VIN", "CRASH_ID").distinct()
     hubs = seen.groupBy("VIN").agg(F.min("CRASH_ID").alias("hub"), F.count(F.lit(1)).alias("n"))
-    shared = seen.join(hubs.where(F.col("n") >= 2), on="VIN")
+    shared = join_one_per_key(seen, hubs.where(F.col("n") >= 2), "VIN")
     return shared.select(F.col("CRASH_ID").alias("src"), F.col("hub").alias("dst"))
 
 

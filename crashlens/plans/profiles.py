@@ -247,7 +247,7 @@ def endorsement_fatal_units(endorsements: DataFrame, persons: DataFrame, current
     fatal = (
         current_persons(persons, current).where(P.is_killed()).select("CRASH_ID").distinct().withColumn("fatal", F.lit(1))
     )
-    flagged = held.join(fatal, on="CRASH_ID", how="left")
+    flagged = join_one_per_key(held, fatal, "CRASH_ID", how="left")
     return flagged.groupBy("DRVR_LIC_ENDORS_ID").agg(
         _count().alias("driver_units"),
         F.count("fatal").alias("fatal_units"),
@@ -479,7 +479,7 @@ def fatal_factor_lift(units: DataFrame, persons: DataFrame, current: bool = Fals
     the lift of that share over the fatal share of all current units."""
     cu = current_units(units, current)
     fatal = fatal_crash_ids(persons, current).withColumn("fatal", F.lit(1))
-    flagged = cu.select(*UNIT_KEY, *schema.FACTOR_COLUMNS).join(fatal, on="CRASH_ID", how="left")
+    flagged = join_one_per_key(cu.select(*UNIT_KEY, *schema.FACTOR_COLUMNS), fatal, "CRASH_ID", how="left")
     cells = flagged.select(
         *UNIT_KEY, F.coalesce("fatal", F.lit(0)).alias("fatal"),
         F.explode(F.array(*[F.col(c) for c in schema.FACTOR_COLUMNS])).alias("factor"),
