@@ -10,6 +10,7 @@ one number per hash bucket, so its size doesn't grow with the corpus. Everything
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,32 +26,50 @@ BUCKETS = 1 << 14
 THRESHOLD = -0.3
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, also where ``use`` refers to it for each element of an array.
+
+    A column computed in an earlier step would not do: a filter on the result moves below that step and then
+    spells the column out inside the loop.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
 
-def with_repeated_words(rows: DataFrame, words: str, out: str) -> DataFrame:
-    """``rows`` with ``out``: how many of ``words`` stand in a 3-word window found twice or more, its first time included.
+def repeated_words(words: Column) -> Column:
+    """How many of ``words`` stand in a 3-word window found twice or more, its first time included.
 
     Each window becomes one long: its hash cut to a multiple of the number of words, plus its place. Sorting
     brings equal windows together; each of those covers three words, or fewer where the next one starts earlier.
     """
-    size = F.size(words).cast("long")
-    places = F.when(size >= 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array().cast("array<int>"))
-
-    def coded(i: Column) -> Column:
-        window = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        return F.call_function("div", F.shiftrightunsigned(window, 2), size) * size + i
-
-    alike = lambda code, other: F.coalesce(F.call_function("div", code, size) == F.call_function("div", other, size), F.lit(False))
-    repeated = F.filter("_codes", lambda code, i: alike(code, F.get("_codes", i + 1)) | alike(code, F.get("_codes", i - 1)))
-    covered = F.aggregate(
-        F.sort_array(F.transform(repeated, lambda code: code % size)),
-        F.struct(F.lit(0).cast("long").alias("covered"), F.lit(-3).cast("long").alias("last")),
-        lambda seen, at: F.struct((seen["covered"] + F.least(F.lit(3), at - seen["last"])).alias("covered"), at.alias("last")),
-        lambda seen: seen["covered"],
-    )
-    return rows.withColumn("_codes", F.sort_array(F.transform(places, coded))).withColumn(out, covered).drop("_codes")
+
+    def coded(own: Column, windows: Column) -> Column:
+        size = F.size(own).cast("long")
+        return F.sort_array(F.transform(windows, lambda window, i: window - window % size + i))
+
+    def covered(own: Column, codes: Column) -> Column:
+        size = F.size(own).cast("long")
+        # Equal windows lie less than ``size`` apart, which rules out nearly all others at once.
+        alike = lambda low, high: F.coalesce((high - low < size) & (high - high % size == low - low % size), F.lit(False))
+        repeated = F.filter(codes, lambda code, i: alike(code, F.get(codes, i + 1)) | alike(F.get(codes, i - 1), code))
+        return F.aggregate(
+            F.sort_array(F.transform(repeated, lambda code: code % size)),
+            F.struct(F.lit(0).cast("long").alias("covered"), F.lit(-3).cast("long").alias("last")),
+            lambda seen, at: F.struct((seen["covered"] + F.least(F.lit(3), at - seen["last"])).alias("covered"), at.alias("last")),
+            lambda seen: seen["covered"],
+        )
+
+    def counted(own: Column) -> Column:
+        places = F.when(F.size(own) >= 3, F.sequence(F.lit(0), F.size(own) - 3)).otherwise(F.array().cast("array<int>"))
+        hashed = F.transform(places, lambda i: F.shiftrightunsigned(F.xxhash64(F.get(own, i), F.get(own, i + 1), F.get(own, i + 2)), 2))
+        # Most texts repeat no window and need no sorting.
+        some = lambda windows: F.when(F.size(F.array_distinct(windows)) < F.size(windows), given(coded(own, windows), lambda codes: covered(own, codes)))
+        return F.coalesce(given(hashed, some), F.lit(0).cast("long"))
+
+    return given(words, counted)
 
 
 def text_signs(text: Column) -> dict[str, Column]:
@@ -65,13 +84,12 @@ def text_signs(text: Column) -> dict[str, Column]:
     }
 
 
-def hashed_ngrams(rows: DataFrame, text: str, out: str) -> DataFrame:
-    """``rows`` with ``out``: the hash buckets of the text's single pieces and pairs of neighbours."""
-    pieces = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(PIECE), F.lit(0))
+def hashed_ngrams(text: Column) -> Column:
+    """The hash buckets of the text's single pieces and of its pairs of neighbours."""
+    pieces = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(PIECE), F.lit(0))
     bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
-    singles = F.transform("_pieces", lambda piece: bucket(piece))
-    pairs = F.transform("_pieces", lambda piece, i: bucket(piece, F.coalesce(F.get("_pieces", i + 1), F.lit(""))))
-    return rows.withColumn("_pieces", pieces).withColumn(out, F.concat(singles, pairs)).drop("_pieces")
+    pair = lambda own: lambda piece, i: bucket(piece, F.coalesce(F.get(own, i + 1), F.lit("")))
+    return given(pieces, lambda own: F.concat(F.transform(own, lambda piece: bucket(piece)), F.transform(own, pair(own))))
 
 
 def trusted_ids(labels: DataFrame, most: int = 20_000) -> DataFrame:
@@ -87,9 +105,8 @@ def likeness_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
     documents or without text, all ratios are 0.
     """
     flagged = documents.select("doc_id", "text").join(F.broadcast(trusted.withColumn("_good", F.lit(1))), "doc_id", "left")
-    # A plain explode would filter on the size of the array first, and so compute it twice, the second time
-    # with its inner arrays spelled out for every element.
-    grams = hashed_ngrams(flagged, "text", "_grams").select("_good", F.explode_outer("_grams").alias("bucket"))
+    # A plain explode would compute the array once more, to filter on its size.
+    grams = flagged.select("_good", F.explode_outer(hashed_ngrams(F.col("text"))).alias("bucket"))
     counts = grams.where("bucket is not null").groupBy("bucket").agg(F.count("_good").alias("good"), F.count(F.lit(1)).alias("raw")).collect()  # a row per bucket
     good, raw = [1] * BUCKETS, [1] * BUCKETS
     for row in counts:
@@ -107,11 +124,16 @@ def judge_quality(documents: DataFrame, ratios: list[float], threshold: float =
     ``base_failed``: fewer than 50 words, or over half of them in repeated windows. Others are kept if their
     mean ratio, ``likeness``, reaches ``threshold``. NULL texts count as empty and fail.
     """
-    words = documents.select("doc_id", "text", words_of(F.col("text")).alias("_words"))
-    counted = with_repeated_words(words, "_words", "n_repeat_words").withColumn("n_words", F.size("_words").cast("long")).drop("_words")
     table = F.split(F.lit(",".join(f"{ratio:.6g}" for ratio in ratios)), ",").cast("array<double>")
-    total = F.aggregate("_grams", F.lit(0.0), lambda sum_, gram: sum_ + F.get(table, gram))
-    scored = hashed_ngrams(counted, "text", "_grams").withColumn("likeness", F.coalesce(F.try_divide(total, F.size("_grams")), F.lit(0.0)))
+    mean = lambda grams: F.try_divide(F.aggregate(grams, F.lit(0.0), lambda total, gram: total + F.get(table, gram)), F.size(grams))
+    words = documents.select("doc_id", "text", words_of(F.col("text")).alias("_words"))
+    scored = words.select(
+        "doc_id",
+        "text",
+        F.size("_words").cast("long").alias("n_words"),
+        repeated_words(F.col("_words")).alias("n_repeat_words"),
+        F.coalesce(given(hashed_ngrams(F.col("text")), mean), F.lit(0.0)).alias("likeness"),
+    )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     signs = [sign.alias(name) for name, sign in text_signs(F.col("text")).items()]
     return scored.select("doc_id", "n_words", *signs, "n_repeat_words", failed.alias("base_failed"), (~failed & (F.col("likeness") >= threshold)).alias("kept"), "likeness")
