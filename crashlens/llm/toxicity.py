@@ -31,8 +31,9 @@ SPAN, GAP, LONGEST = 5, 0.5, 24
 LETTERS = 64
 EDGES = ".,;:!?\"'()[]{}<>|#*$%&-_"
 #: Labelled texts to learn from, at most, of either kind.
-TOXIC_TEXTS, CLEAN_TEXTS = 1500, 2500
+TOXIC_TEXTS, CLEAN_TEXTS = 1000, 2500
 LANDMARKS = 400
+CLEAN_WORDS = 16_000
 #: Weight of a training error against the size of the machine's weights.
 COST = 1.0
 
@@ -53,10 +54,11 @@ def text_words(text: str | None) -> set[str]:
 
 
 def subsequences(words: list[str]) -> Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """By word length: places in ``words``, subsequence numbers (a row per word) and their weights, of length 1 together."""
+    """Some words of one length at a time: places in ``words``, subsequence numbers (a row per word) and their weights, of length 1 together."""
     lengths = np.fromiter(map(len, words), dtype=int, count=len(words))
-    for length in np.unique(lengths):
-        places = np.flatnonzero(lengths == length)
+    groups = (np.flatnonzero(lengths == length) for length in np.unique(lengths))
+    for places in (group[first : first + 4096] for group in groups for first in range(0, len(group), 4096)):
+        length = len(words[places[0]])
         text = "".join(words[k] for k in places)
         codes = _CODES[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32), 65535)].reshape(-1, length)
         # The word's ends count as letters.
@@ -123,67 +125,66 @@ class Landmarks:
 
 def _squared_hinge(rows: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """A linear machine, its last weight the constant, by Newton's method on the squared hinge loss."""
-    rows = np.column_stack([rows, np.ones(len(rows))])
+    rows = np.column_stack([rows, np.ones(len(rows), dtype=rows.dtype)])
     ridge, weights = np.eye(rows.shape[1]), np.zeros(rows.shape[1])
     ridge[-1, -1] = 1e-6
     for _ in range(30):
         inside = signs * (rows @ weights) < 1
-        own = rows[inside] * costs[inside, None]
-        after = np.linalg.solve(ridge + own.T @ rows[inside], own.T @ signs[inside])
+        own = rows[inside].astype(float)
+        after = np.linalg.solve(ridge + own.T @ (own * costs[inside, None]), own.T @ (costs * signs)[inside])
         if np.abs(after - weights).max() < 1e-5:
             break
         weights = after
     return weights
 
 
-def fit_toxicity(texts: list[str | None], toxic: list[int], rounds: int = 4) -> ToxicityModel:
+def fit_toxicity(texts: Iterable[str | None], toxic: list[int], rounds: int = 4) -> ToxicityModel:
     """A model from labelled texts. With one kind of label only, every text scores like it."""
-    bags = [sorted(text_words(text)) for text in texts]
-    marked, clean = [bag for bag, y in zip(bags, toxic, strict=True) if y and bag], [bag for bag, y in zip(bags, toxic, strict=True) if not y]
-    if not marked or not any(clean):
+    numbers: dict[str, int] = {}
+    bags = [np.array([numbers.setdefault(word, len(numbers)) for word in sorted(text_words(text))], dtype=np.int32) for text in texts]
+    words, labels = list(numbers), np.array(toxic)
+    marked = [bag for bag, y in zip(bags, toxic, strict=True) if y and len(bag)]
+    clean = [bag for bag, y in zip(bags, toxic, strict=True) if not y and len(bag)]
+    if not marked or not clean:
         return ToxicityModel(np.zeros(LETTERS**3), 0.0, 3.0 if marked else -3.0)
 
     # First guess: the word whose stem, or the word itself, is most typical of toxic texts.
-    pieces = lambda word: {word[:4], word[:5], word}
-    seen = [Counter(piece for bag in some for piece in {p for word in bag for p in pieces(word)}) for some in (marked, clean)]
-    odds = lambda piece: np.log((seen[0][piece] + 0.1) / len(marked)) - np.log((seen[1][piece] + 0.5) / len(clean))
-    chosen = [max(bag, key=lambda word: (max(map(odds, pieces(word))), word)) for bag in marked]
-
-    common = Counter(word for bag in clean for word in bag)
-    others = [word for word, _ in common.most_common(10_000)]
-    rare = sorted(set(common).difference(others))
-    others += rare[:: max(1, len(rare) // 10_000)]
-    landmarks = [word for word, _ in Counter(chosen).most_common(LANDMARKS // 2)]
+    seen = [Counter(stem for bag in some for stem in {words[k][:size] for k in bag for size in (4, 5, LONGEST)}) for some in (marked, clean)]
+    odds = lambda stem: np.log((seen[0][stem] + 0.1) / len(marked)) - np.log((seen[1][stem] + 0.5) / len(clean))
+    chosen = [max(bag.tolist(), key=lambda k: (max(odds(words[k][:size]) for size in (4, 5, LONGEST)), words[k])) for bag in marked]
+    del seen
+
+    # Clean words: the commonest, and an even choice of the rest.
+    counts = np.bincount(np.concatenate(clean), minlength=len(words))
+    order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rest = order[CLEAN_WORDS // 2 :]
+    others = [words[k] for k in np.concatenate([order[: CLEAN_WORDS // 2], rest[:: max(1, 2 * len(rest) // CLEAN_WORDS)]])]
+    landmarks = [words[k] for k, _ in Counter(chosen).most_common(LANDMARKS // 2)]
     landmarks += [word for word in others[: LANDMARKS - len(landmarks)] if word not in landmarks]
     space = Landmarks(landmarks)
     values, vectors = np.linalg.eigh(space.kernel(landmarks).astype(float))
     keep = values > 1e-4 * values.max()
-    root = vectors[:, keep] / np.sqrt(values[keep])
+    root = (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
     against = space.kernel(others) @ root
 
-    suspects = sorted(set().union(*marked))
     for _ in range(rounds):
-        rows = np.concatenate([space.kernel(chosen) @ root, against])
+        rows = np.concatenate([space.kernel([words[k] for k in chosen]) @ root, against])
         signs = np.repeat([1.0, -1.0], [len(chosen), len(others)])
         fitted = _squared_hinge(rows, signs, np.where(signs > 0, COST * len(others) / len(chosen), COST))
         # The constant becomes part of the shift below.
         model = ToxicityModel(space.weights(root @ fitted[:-1]), 1.0, 0.0)
-        margin = dict(zip(suspects, model.margins(suspects).tolist(), strict=True))
-        again = [max(bag, key=margin.__getitem__) for bag in marked]
+        margins = model.margins(words)
+        again = [int(bag[margins[bag].argmax()]) for bag in marked]
         if again == chosen:
             break
         chosen = again
 
-    words = sorted(set().union(*bags))
-    margin = dict(zip(words, model.margins(words).tolist(), strict=True))
-    worst = np.array([max(map(margin.__getitem__, bag), default=-3.0) for bag in bags])
-    # The cut with the fewest wrong labels, in the middle of its gap; the slope makes a gap of that width matter.
+    worst = np.array([margins[bag].max() if len(bag) else -3.0 for bag in bags])
+    # The cut with the fewest wrong labels, in the middle of its gap.
     order = np.argsort(worst)
-    labels = np.array(toxic)[order]
-    wrong = np.concatenate([[0], np.cumsum(labels)]) + np.concatenate([np.cumsum((1 - labels)[::-1])[::-1], [0]])
+    wrong = np.concatenate([[0], np.cumsum(labels[order])]) + np.concatenate([np.cumsum((1 - labels[order])[::-1])[::-1], [0]])
     at = int(np.clip(wrong.argmin(), 1, len(worst) - 1))
-    cut = (worst[order[at - 1]] + worst[order[at]]) / 2
-    return ToxicityModel(model.weights, 6.0, -6.0 * cut)
+    return ToxicityModel(model.weights, 6.0, -3.0 * (worst[order[at - 1]] + worst[order[at]]))
 
 
 def is_held_out(doc_id: str) -> Column:
@@ -197,7 +198,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, toxic_texts: int = T
     drawn = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for kind, most in ((1, toxic_texts), (0, clean_texts))]
     # At most toxic_texts + clean_texts rows.
     rows = documents.select("doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id").orderBy("doc_id", "text").select("text", "toxic").toPandas()
-    return fit_toxicity(rows["text"].tolist(), rows["toxic"].tolist())
+    return fit_toxicity(rows["text"], rows["toxic"].tolist())
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
