@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
 
             tables = load_tables(spark, args.input, fmt=args.input_format)
             summary = remove_exact_duplicates(spark, tables, args.output).orderBy("table")
-        summary.show(1000, truncate=False)
+        summary.show(max(1, summary.count()), truncate=False)
     finally:
         spark.stop()
     return 0

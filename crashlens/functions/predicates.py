@@ -65,7 +65,7 @@ def lenient_int(c: str | Column) -> Column:
     whatever the session's ANSI setting.
     """
     trimmed = F.trim(col(c))
-    digits = trimmed.rlike(r"^[+-]?[0-9]+$")
+    digits = trimmed.rlike(r"^[+-]?[0-9]+\z")
     return F.when(digits, trimmed.try_cast("int"))
 
 
@@ -98,7 +98,7 @@ def is_insured_severe(
 def damage_level(c: str | Column) -> Column:
     """Level n of a value that is exactly ``DAMAGED n`` or starts with ``DAMAGED n ``; else NULL."""
     return F.when(
-        col(c).rlike(r"^DAMAGED [0-9]+( |$)"),
+        col(c).rlike(r"^DAMAGED [0-9]+( |\z)"),
         F.regexp_extract(col(c), r"^DAMAGED ([0-9]+)", 1).try_cast("int"),
     )
 

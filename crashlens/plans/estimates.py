@@ -53,11 +53,14 @@ def approx_frequent_charges(charges: DataFrame, support: float = 0.01, error: fl
 def stratified_person_sample(persons: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Every killed person row with weight 1 and a Bernoulli sample of the rest with weight 1/fraction.
 
-    Rows are drawn independently (repeated rows too); the same input files and seed give the same
-    sample.
+    Rows are drawn independently (repeated rows too), by a hash of their file's name and their place
+    in it. So ``persons`` must come straight from files, and the same files and seed give the same
+    sample however Spark splits them.
     """
     killed = F.coalesce(P.is_killed(), F.lit(False))
-    kept = persons.where(killed | (F.rand(seed) < F.lit(fraction)))
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    drawn = F.pmod(place, F.lit(1 << 40)) / F.lit(1 << 40)
+    kept = persons.where(killed | (drawn < F.lit(fraction)))
     return kept.withColumn("weight", F.when(killed, F.lit(1.0)).otherwise(F.lit(1.0 / fraction)))
 
 

@@ -39,12 +39,12 @@ _TYPICAL_VEHICLE_AGE = 10.0
 
 
 def driver_features(units: DataFrame, persons: DataFrame, current: bool = False) -> DataFrame:
-    """One row per current driver record with an own unit: attributes, and ``killed`` as 0/1."""
+    """One row per current driver record: attributes, and ``killed`` as 0/1. Without an own unit, its attributes are missing."""
     drivers = current_persons(persons, current).where(F.col("PRSN_TYPE_ID") == "DRIVER")
     vehicles = current_units(units, current).select(
         *UNIT_KEY, "UNIT_DESC_ID", "VEH_BODY_STYL_ID", "VEH_HNR_FL", "CONTRIB_FACTR_1_ID", "VEH_MOD_YEAR", "CRASH_TS"
     )
-    joined = drivers.join(vehicles, on=UNIT_KEY, how="inner")
+    joined = drivers.join(vehicles, on=UNIT_KEY, how="left")
     age = F.when(F.col("PRSN_AGE").between(0, 120), F.col("PRSN_AGE").cast("double"))
     crash_year = F.year(P.utc_day("CRASH_TS"))
     vehicle_age = F.when(
@@ -64,7 +64,7 @@ def driver_features(units: DataFrame, persons: DataFrame, current: bool = False)
 
 
 def risk_pipeline() -> Pipeline:
-    """One-hot encode categories, scale numbers, then a class-weighted logistic regression."""
+    """One-hot encode categories, scale numbers, then a logistic regression."""
     indexed = [f"{c}_ix" for c in RISK_CATEGORIES]
     encoded = [f"{c}_oh" for c in RISK_CATEGORIES]
     return Pipeline(
@@ -75,30 +75,24 @@ def risk_pipeline() -> Pipeline:
             StandardScaler(inputCol="numbers", outputCol="numbers_scaled", withMean=True, withStd=True),
             VectorAssembler(inputCols=encoded + ["numbers_scaled"], outputCol="features"),
             LogisticRegression(
-                featuresCol="features", labelCol="killed", weightCol="weight",
+                featuresCol="features", labelCol="killed",
                 regParam=0.05, elasticNetParam=0.0, maxIter=50,
             ),
         ]
     )
 
 
-def with_class_weights(train: DataFrame) -> DataFrame:
-    """Weight rows so both outcomes carry equal total weight (deaths are rare)."""
-    share = train.select(F.avg("killed")).scalar()
-    weight = F.when(F.col("killed") == 1.0, F.try_divide(F.lit(0.5), share)).otherwise(
-        F.try_divide(F.lit(0.5), F.lit(1.0) - share)
-    )
-    return train.withColumn("weight", F.coalesce(weight, F.lit(1.0)))
-
-
 def train_risk_model(features: DataFrame) -> PipelineModel:
-    """Fit the pipeline on the rows not held out."""
-    return risk_pipeline().fit(with_class_weights(features.where(~F.col("held_out"))))
+    """Fit the pipeline on the rows not held out.
+
+    Deaths are rare, but rows aren't weighted for that: probabilities must stay true to their rate.
+    """
+    return risk_pipeline().fit(features.where(~F.col("held_out")))
 
 
 def score_drivers(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Probability of being killed for every driver, with the outcome and the split it belongs to."""
-    scored = model.transform(features.withColumn("weight", F.lit(1.0)))
+    scored = model.transform(features)
     return scored.select(
         *UNIT_KEY,
         "PRSN_NBR",

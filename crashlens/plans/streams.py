@@ -18,8 +18,8 @@ from crashlens.streaming.feeds import run_to_end, table_feed
 
 
 def feed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The stream of one table's files in ``root`` (``<table>.parquet`` or ``<table>-*.parquet``)."""
-    return table_feed(spark, root, table, pattern=f"{table}{{.parquet,-*.parquet}}")
+    """The stream of one table in ``root``: ``<table>.parquet`` or ``<table>-*.parquet``, each a file or a folder of part files."""
+    return table_feed(spark, f"{root}/{table}{{.parquet,-*.parquet}}", table)
 
 
 def _result(spark: SparkSession, output: str, schema_: T.StructType | str) -> DataFrame:

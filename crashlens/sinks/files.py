@@ -17,14 +17,17 @@ from pyspark.sql import types as T
 
 FORMATS = ("csv", "parquet", "json", "orc")
 
-_CSV_WRITE = {
+# Timestamps keep their microseconds, which the default format cuts off.
+_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+_CSV_WRITE = _TIMESTAMPS | {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A NULL marker no real value uses, so that only unquoted empty fields read back as NULL.
-_CSV_READ = {
+# For reading extracts and results. A NULL marker no real value uses, so that only unquoted empty fields read back as NULL.
+CSV_READ = _TIMESTAMPS | {
     "header": "true",
     "multiLine": "true",
     "nullValue": "\u0000",
@@ -62,7 +65,7 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     """Read a folder written by ``write_result`` with the result's own schema."""
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.options(**_CSV_READ)
+        reader = reader.options(**CSV_READ)
     return reader.load(path)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import schema
-from crashlens.sinks.files import read_result
-from crashlens.sources.tables import cast_by_name, csv_scan, table_path
+from crashlens.sinks.files import CSV_READ, read_result
+from crashlens.sources.tables import cast_by_name, table_path
 
 _WHOLE = r"^\s*[+-]?[0-9]+\s*$"
 _COUNTS = ("TOT_INJRY_CNT", "DEATH_CNT")
@@ -26,7 +26,7 @@ def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") ->
     """The table as stored: text columns for CSV, the file's own types otherwise."""
     path = table_path(root, name, fmt)
     if fmt == "csv":
-        return csv_scan(spark, path, infer=False)
+        return spark.read.options(**CSV_READ).csv(path)
     return spark.read.format(fmt).load(path)
 
 

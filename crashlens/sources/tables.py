@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import schema
+from crashlens.sinks.files import CSV_READ
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -54,7 +55,7 @@ def read_path(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -
     if fmt in ("parquet", "orc"):
         return spark.read.schema(schema.SCHEMAS[name]).format(fmt).load(path)
     if fmt == "csv":
-        raw = csv_scan(spark, path, infer=False)
+        raw = spark.read.options(**CSV_READ).csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
     return cast_by_name(raw, name)
