@@ -130,8 +130,12 @@ def _squared_hinge(rows: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np
     ridge[-1, -1] = 1e-6
     for _ in range(30):
         inside = signs * (rows @ weights) < 1
-        own = rows[inside].astype(float)
-        after = np.linalg.solve(ridge + own.T @ (own * costs[inside, None]), own.T @ (costs * signs)[inside])
+        square, target = ridge.copy(), np.zeros(len(ridge))
+        for places in np.array_split(np.flatnonzero(inside), 1 + len(rows) // 2048):
+            own = rows[places].astype(float)
+            square += own.T @ (own * costs[places, None])
+            target += own.T @ (costs * signs)[places]
+        after = np.linalg.solve(square, target)
         if np.abs(after - weights).max() < 1e-5:
             break
         weights = after
@@ -149,7 +153,10 @@ def fit_toxicity(texts: Iterable[str | None], toxic: list[int], rounds: int = 4)
         return ToxicityModel(np.zeros(LETTERS**3), 0.0, 3.0 if marked else -3.0)
 
     # First guess: the word whose stem, or the word itself, is most typical of toxic texts.
-    seen = [Counter(stem for bag in some for stem in {words[k][:size] for k in bag for size in (4, 5, LONGEST)}) for some in (marked, clean)]
+    stems = lambda bag: {words[k][:size] for k in bag for size in (4, 5, LONGEST)}
+    seen = [Counter(stem for bag in marked for stem in stems(bag)), Counter()]
+    for bag in clean:
+        seen[1].update(stems(bag) & seen[0].keys())
     odds = lambda stem: np.log((seen[0][stem] + 0.1) / len(marked)) - np.log((seen[1][stem] + 0.5) / len(clean))
     chosen = [max(bag.tolist(), key=lambda k: (max(odds(words[k][:size]) for size in (4, 5, LONGEST)), words[k])) for bag in marked]
     del seen
