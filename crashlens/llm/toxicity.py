@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -142,15 +142,15 @@ def _squared_hinge(rows: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np
     return weights
 
 
-def fit_toxicity(texts: Iterable[str | None], toxic: list[int], rounds: int = 4) -> ToxicityModel:
-    """A model from labelled texts. With one kind of label only, every text scores like it."""
+def fit_toxicity(word_bags: Iterable[Iterable[str]], toxic: list[int], rounds: int = 4) -> ToxicityModel:
+    """A model from the ``text_words`` of labelled texts. With one kind of label only, every text scores like it."""
     numbers: dict[str, int] = {}
-    bags = [np.array([numbers.setdefault(word, len(numbers)) for word in sorted(text_words(text))], dtype=np.int32) for text in texts]
+    bags = [np.array([numbers.setdefault(word, len(numbers)) for word in sorted(bag)], dtype=np.int32) for bag in word_bags]
     words, labels = list(numbers), np.array(toxic)
     marked = [bag for bag, y in zip(bags, toxic, strict=True) if y and len(bag)]
     clean = [bag for bag, y in zip(bags, toxic, strict=True) if not y and len(bag)]
     if not marked or not clean:
-        return ToxicityModel(np.zeros(LETTERS**3), 0.0, 3.0 if marked else -3.0)
+        return ToxicityModel(np.zeros(LETTERS**3, dtype="float32"), 0.0, 3.0 if marked else -3.0)
 
     # First guess: the word whose stem, or the word itself, is most typical of toxic texts.
     stems = lambda bag: {words[k][:size] for k in bag for size in (4, 5, LONGEST)}
@@ -199,18 +199,37 @@ def is_held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
+def _fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row with the model of all rows of ``doc_id, words, toxic``."""
+    rows = [row for batch in batches for row in zip(batch["doc_id"], map(list, batch["words"]), batch["toxic"], strict=True)]
+    rows.sort(key=lambda row: row[:2])
+    model = fit_toxicity([words for _, words, _ in rows], [int(toxic) for _, _, toxic in rows])
+    yield pd.DataFrame([{"weights": model.weights.astype("<f4").tobytes(), "slope": model.slope, "shift": model.shift}])
+
+
 def learn_toxicity(documents: DataFrame, labels: DataFrame, toxic_texts: int = TOXIC_TEXTS, clean_texts: int = CLEAN_TEXTS) -> ToxicityModel:
-    """A model from labelled documents that aren't held out: at most so many of either kind, drawn by a hash."""
+    """A model from labelled documents that aren't held out: at most so many of either kind, drawn by a hash.
+
+    The texts are split into words where they lie, and one task fits the model. Only its weights, a megabyte,
+    reach the driver.
+    """
+
+    @F.pandas_udf("array<string>")
+    def sorted_words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: sorted(text_words(text)))
+
     known = labels.where("toxic is not null and doc_id is not null").where(~is_held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for kind, most in ((1, toxic_texts), (0, clean_texts))]
     # At most toxic_texts + clean_texts rows.
-    rows = documents.select("doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id").orderBy("doc_id", "text").select("text", "toxic").toPandas()
-    return fit_toxicity(rows["text"], rows["toxic"].tolist())
+    rows = documents.select("doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
+    words = rows.select("doc_id", sorted_words("text").alias("words"), "toxic")
+    made = words.repartition(1).mapInPandas(_fitted, "weights binary, slope double, shift double").first()
+    return ToxicityModel(np.frombuffer(made["weights"], dtype="<f4"), made["slope"], made["shift"]) if made else fit_toxicity([], [])
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``documents`` with ``toxicity`` from 0 to 1 for every row; NULL counts as empty."""
-    shared = documents.sparkSession.sparkContext.broadcast(model._replace(weights=model.weights.astype("float32")))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:

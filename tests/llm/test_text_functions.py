@@ -133,6 +133,6 @@ def test_toxicity_learns_planted_insults(spark, documents):
     rows = toxicity.toxicity_scores(documents([*enumerate(texts), (None, None), (900, "")]), labels).collect()
     held = [row for row in rows if row.held_out and row.doc_id is not None and row.doc_id < 400]
     assert len(rows) == 402 and sum(row.predicted == int(row.doc_id % 4 == 0) for row in held) >= 0.97 * len(held)
-    model = toxicity.fit_toxicity(texts, [int(k % 4 == 0) for k in range(400)])
+    model = toxicity.fit_toxicity(map(toxicity.text_words, texts), [int(k % 4 == 0) for k in range(400)])
     assert (model.scores(["you grob-zak", "g r o b z a k", "grobxzak"]) > 0.5).all() and (model.scores(["", None, "tare moli"]) < 0.5).all()
     assert Counter(model.scores(clean) >= 0.5)[True] <= 4
