@@ -6,8 +6,8 @@ the top-k questions, the first state of the state ranking, and ``style | ethnici
 
 Each result is computed once: a list result is written and counted from its files; a ranked result
 is cached, written, reduced to its answer rows and released. A rerun with ``resume=True`` skips
-questions whose result and answer folders were both committed, so a job stopped half way finishes
-the missing questions and leaves the finished ones as they are.
+questions whose result and answer folders were both finished from the same input files and in the same
+format, so a job stopped half way finishes the missing questions and leaves the finished ones as they are.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from crashlens import schema
 from crashlens.operators import ranking as R
 from crashlens.plans import analyses as A
 from crashlens.plans.common import load, run_folder
-from crashlens.sinks.files import FORMATS, is_complete, read_result, write_result
+from crashlens.sinks.files import FORMATS, files_digest, is_complete, read_result, write_result
 
 ANSWER_SCHEMA = T.StructType(
     [
@@ -137,27 +137,31 @@ def write_question(
     fmt: str,
     resume: bool,
     result_path: str | None = None,
+    source: str | None = None,
 ) -> None:
     """Compute one question once, write its result and its answer rows.
 
+    With ``resume``, a question whose folders are both complete and marked with ``source`` is skipped;
+    without a ``source`` nothing is.
+
     A list result (persons or crashes, which can be large) is written in parallel and its answer is
     the row count of the written files. A ranked result is small: it is cached, written as one
     ordered file and reduced to its answer rows from the cache.
     """
     result_path = result_path or f"{output}/{q.number}"
     answer_path = f"{output}/_answers/question={q.number}"
-    if resume and is_complete(spark, result_path) and is_complete(spark, answer_path):
+    if resume and source and all(is_complete(spark, path, source) for path in (result_path, answer_path)):
         return
     full = q.compute(tables)
     if q.answer == "rows":
-        write_result(full, result_path, fmt)
+        write_result(full, result_path, fmt, source=source)
         written = read_result(spark, result_path, full.schema, fmt)
-        answer_rows(q, written).drop("question").write.mode("overwrite").parquet(answer_path)
+        write_result(answer_rows(q, written).drop("question"), answer_path, "parquet", source=source)
         return
     full = full.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_result(ranked_file_rows(q, full), result_path, fmt)
-        answer_rows(q, full).drop("question").write.mode("overwrite").parquet(answer_path)
+        write_result(ranked_file_rows(q, full), result_path, fmt, source=source)
+        write_result(answer_rows(q, full).drop("question"), answer_path, "parquet", source=source)
     finally:
         full.unpersist()
 
@@ -181,10 +185,12 @@ def run_batch_report(
     ``parallelism`` questions run at once as independent Spark jobs, so small questions do not
     leave the cluster idle while a large one finishes.
     """
+    digest = files_digest([tables[name] for name in sorted(tables)])
+    source = digest and f"{fmt}-{digest}"
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         chosen = folders or {}
         futures = [
-            pool.submit(write_question, spark, q, tables, output, fmt, resume, chosen.get(q.number))
+            pool.submit(write_question, spark, q, tables, output, fmt, resume, chosen.get(q.number), source)
             for q in QUESTIONS
         ]
         for future in futures:

@@ -1,8 +1,8 @@
 """Writers for result tables and readers that bring them back with their own schema.
 
-Every writer replaces its target folder through Spark's overwrite mode, and Spark's file committer
-only marks a folder complete (``_SUCCESS``) once all its files are in place, so a reader or a rerun
-can tell a finished result from one cut short.
+A result is written to a hidden folder beside its target and takes the target's name only when it is
+complete (``_SUCCESS``). A write that fails leaves the earlier result as it was. A replaced result stays
+beside the new one as ``.<name>-replaced-<id>``; delete it when it is no longer wanted.
 
 CSV keeps NULL and the empty string apart: NULL is written as an unquoted empty field and the empty
 string as ``""``, and outer spaces are written as they are. Reading back uses the same rules.
@@ -10,9 +10,13 @@ string as ``""``, and outer spaces are written as they are. Reading back uses th
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FORMATS = ("csv", "parquet", "json", "orc")
@@ -42,8 +46,12 @@ def write_result(
     fmt: str = "csv",
     single_file: bool = False,
     order: Sequence[Column] | None = None,
+    source: str | None = None,
 ) -> None:
-    """Write ``df`` to the folder ``path`` in ``fmt``, replacing earlier contents.
+    """Write ``df`` to the folder ``path`` in ``fmt``, in place of an earlier result.
+
+    ``source`` marks what the result was made from, for ``is_complete`` to ask for; letters, digits and
+    dashes.
 
     With ``single_file`` the folder holds exactly one data file; give ``order`` to have its rows in
     that order. Use it for ranked or summary results: one task writes the whole file.
@@ -58,7 +66,19 @@ def write_result(
     writer = out.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.options(**_CSV_WRITE)
-    writer.save(path)
+    fs, target, jvm = _fs(df.sparkSession, path)
+    beside = lambda what: jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{what}-{uuid.uuid4().hex[:12]}")
+    made, replaced = beside("new"), beside("replaced")
+    writer.save(made.toString())
+    if source:
+        fs.create(jvm.org.apache.hadoop.fs.Path(made, f"_source-{source}")).close()
+    had_one = fs.exists(target)
+    if had_one and not fs.rename(target, replaced):
+        raise OSError(f"cannot replace {path}; the new result is in {made.toString()}")
+    if not fs.rename(made, target):
+        if had_one:
+            fs.rename(replaced, target)
+        raise OSError(f"cannot name the new result {path}; it is in {made.toString()}")
 
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
@@ -76,10 +96,27 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a result whose write finished (Spark's ``_SUCCESS`` marker)."""
+def is_complete(spark: SparkSession, path: str, source: str | None = None) -> bool:
+    """True when ``path`` holds a finished result (Spark's ``_SUCCESS`` marker), made from ``source`` if given."""
     fs, p, jvm = _fs(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+    markers = ["_SUCCESS"] + ([f"_source-{source}"] if source else [])
+    return all(fs.exists(jvm.org.apache.hadoop.fs.Path(p, marker)) for marker in markers)
+
+
+def files_digest(tables: Sequence[DataFrame]) -> str | None:
+    """A digest of names, sizes and times of the files behind ``tables``; None if one of them isn't read from files.
+
+    Spark lists the files; their contents aren't read.
+    """
+    files = [[unquote(name) for name in table.inputFiles()] for table in tables]
+    if not all(files):
+        return None
+    # Per table, so that two tables with swapped files differ.
+    digests = []
+    for names in files:
+        listed = tables[0].sparkSession.read.format("binaryFile").load(names)
+        digests.append(listed.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0])
+    return hashlib.sha256(repr(digests).encode()).hexdigest()[:16]
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:

@@ -1,9 +1,12 @@
-"""A table kept as numbered, immutable snapshots in one folder.
+"""A current-version table kept as the batches that were merged into it.
 
-Each merge writes the next snapshot ``v=<n>`` next to the previous ones and becomes visible only
-when Spark has committed it. A job stopped half way leaves an uncommitted folder that readers ignore
-and the next attempt overwrites, so a restart neither loses nor doubles rows. Because merging is
-idempotent (latest load wins), replaying a batch that was already merged changes nothing.
+Each merge writes only its own batch, as folder ``v=<n>``, so it costs what the batch costs however large the
+table is. Reading picks the latest row of each key over all batches. ``compact`` now and then writes that
+result once as ``base=<n>``; readers then start from it and skip the batches that it covers.
+
+A folder counts only when Spark has committed it. A job stopped half way leaves an uncommitted folder that
+readers ignore and the next attempt overwrites, so a restart neither loses nor doubles rows. Because the
+latest load wins, replaying a batch that was already merged changes nothing.
 """
 
 from __future__ import annotations
@@ -13,36 +16,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from crashlens.operators.versions import merge_latest
+from crashlens.operators.versions import latest_row, latest_rows
 from crashlens.sinks.files import is_complete, subfolders
 
 
-def _version_of(name: str) -> int | None:
-    if name.startswith("v=") and name[2:].isdigit():
-        return int(name[2:])
-    return None
+def _committed(spark: SparkSession, path: str, kind: str) -> list[int]:
+    numbers = [name.removeprefix(f"{kind}=") for name in subfolders(spark, path) if name.startswith(f"{kind}=")]
+    return sorted(int(n) for n in numbers if n.isdigit() and is_complete(spark, _folder(path, kind, int(n))))
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Snapshot numbers under ``path`` whose write finished, in ascending order."""
-    found = []
-    for name in subfolders(spark, path):
-        v = _version_of(name)
-        if v is not None and is_complete(spark, f"{path}/{name}"):
-            found.append(v)
-    return sorted(found)
+def _folder(path: str, kind: str, number: int) -> str:
+    return f"{path}/{kind}={number:08d}"
 
 
-def snapshot_path(path: str, version: int) -> str:
-    return f"{path}/v={version:08d}"
+def _latest(rows: DataFrame, key: Sequence[str], all_ties: bool) -> DataFrame:
+    return latest_rows(rows, key) if all_ties else latest_row(rows, key)
 
 
-def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest committed snapshot, or an empty table of ``schema`` when there is none."""
-    versions = committed_versions(spark, path)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(snapshot_path(path, versions[-1]))
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the merged batches under ``path`` whose write finished, in ascending order."""
+    return _committed(spark, path, "v")
 
 
 def merge_batch(
@@ -53,20 +46,44 @@ def merge_batch(
     all_ties: bool = False,
     version: int | None = None,
 ) -> int:
-    """Merge ``batch`` into the table at ``path`` by ``key``, the latest ``LOAD_TS`` winning.
+    """Merge ``batch`` into the table at ``path`` by ``key``, the latest ``LOAD_TS`` winning; returns its number.
 
-    Writes snapshot ``version`` (default: one past the newest committed snapshot) from the snapshot
-    before it and returns its number. Passing the same ``version`` again redoes that merge from the
-    same base, which is how a replayed stream batch stays exactly-once.
+    ``version`` defaults to one past the newest batch. Passing the same ``version`` again replaces that
+    batch, which is how a replayed stream batch stays exactly-once.
     """
-    versions = committed_versions(spark, path)
     if version is None:
-        version = (versions[-1] + 1) if versions else 1
-    base_versions = [v for v in versions if v < version]
-    if base_versions:
-        current = spark.read.schema(batch.schema).parquet(snapshot_path(path, base_versions[-1]))
-        merged = merge_latest(current, batch, key, all_ties=all_ties)
-    else:
-        merged = merge_latest(spark.createDataFrame([], batch.schema), batch, key, all_ties=all_ties)
-    merged.write.mode("overwrite").parquet(snapshot_path(path, version))
+        version = max([0, *_committed(spark, path, "v"), *_committed(spark, path, "base")]) + 1
+    _latest(batch, key, all_ties).write.mode("overwrite").parquet(_folder(path, "v", version))
     return version
+
+
+def read_latest(
+    spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str], all_ties: bool = False
+) -> DataFrame:
+    """The current rows of the table at ``path``, or an empty table of ``schema`` when nothing was merged.
+
+    Pass the ``key`` and ``all_ties`` that the batches were merged with.
+    """
+    base = _committed(spark, path, "base")[-1:]
+    later = [v for v in _committed(spark, path, "v") if not base or v > base[0]]
+    folders = [_folder(path, "base", b) for b in base] + [_folder(path, "v", v) for v in later]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*folders)
+    return rows if len(folders) == 1 else _latest(rows, key, all_ties)
+
+
+def compact(
+    spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str], all_ties: bool = False
+) -> list[str]:
+    """Write the current rows once, for faster reads.
+
+    Returns the folders that readers no longer need. They can be deleted once no running query reads them.
+    """
+    versions, bases = _committed(spark, path, "v"), _committed(spark, path, "base")
+    if versions and versions[-1] > max([0, *bases]):
+        current = read_latest(spark, path, schema, key, all_ties)
+        current.write.mode("overwrite").parquet(_folder(path, "base", versions[-1]))
+        bases.append(versions[-1])
+    covered = [_folder(path, "v", v) for v in versions if bases and v <= bases[-1]]
+    return [_folder(path, "base", b) for b in bases[:-1]] + covered

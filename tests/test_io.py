@@ -132,6 +132,24 @@ def test_batch_report_writes_ten_folders_and_resumes(spark, scratch, sf0001):
     assert is_complete(spark, f"{out}/4")
 
 
+def test_resuming_with_other_input_or_format_computes_again(spark, scratch, sf0001, odd):
+    out = f"{scratch}/report"
+    report.run_batch_report(spark, load_tables(spark, sf0001), out)
+    other = load_tables(spark, odd)
+    again = report.run_batch_report(spark, other, out, resume=True)
+    assert sorted(again.collect()) == sorted(report.answer_summary(other).collect())
+    report.run_batch_report(spark, other, out, fmt="parquet", resume=True)
+    assert all(name.endswith(".parquet") for q in range(1, 11) for name in data_files(spark, f"{out}/{q}"))
+
+
+def test_failed_write_leaves_the_earlier_result(spark, scratch):
+    path = f"{scratch}/result"
+    write_result(spark.range(3), path, "parquet")
+    with pytest.raises(Exception, match="made to fail"):
+        write_result(spark.range(9).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), path, "parquet")
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_answer_summary_matches_report(spark, sf0001, scratch):
     t = load_tables(spark, sf0001)
     direct = sorted(report.answer_summary(t).collect())
