@@ -76,7 +76,7 @@ def run_exact_duplicate_removal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_units(spark: SparkSession, path: str, batch: DataFrame, version: int | None = None) -> int:
-    """Merge a batch of unit rows into the current-version table at ``path``; returns the snapshot."""
+    """Merge a batch of unit rows into the current-version table at ``path``; returns the batch's number."""
     return merge_batch(spark, path, batch.select(*schema.UNITS.fieldNames()), schema.UNIT_KEY, version=version)
 
 
@@ -87,19 +87,19 @@ def upsert_persons(spark: SparkSession, path: str, batch: DataFrame, version: in
 
 
 def run_unit_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of every vehicle record, written as a snapshot table and read back."""
+    """Current version of every vehicle record, merged into a table and read back."""
     (units,) = load(spark, root, "units")
     path = run_folder(spark, "unit_versions")
     upsert_units(spark, path, units)
-    return read_latest(spark, path, schema.UNITS)
+    return read_latest(spark, path, schema.UNITS, schema.UNIT_KEY)
 
 
 def run_person_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of every person record, written as a snapshot table and read back."""
+    """Current version of every person record, merged into a table and read back."""
     (persons,) = load(spark, root, "primary_person")
     path = run_folder(spark, "person_versions")
     upsert_persons(spark, path, persons)
-    return read_latest(spark, path, schema.PRIMARY_PERSON)
+    return read_latest(spark, path, schema.PRIMARY_PERSON, schema.PERSON_KEY, all_ties=True)
 
 
 UNIT_LATEST_UPSERT_SQL = f"WITH {CURRENT_UNITS_CTE} SELECT * FROM cu"

@@ -70,6 +70,8 @@ WHERE upper(VEH_BODY_STYL_ID) LIKE '%MOTORCYCLE%'
 
 def driver_killed_no_airbag_makes(units: DataFrame, persons: DataFrame, k: int = 5, current: bool = False) -> DataFrame:
     """Top makes by vehicles whose own driver was killed with the airbag not deployed."""
+    # Only whether such a driver exists counts, so a few columns do.
+    persons = persons.select(*schema.PERSON_KEY, schema.LOAD_TS, "PRSN_TYPE_ID", "PRSN_INJRY_SEV_ID", "PRSN_AIRBAG_ID")
     drivers = current_persons(persons, current).where(
         (F.col("PRSN_TYPE_ID") == "DRIVER") & P.is_killed() & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")
     )
@@ -91,6 +93,8 @@ GROUP BY VEH_MAKE_ID ORDER BY vehicles DESC, VEH_MAKE_ID ASC NULLS LAST LIMIT 5
 
 def licensed_hit_and_run_vehicles(units: DataFrame, persons: DataFrame, current: bool = False) -> DataFrame:
     """Number of hit-and-run units whose own driver held a valid licence; one row."""
+    # Only whether such a driver exists counts, so a few columns do.
+    persons = persons.select(*schema.PERSON_KEY, schema.LOAD_TS, "PRSN_TYPE_ID", "DRVR_LIC_TYPE_ID")
     drivers = current_persons(persons, current).where((F.col("PRSN_TYPE_ID") == "DRIVER") & P.is_licensed())
     hnr = current_units(units, current).where(F.col("VEH_HNR_FL") == "Y").select(*UNIT_KEY)
     return hnr.join(drivers.select(*UNIT_KEY), on=UNIT_KEY, how="left_semi").agg(

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens import schema
 from crashlens.functions import predicates as P
 from crashlens.operators import ranking as R
+from crashlens.sinks.files import subfolders
 from crashlens.sinks.versioned import merge_batch, read_latest
 from crashlens.streaming.feeds import start
 
@@ -74,35 +75,31 @@ def stream_fatal_no_airbag_makes(units: DataFrame, persons: DataFrame, output: s
 
 
 def hit_and_run_state(units: DataFrame, persons: DataFrame) -> DataFrame:
-    """Per crash: since which batch it has a hit-and-run vehicle and a licensed person.
-
-    ``current_timestamp()`` is the batch's fixed timestamp (kept in the offset log, so a replayed
-    batch sees the same value); a crash becomes complete in the batch where the later of the two
-    first-seen times equals that batch's time.
-    """
-    now = F.current_timestamp()
-    hnr = units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID", F.lit("h").alias("kind"))
-    lic = persons.where(P.is_licensed()).select("CRASH_ID", F.lit("l").alias("kind"))
-    rows = hnr.unionByName(lic).withColumn("seen", now)
-    return rows.groupBy("CRASH_ID").agg(
-        F.min(F.when(F.col("kind") == "h", F.col("seen"))).alias("hnr_since"),
-        F.min(F.when(F.col("kind") == "l", F.col("seen"))).alias("lic_since"),
-        F.max("seen").alias("last_seen"),
-    )
+    """Per crash: whether a hit-and-run vehicle and a licensed person have been seen so far."""
+    hnr = units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID", F.lit(True).alias("hnr"), F.lit(False).alias("licensed"))
+    lic = persons.where(P.is_licensed()).select("CRASH_ID", F.lit(False).alias("hnr"), F.lit(True).alias("licensed"))
+    rows = hnr.unionByName(lic).where(F.col("CRASH_ID").isNotNull())
+    return rows.groupBy("CRASH_ID").agg(F.max("hnr").alias("hnr"), F.max("licensed").alias("licensed"))
 
 
 def stream_licensed_hit_and_run_crashes(
     units: DataFrame, persons: DataFrame, output: str, once: bool = True
 ) -> StreamingQuery:
     """Append each crash id to ``<output>/result/batch=<id>`` in the batch where it first has both
-    a hit-and-run vehicle and a licensed person."""
+    a hit-and-run vehicle and a licensed person.
+
+    Ids that earlier batches have written are left out, so neither a replayed batch nor a clock that
+    steps back emits a crash twice.
+    """
 
     def emit(updated: DataFrame, batch_id: int) -> None:
-        complete = F.greatest("hnr_since", "lic_since")
-        newly = updated.where(
-            F.col("hnr_since").isNotNull() & F.col("lic_since").isNotNull() & (complete == F.col("last_seen"))
-        ).select("CRASH_ID")
-        newly.write.mode("overwrite").parquet(f"{output}/{RESULT}/batch={batch_id}")
+        spark, result = updated.sparkSession, f"{output}/{RESULT}"
+        newly = updated.where("hnr and licensed").select("CRASH_ID")
+        earlier = [name for name in subfolders(spark, result) if name.startswith("batch=") and int(name[6:]) < batch_id]
+        if earlier:
+            written = spark.read.schema(newly.schema).parquet(*(f"{result}/{name}" for name in earlier))
+            newly = newly.join(written, on="CRASH_ID", how="left_anti")
+        newly.write.mode("overwrite").parquet(f"{result}/batch={batch_id}")
 
     writer = hit_and_run_state(units, persons).writeStream.outputMode("update").foreachBatch(emit)
     return start(writer, f"{output}/{CHECKPOINT}", once)
@@ -182,10 +179,10 @@ def stream_hourly_speeding_charges(charges: DataFrame, output: str, once: bool =
 
 
 def stream_units_current_version(units: DataFrame, output: str, once: bool = True) -> StreamingQuery:
-    """Upsert each batch of unit rows into the snapshot table ``<output>/result``.
+    """Merge each batch of unit rows into the table ``<output>/result`` (see ``sinks.versioned``).
 
-    Batch b writes snapshot b + 1 from the newest earlier snapshot; a replayed batch rewrites the
-    same snapshot from the same base, and the latest load wins whatever the arrival order.
+    A merge writes only the batch's rows. A replayed batch replaces its own folder, and the latest load
+    wins whatever the arrival order.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -196,8 +193,8 @@ def stream_units_current_version(units: DataFrame, output: str, once: bool = Tru
 
 
 def read_current_units(spark: SparkSession, output: str) -> DataFrame:
-    """The newest committed snapshot of the streamed current-version unit table."""
-    return read_latest(spark, f"{output}/{RESULT}", schema.UNITS)
+    """The current rows of the streamed unit table."""
+    return read_latest(spark, f"{output}/{RESULT}", schema.UNITS, schema.UNIT_KEY)
 
 
 # --- Late unit alerts ---------------------------------------------------------------------------

@@ -11,6 +11,7 @@ from crashlens.plans import analyses as A
 from crashlens.sources.tables import read_table
 from crashlens.streaming import jobs
 from crashlens.streaming.feeds import run_to_end, table_feed
+from tests.builders import tables
 
 PARTS = 4
 
@@ -80,6 +81,16 @@ def test_hit_and_run_stream_emits_each_crash_once(spark, frames, sf0001, scratch
     assert same(emitted.select("CRASH_ID"), A.licensed_hit_and_runs(units, persons))
 
 
+def test_hit_and_run_stream_skips_crashes_of_earlier_batches(spark, scratch):
+    # The same made-up crash arrives in two files, each a batch of its own.
+    rows = tables(spark, units=[{"CRASH_ID": 1, "VEH_HNR_FL": "Y"}], primary_person=[{"CRASH_ID": 1, "DRVR_LIC_TYPE_ID": "DRIVER LICENSE"}])
+    for _ in range(2):
+        for name in ("units", "primary_person"):
+            rows[name].write.mode("append").parquet(f"{scratch}/{name}")
+        run_to_end(jobs.stream_licensed_hit_and_run_crashes(feed(spark, scratch, "units"), feed(spark, scratch, "primary_person"), f"{scratch}/out"))
+    assert spark.read.schema("CRASH_ID long, batch long").parquet(f"{scratch}/out/result").count() == 1
+
+
 def test_person_dedup_stream(spark, frames, sf0001, scratch):
     folder = scratch
     out = run_twice(lambda o: jobs.stream_person_dedup(feed(spark, folder, "primary_person"), o), frames, folder, ["primary_person"])

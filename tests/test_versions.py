@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crashlens import schema
 from crashlens.operators.versions import current_persons, current_units, merge_latest
 from crashlens.plans import maintenance
-from crashlens.sinks.versioned import committed_versions, read_latest
+from crashlens.sinks.versioned import committed_versions, compact, read_latest
 from tests.builders import table
 
 T1 = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
@@ -68,7 +68,20 @@ def test_snapshot_table_survives_a_replayed_batch(spark, scratch):
     second = maintenance.upsert_units(spark, path, rows.where(F.col("LOAD_TS") == F.lit(T1)))
     maintenance.upsert_units(spark, path, rows.where(F.col("LOAD_TS") == F.lit(T1)), version=second)
     assert committed_versions(spark, path) == [first, second]
-    assert sorted_rows(read_latest(spark, path, schema.UNITS)) == sorted_rows(current_units(rows))
+    current = sorted_rows(current_units(rows))
+    assert sorted_rows(read_latest(spark, path, schema.UNITS, schema.UNIT_KEY)) == current
+    assert len(compact(spark, path, schema.UNITS, schema.UNIT_KEY)) == 2
+    assert sorted_rows(read_latest(spark, path, schema.UNITS, schema.UNIT_KEY)) == current
+    assert maintenance.upsert_units(spark, path, rows) == second + 1
+    assert sorted_rows(read_latest(spark, path, schema.UNITS, schema.UNIT_KEY)) == current
+
+
+def test_merging_writes_only_the_batch(spark, scratch):
+    rows = unit_rows(spark)
+    path = f"{scratch}/units"
+    maintenance.upsert_units(spark, path, rows)
+    small = maintenance.upsert_units(spark, path, rows.limit(1))
+    assert spark.read.parquet(f"{path}/v={small:08d}").count() == 1
 
 
 def test_queries_over_materialised_current_tables_match(spark, sf0001):
