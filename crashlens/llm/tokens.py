@@ -76,8 +76,11 @@ def count_long(text: str, encode: Encode, chunk: int = CHUNK, overlap: int = OVE
     return counted + len(tokens)
 
 
-def token_counts(path: str) -> Callable[[pd.Series], pd.Series]:
-    """A pandas function: tokens of each text, without special tokens added; NULL counts as empty."""
+def token_counts(path: str, by_word: bool = False) -> Callable[[pd.Series], pd.Series]:
+    """A pandas function: tokens of each text, without special tokens added; NULL counts as empty.
+
+    ``by_word`` saves work on all but huge texts with a tokenizer that suits ``WordEncoder``.
+    """
 
     def counts(texts: pd.Series) -> pd.Series:
         tokenizer = load_tokenizer(path)
@@ -90,6 +93,9 @@ def token_counts(path: str) -> Callable[[pd.Series], pd.Series]:
         short = [k for k, text in enumerate(texts) if text and len(text) <= CHUNK]
         for first in range(0, len(short), BATCH):
             some = short[first : first + BATCH]
+            if by_word:
+                out[some] = [len(ids) // 4 for ids in word_encoder(path).encode([texts.iat[k] for k in some])]
+                continue
             out[some] = [len(x) for x in tokenizer.encode_batch_fast([texts.iat[k] for k in some], add_special_tokens=False)]
         for k, text in enumerate(texts):
             if text and len(text) > CHUNK:
@@ -99,8 +105,8 @@ def token_counts(path: str) -> Callable[[pd.Series], pd.Series]:
     return counts
 
 
-def count_tokens(text: Column, path: str) -> Column:
-    return F.pandas_udf(token_counts(path), "long")(text)
+def count_tokens(text: Column, path: str, by_word: bool = False) -> Column:
+    return F.pandas_udf(token_counts(path, by_word), "long")(text)
 
 
 class WordEncoder:
@@ -148,12 +154,12 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def document_token_counts(documents: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
-    """``doc_id, n_bytes, n_tokens, over_limit`` for every row; NULL texts count as empty."""
+def document_token_counts(documents: DataFrame, tokenizer: str, limit: int = 2048, by_word: bool = False) -> DataFrame:
+    """``doc_id, n_bytes, n_tokens, over_limit`` for every row; NULL texts count as empty. See ``token_counts`` for ``by_word``."""
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    counted = rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), count_tokens(F.col("text"), tokenizer).alias("n_tokens"))
+    counted = rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), count_tokens(F.col("text"), tokenizer, by_word).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def run_document_token_counts(spark: SparkSession, root: str) -> DataFrame:
-    return document_token_counts(read_table(spark, root, "documents"), default_tokenizer())
+    return document_token_counts(read_table(spark, root, "documents"), default_tokenizer(), by_word=True)

@@ -23,8 +23,9 @@ def _ids(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-def test_token_counts(documents, tokenizer):
-    rows = tokens.document_token_counts(documents(list(enumerate(ODD))), tokens.default_tokenizer()).collect()
+@pytest.mark.parametrize("by_word", [False, True])
+def test_token_counts(documents, tokenizer, by_word):
+    rows = tokens.document_token_counts(documents(list(enumerate(ODD))), tokens.default_tokenizer(), by_word=by_word).collect()
     assert {row.doc_id: (row.n_bytes, row.n_tokens) for row in rows} == {k: (len((text or "").encode()), len(_ids(tokenizer, text))) for k, text in enumerate(ODD)}
 
 
