@@ -40,9 +40,20 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]+", r"[0-9a-f]{16}", 24),
 )
 
+_KEY_START = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+#: Up to the key's last line, within the length of the longest keys in use, so that a start that is only mentioned takes no pages with it.
+_KEY_TO_END = r"(?:(?!-----BEGIN )[\s\S]){0,20000}?-----END [A-Z ]*PRIVATE KEY-----"
+#: A line break, also one written as an escape.
+_BREAK = r"(?:\r?\n|(?:\\r)?\\n)"
+#: Without a last line: the lines on encryption, then long runs of base64 and lines that hold nothing else.
+_KEY_LINES = (
+    rf"(?:{_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*)*"
+    rf"(?:(?:\s|{_BREAK})*+[A-Za-z0-9+/]{{20,}}+={{0,2}}|[\x20\t]*{_BREAK}[\x20\t]*[A-Za-z0-9+/]++={{0,2}}(?=[\x20\t]*(?:{_BREAK}|\Z)))*"
+)
+
 #: Well-known shapes of issued keys and tokens.
 KEY_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", rf"{_KEY_START}(?:{_KEY_TO_END}|{_KEY_LINES})", _KEY_START),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}", r"gh[pousr]_[A-Za-z0-9]"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}", r"xox[abprs]-[A-Za-z0-9-]"),
     SecretRule("google", r"AIza[A-Za-z0-9_-]{35}", r"AIza[A-Za-z0-9_-]"),

@@ -91,6 +91,22 @@ def test_secrets_match_the_rules_alone(documents):
     assert secret_scan.redact_secrets(table).columns == table.columns
 
 
+def test_private_keys_go_whole(documents):
+    draw = random.Random(8)
+    # Made-up keys: random letters in the layout of key files.
+    lines = ["".join(draw.choices("ABCXYZabcxyz0189+/", k=64)) for _ in range(20)] + ["Qx7/abZ="]
+    start, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    locked = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    texts = [f"Before {sep.join([start, *head, *lines, *last])}{after}" for sep in ("\n", "\r\n", "\\n") for head in ([], locked) for last, after in (([end], " and after."), ([], f"{sep}{sep}and after."), ([], ""))]
+    texts.append(f"Before {' '.join([start, *lines, end])} and after.")
+    for row in secret_scan.redact_secrets(documents(list(enumerate(texts)))).collect():
+        assert re.fullmatch(r"Before \[secret\]((\s|\\r|\\n)+and after\.)?", row.text), row.text
+    mention = f"A key starts with {start} and then come lines.\n" + "Much more text. " * 2000 + end
+    assert [span[:2] for span in secret_scan.scanner()(mention)] == [(18, 18 + len(start))]
+    two = "\n".join([start, *lines, start, *lines, end])
+    assert [kind for _, _, kind in secret_scan.scanner()(two)].count("private_key") == 2
+
+
 def _groups(texts):
     sets = {}
     for k, text in texts.items():
