@@ -11,12 +11,14 @@
 
 A bucket too large for one task is cut into blocks, and every two blocks meet in a task of their own.
 
-With 20 bands of 5 samples, a pair of similarity 0.85 is missed about once in 100,000 times.
+Bands are as short as the similarity asks for: 20 bands of 5 samples for 0.85, 25 of 4 for 0.8. So a pair of
+just that similarity is missed at most once in 100,000 times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
 from itertools import groupby
 
@@ -31,8 +33,10 @@ from crashlens.operators.components import connected_components
 from crashlens.operators.skew import join_one_per_key
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 20, 5
-SAMPLES = BANDS * ROWS
+#: MinHash samples of a text, and the most that a band holds.
+SAMPLES, ROWS = 100, 5
+#: How often a pair of just the similarity asked for may share no band.
+MISSED = 1e-5
 SKETCH_BITS = 512
 #: Shingles of a bucket that meet in one task, a document counting as at least ROW_COST.
 BLOCK, ROW_COST = 2_000_000, 500
@@ -76,9 +80,16 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def band_keys(samples: np.ndarray) -> np.ndarray:
-    rows = _stirred(samples.astype(np.uint64) + np.arange(SAMPLES, dtype=np.uint64) * _STIR).reshape(BANDS, ROWS)
-    return _stirred((rows * _PLACES[:ROWS]).sum(axis=1)).view(np.int64)
+def band_rows(similarity: float) -> int:
+    """Samples per band: the most with which pairs of that similarity are missed no more often than ``MISSED``."""
+    return next((rows for rows in range(ROWS, 1, -1) if (1 - similarity**rows) ** (SAMPLES // rows) <= MISSED), 1)
+
+
+def band_keys(samples: np.ndarray, rows: int = ROWS) -> np.ndarray:
+    """A key for each band of ``rows`` samples."""
+    stirred = _stirred(samples.astype(np.uint64) + np.arange(SAMPLES, dtype=np.uint64) * _STIR)
+    bands = stirred[: SAMPLES // rows * rows].reshape(-1, rows)
+    return _stirred((bands * _PLACES[:rows]).sum(axis=1)).view(np.int64)
 
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
@@ -121,12 +132,12 @@ def confirmed_links(ids: list[int], sets: list[np.ndarray], blocks: list[int], s
     return links
 
 
-def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _signed(batches: Iterator[pd.DataFrame], band: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for text in batch["text"]:
             own = shingle_set(text)
-            rows.append((len(own), blake2b(own.tobytes(), digest_size=16).digest(), band_keys(minhash(own))) if len(own) else (0, None, None))
+            rows.append((len(own), blake2b(own.tobytes(), digest_size=16).digest(), band_keys(minhash(own), band)) if len(own) else (0, None, None))
         made = pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands"])
         yield made.assign(doc_id=batch["doc_id"].astype("Int64").to_numpy())[["doc_id", "n_shingles", "set_key", "bands"]]
 
@@ -142,12 +153,15 @@ def _candidate_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def near_duplicate_links(documents: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Confirmed links ``a, b`` between the ids of ``sets`` (id, set_key, n_shingles, bands)."""
     banded = sets.select("id", "set_key", F.greatest("n_shingles", F.lit(ROW_COST)).alias("cost"), F.explode("bands").alias("band"))
-    busy = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.ceil(F.sum("cost") / BLOCK).cast("int").alias("blocks")).where("n > 1")
+    members = [F.bit_xor(F.xxhash64(F.lit(k), "id")).alias(f"members_{k}") for k in range(2)]
+    full = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.ceil(F.sum("cost") / BLOCK).cast("int").alias("blocks"), *members).where("n > 1")
+    # Near copies share many bands; of those with the same members one is enough.
+    busy = full.groupBy("n", "blocks", "members_0", "members_1").agg(F.min("band").alias("band")).select("band", "blocks")
     buckets = banded.join(busy, "band").groupBy("id", "set_key").agg(F.collect_list(F.struct("band", "blocks")).alias("buckets"))
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(buckets, "id")
-    members = texts.mapInPandas(_candidate_sets, "id long, buckets array<struct<band: long, blocks: int>>, shingles binary")
+    shingled = texts.mapInPandas(_candidate_sets, "id long, buckets array<struct<band: long, blocks: int>>, shingles binary")
 
-    spread = members.select("id", "shingles", F.inline("buckets")).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    spread = shingled.select("id", "shingles", F.inline("buckets")).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     met = spread.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "id", "shingles"
     )
@@ -170,7 +184,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = 0.85) -> Dat
     that id. Texts without words, and rows without an id, are in no group and are kept.
     """
     ids = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = written(ids.mapInPandas(_signed, "doc_id long, n_shingles long, set_key binary, bands array<long>"), "document_signatures")
+    signed = written(ids.mapInPandas(partial(_signed, band=band_rows(similarity)), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "document_signatures")
     some = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
     sets = written(some.agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "shingle_sets")
     links = written(near_duplicate_links(documents, sets, similarity), "near_duplicate_links")

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from crashlens.llm import merkle, near_duplicates, packing, secret_scan, tokens, toxicity
 
 ODD = [None, "", " ", "Hello, WORLD's\x01 <|endoftext|> ΑΣ Σ", "é" * 300, "word " * 5000, "a\n\nb", "x" * 40_000]
@@ -107,7 +108,7 @@ def test_private_keys_go_whole(documents):
     assert [kind for _, _, kind in secret_scan.scanner()(two)].count("private_key") == 2
 
 
-def _groups(texts):
+def _groups(texts, percent=85):
     sets = {}
     for k, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -115,7 +116,7 @@ def _groups(texts):
     group = {k: k for k in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
     return {k: (len(sets[k]), group[k]) for k in sets}
@@ -140,6 +141,21 @@ def test_near_duplicates_match_brute_force(documents, monkeypatch):
     assert kept.count() == len({group for _, group in _groups(texts).values()}) + 1
 
 
+def test_pipeline_drops_pairs_from_its_least_similarity_on(spark, documents):
+    for similarity in (0.85, 0.8, 0.7, 0.5):
+        rows = near_duplicates.band_rows(similarity)
+        assert (1 - similarity**rows) ** (near_duplicates.SAMPLES // rows) <= 1e-5
+    draw = random.Random(9)
+    texts = {}
+    for k in range(150):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(94)]
+        # Ten shingles of 90 give way to ten others: a similarity of exactly 0.8.
+        texts |= {2 * k: " ".join(words), 2 * k + 1: " ".join(words[:84] + [f"x{j}" for j in range(10)])}
+    assert {group for _, group in _groups(texts, 80).values()} == set(range(0, 300, 2))
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(texts), "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 300, 2))
+
+
 def test_toxicity_learns_planted_insults(spark, documents):
     draw = random.Random(7)
     word = lambda: "".join(draw.choice(["ta", "re", "mo", "li", "ku", "sen"]) for _ in range(draw.randrange(1, 4)))
