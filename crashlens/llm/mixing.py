@@ -176,17 +176,21 @@ def taken_words(
     )
 
 
-def repeated_documents(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share: float = 1.5, most: int = 2, seed: int = 0) -> DataFrame:
-    """``documents`` with whole rows repeated so that sources near their targets; every row stays at least once.
+def repeated_documents(
+    documents: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share: float = 1.5, most: int = 2, block_words: int = 4096, seed: int = 0
+) -> DataFrame:
+    """``documents`` in the order of the schedule, whole rows repeated so that sources near their targets.
 
-    A document comes once more for each further pass in which its first word lies within the target, as in
-    the schedule of blocks.
+    Each pass over a document puts one copy into the slot that takes its first word, so every stretch of the
+    result holds the sources in nearly their target shares. Every row stays at least once; those without words
+    come last.
     """
     sized = documents.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
     plan = share_sources(sized.select("source", "size"), weights, total_share, least=1.0, most=most)
-    placed = on_source_line(sized, plan, "doc_id", seed)
-    further = F.when((F.col("size") > 0) & (F.col("_size") + F.col("_at") < F.col("_words")), F.expr("1 + (_words - _at - 1) div _size")).otherwise(F.lit(1))
-    return placed.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), further.cast("long")))).select("row.*")
+    slots = written(source_slots(documents.sparkSession, plan, block_words), "source_schedule")
+    mix = mixed_blocks(on_source_line(sized, plan, "doc_id", seed), slots, plan, "row", most).where("from_word = 0")
+    ordered = mix.repartitionByRange("slot", "_at").sortWithinPartitions("slot", "_at")
+    return ordered.select("row.*").unionByName(sized.where("size = 0").select("row.*"))
 
 
 def run_taken_words(spark: SparkSession, root: str) -> DataFrame:

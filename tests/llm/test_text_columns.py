@@ -112,3 +112,16 @@ def test_mix_meets_targets(documents):
     repeated = mixing.repeated_documents(table)
     assert repeated.columns == table.columns and {row.doc_id for row in repeated.collect()} == {k for k, _ in texts}
     assert mixing.taken_words(table.limit(0)).count() == 0
+
+
+def test_repeated_documents_follow_the_schedule(documents):
+    texts = [(k, "some words " * 200) for k in range(1200)] + [(None, None), (5000, "")]
+    table = documents(texts, ["a", "b", "b", "b"])
+    rows = mixing.repeated_documents(table, weights=(1, 1), block_words=400).collect()
+    assert Counter(row.doc_id for row in rows if not row.text) == {None: 1, 5000: 1}
+    copies = Counter(row.doc_id for row in rows if row.text)
+    assert set(copies) == set(range(1200)) and set(copies.values()) == {1, 2}
+    share = sum(row.source == "a" for row in rows) / len(rows)
+    for first in range(0, len(rows) - 100, 50):
+        assert abs(sum(row.source == "a" for row in rows[first : first + 100]) - 100 * share) <= 4
+    assert mixing.repeated_documents(table.limit(0)).count() == 0
