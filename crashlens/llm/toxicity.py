@@ -37,7 +37,8 @@ CLEAN_WORDS = 16_000
 #: Weight of a training error against the size of the machine's weights.
 COST = 1.0
 
-_SPACED = re.compile(r"(?<!\S)(?:\w[\s.*_-]+){3,}\w(?!\S)")
+_LETTER = r"[^\W_]"  # an underscore only parts letters, so that a run of them can be read in one way
+_SPACED = re.compile(rf"(?<!\S)(?:{_LETTER}[\s.*_-]++){{3,}}{_LETTER}(?!\S)")
 _PATTERNS = [(j, k) for k in range(2, SPAN) for j in range(1, k)]
 _CODES = np.array([c - 96 if 97 <= c <= 122 else 27 + c % 37 for c in range(1 << 16)], dtype=np.int32)
 
@@ -47,7 +48,7 @@ def text_words(text: str | None) -> set[str]:
     text = (text or "").lower()
     words = {word.strip(EDGES) for word in text.split()}
     words.update(["".join(filter(str.isalnum, word)) for word in words if not word.isalnum()])
-    words.update("".join(re.findall(r"\w", run[0])) for run in _SPACED.finditer(text))
+    words.update("".join(re.findall(_LETTER, run[0])) for run in _SPACED.finditer(text))
     if any(len(word) > LONGEST for word in words):
         words = {word[at : at + LONGEST] for word in words for at in range(0, max(1, len(word) - LONGEST // 2), LONGEST // 2)}
     return {word for word in words if len(word) > 2}
