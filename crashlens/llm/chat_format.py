@@ -102,7 +102,7 @@ def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Co
 def turn_records(rows: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
     """``key`` and a variant ``record`` that lists the turns of a table with one row per turn.
 
-    Turns go by ``turn``, ties by role and text; repeated rows stay. A conversation becomes one row, so its
+    Turns go by ``turn``, ties by role and text; repeated rows stay and NULL texts count as empty. A conversation becomes one row, so its
     turns must fit in a task, as its formatted text must anyway.
     """
     turns = F.sort_array(F.collect_list(F.struct(F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"))))

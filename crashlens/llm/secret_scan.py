@@ -41,14 +41,16 @@ BASE_RULES = (
 )
 
 _KEY_START = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-#: Up to the key's last line, within the length of the longest keys in use, so that a start that is only mentioned takes no pages with it.
-_KEY_TO_END = r"(?:(?!-----BEGIN )[\s\S]){0,20000}?-----END [A-Z ]*PRIVATE KEY-----"
+_KEY_END = r"-----END [A-Z ]*PRIVATE KEY-----"
+#: Up to the key's last line, whatever stands between, but not over pages, as the start may only be mentioned.
+_KEY_TO_END = rf"(?:(?!-----BEGIN )[\s\S]){{0,20000}}?{_KEY_END}"
 #: A line break, also one written as an escape.
 _BREAK = r"(?:\r?\n|(?:\\r)?\\n)"
-#: Without a last line: the lines on encryption, then long runs of base64 and lines that hold nothing else.
+#: Keys of any length, also without a last line: the lines on encryption, then long runs of base64 and lines that hold nothing else.
 _KEY_LINES = (
     rf"(?:{_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*)*"
     rf"(?:(?:\s|{_BREAK})*+[A-Za-z0-9+/]{{20,}}+={{0,2}}|[\x20\t]*{_BREAK}[\x20\t]*[A-Za-z0-9+/]++={{0,2}}(?=[\x20\t]*(?:{_BREAK}|\Z)))*"
+    rf"(?:(?:\s|{_BREAK})*+{_KEY_END})?"
 )
 
 #: Well-known shapes of issued keys and tokens.
@@ -58,7 +60,7 @@ KEY_RULES = (
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}", r"xox[abprs]-[A-Za-z0-9-]"),
     SecretRule("google", r"AIza[A-Za-z0-9_-]{35}", r"AIza[A-Za-z0-9_-]"),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", r"eyJ[A-Za-z0-9_-]+\.eyJ"),
-    SecretRule("login_url", r"[a-z]{2,10}://[^\s:/@]{1,64}:[^\s:/@]{3,64}@", r"://[^\x20\x09-\x0D:/@]+:[^\x20\x09-\x0D:/@]{3}"),
+    SecretRule("login_url", r"[a-z]{2,10}://[^\s:/@]++:[^\s:/@]{3,}+@", r"://[^\x20\x09-\x0D:/@]+:[^\x20\x09-\x0D:/@]{3}"),
 )
 RULES = BASE_RULES + KEY_RULES
 
