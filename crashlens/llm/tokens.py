@@ -10,6 +10,7 @@ widened, in the end to the whole rest.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -23,8 +24,8 @@ from crashlens.llm.tables import read_table
 CHUNK, OVERLAP = 1 << 14, 1 << 8
 #: Texts encoded at once; the library's own results take a hundred bytes a token.
 BATCH = 64
-#: Words kept by a WordEncoder: about 100 MB.
-KNOWN_WORDS = 400_000
+#: Words kept by a WordEncoder, and as many that may soon be forgotten: about 100 MB together.
+KNOWN_WORDS = 200_000
 
 #: Start, end and id of each token.
 Encode = Callable[[str], list[tuple[int, int, int]]]
@@ -112,29 +113,60 @@ def count_tokens(text: Column, path: str, by_word: bool = False) -> Column:
 class WordEncoder:
     """Token ids of texts by a tokenizer that drops white space and never joins tokens across it.
 
-    Words between blanks and line breaks then encode alone, and each is encoded once and remembered. New words
-    go to the tokenizer in one string, with a control character between them that is a token of its own.
+    Words between blanks and line breaks then encode alone, and each is encoded once and remembered, the common ones
+    for good. New words go to the tokenizer in one string, with a control character between them that is a token of
+    its own.
+
+    Most new words are plain letters, perhaps with a mark after them. If the tokenizer's model sees such words letter
+    by letter, they go to the model directly, which takes half the time.
     """
 
     MARK = "\x01"
+    LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+    #: Letters and what may follow them but for apostrophes, which some tokenizers keep with a letter after them.
+    PLAIN = re.compile(f"([{LETTERS}]+)([!-&(-/:-@[-`{{-~]*)")
 
     def __init__(self, path: str, known_words: int = KNOWN_WORDS):
-        self.tokenizer, self.most, self.known = load_tokenizer(path), known_words, {}
-        (self.mark,) = self._ids(self.MARK)
+        from tokenizers import Tokenizer, pre_tokenizers
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [word for word in words if self.MARK not in word and "<|" not in word]
-        ids = np.array(self._ids(f" {self.MARK} ".join(plain)), dtype="<u4")
+        self.tokenizer, self.most, self.known, self.older = load_tokenizer(path), known_words, {}, {}
+        (self.mark,) = self._ids(self.MARK)
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        before = self.tokenizer.pre_tokenizer
+        # How the model sees a character.
+        self.seen = {ord(c): "".join(part for part, _ in before.pre_tokenize_str(c)) for c in self.LETTERS + self.MARK} if before else {}
+        tried = ["straße", self.LETTERS, "it"]
+        self.direct = self._encoded(tried, True) == [self._packed(word) for word in tried] and self._packed("it$,") == self._packed("it") + self._packed("$,")
+
+    def _ids(self, text: str, model: bool = False) -> list[int]:
+        return (self.model if model else self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _packed(self, text: str) -> bytes:
+        return np.array(self._ids(text), dtype="<u4").tobytes()
+
+    def _encoded(self, words: list[str], model: bool) -> list[bytes]:
+        """The ids of each word, all encoded in one go, by the tokenizer or by its ``model`` alone."""
+        if not words:
+            return []
+        mark = self.MARK
+        if model:
+            words, mark = [word if word.isascii() else word.translate(self.seen) for word in words], mark.translate(self.seen)
+        ids = np.array(self._ids(f" {mark} ".join(words), model), dtype="<u4")
         ends = [*(np.flatnonzero(ids == self.mark) * 4).tolist(), ids.nbytes]
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(plain, ends, strict=True) if plain else ():
-            self.known[word] = raw[start:end]
-            start = end + 4
-        for word in set(words).difference(plain):
-            self.known[word] = np.array(self._ids(word), dtype="<u4").tobytes()
+        raw = ids.tobytes()
+        return [raw[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends, strict=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        if self.direct:
+            plain = [found for found in map(self.PLAIN.fullmatch, words) if found]
+            letters, signs = (list({found[k] for found in plain}) for k in (1, 2))
+            stems, after = (dict(zip(parts, self._encoded(parts, part), strict=True)) for parts, part in ((letters, True), (signs, False)))
+            self.known.update((found[0], stems[found[1]] + after[found[2]]) for found in plain)
+            words = words.difference(self.known)
+        simple = [word for word in words if self.MARK not in word and "<|" not in word]
+        self.known.update(zip(simple, self._encoded(simple, False), strict=True))
+        self.known.update((word, self._packed(word)) for word in words.difference(simple))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
@@ -142,10 +174,14 @@ class WordEncoder:
         words = [(text if "<|" in text or "Σ" in text else text.lower()).replace("\n", " ").split(" ") for text in texts]
         new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > self.most:
-            self.known.clear()
+            # Words that come again before the next time are kept.
+            self.older, self.known = self.known, {}
             new = set().union(*words)
+        if again := new.intersection(self.older):
+            self.known.update((word, self.older[word]) for word in again)
+            new -= again
         if new:
-            self._learn(list(new))
+            self._learn(new)
         return (b"".join(map(self.known.__getitem__, own)) for own in words)
 
 
