@@ -16,7 +16,7 @@ from crashlens import schema
 from crashlens.plans.common import load, run_folder
 from crashlens.plans.worded import CURRENT_PERSONS_CTE, CURRENT_UNITS_CTE
 from crashlens.sinks.versioned import merge_batch, read_latest
-from crashlens.sources.ingest import ingest_tables
+from crashlens.sources.ingest import ingest_tables, read_ingested, unconverted_reason
 from crashlens.sources.tables import load_tables, table_sizes
 from crashlens.sources.views import register_views, view_row_counts
 
@@ -130,6 +130,38 @@ CRASH_TABLES_INGEST_SQL = " UNION ALL ".join(
 
 
 
+def column_figures(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, NULLs, and for text the empty strings and the characters of all values.
+
+    Two copies of an extract with the same figures hold the same amount of everything, so this tells what a
+    load has lost or changed. One pass over each table.
+    """
+    parts = []
+    for name, df in tables.items():
+        figures = []
+        for column, dtype in df.dtypes:
+            value, text = F.col(f"`{column}`"), dtype == "string"
+            figures.append(F.struct(
+                F.lit(column).alias("column_name"),
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(value.isNull()).alias("nulls"),
+                (F.count_if(value == "") if text else F.lit(None).cast("long")).alias("empty_strings"),
+                (F.coalesce(F.sum(F.length(value)), F.lit(0)) if text else F.lit(None)).cast("long").alias("characters"),
+            ))
+        parts.append(df.agg(F.array(*figures).alias("figures")).select(F.lit(name).alias("table"), F.inline("figures")))
+    return _union_all(parts)
+
+
+def load_csv_extract(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """Load the six tables from ``<root>/<table>.csv`` into typed tables under ``output``; returns their column figures.
+
+    Columns are matched by the header's names. Every row loads unchanged unless a value doesn't convert to its
+    column's type; such rows are in ``<output>/quarantine`` with the reason.
+    """
+    ingest_tables(spark, root, output, "csv", unconverted_reason)
+    return column_figures({name: read_ingested(spark, output, name) for name in schema.TABLES})
+
+
 def run_dataset_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the six tables with their declared types and report their row counts."""
     return table_sizes(load_tables(spark, root))

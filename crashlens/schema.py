@@ -71,6 +71,12 @@ RESTRICTIONS = _struct(
     ("CRASH_ID", _L), ("UNIT_NBR", _L), ("DRVR_LIC_RESTRIC_ID", _S), ("LOAD_TS", _TS),
 )
 
+# Place and conditions of a crash. Delivered apart from the six tables above.
+CRASHES = _struct(
+    ("CRASH_ID", _L), ("CNTY_ID", _S), ("ROAD_TYPE_ID", _S), ("ROAD_NAME", _S), ("ROAD_MARKER", _I),
+    ("WTHR_COND_ID", _S), ("LIGHT_COND_ID", _S), ("SURF_COND_ID", _S), ("SPEED_LIMIT", _I), ("LOAD_TS", _TS),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "units": UNITS,
     "primary_person": PRIMARY_PERSON,
@@ -78,9 +84,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "damages": DAMAGES,
     "endorsements": ENDORSEMENTS,
     "restrictions": RESTRICTIONS,
+    "crashes": CRASHES,
 }
 
 # Record keys used when merging re-sent and amended rows.
+CRASH_KEY = ("CRASH_ID",)
 UNIT_KEY = ("CRASH_ID", "UNIT_NBR")
 PERSON_KEY = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
 

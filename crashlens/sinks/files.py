@@ -5,7 +5,8 @@ complete (``_SUCCESS``). A write that fails leaves the earlier result as it was.
 beside the new one as ``.<name>-replaced-<id>``; delete it when it is no longer wanted.
 
 CSV keeps NULL and the empty string apart: NULL is written as an unquoted empty field and the empty
-string as ``""``, and outer spaces are written as they are. Reading back uses the same rules.
+string as ``""``, and outer spaces are written as they are. Quotes within quotes are doubled, and a
+backslash is a character like any other. Reading uses the same rules.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _CSV_WRITE = _TIMESTAMPS | {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -34,7 +36,8 @@ _CSV_WRITE = _TIMESTAMPS | {
 CSV_READ = _TIMESTAMPS | {
     "header": "true",
     "multiLine": "true",
-    "nullValue": "\u0000",
+    "escape": '"',
+    "nullValue": "\u0000no value\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -64,8 +67,8 @@ def write_result(
         if order:
             out = out.sortWithinPartitions(*order)
     writer = out.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        writer = writer.options(**_CSV_WRITE)
+    if fmt in ("csv", "json"):
+        writer = writer.options(**(_CSV_WRITE if fmt == "csv" else _TIMESTAMPS))
     fs, target, jvm = _fs(df.sparkSession, path)
     beside = lambda what: jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{what}-{uuid.uuid4().hex[:12]}")
     made, replaced = beside("new"), beside("replaced")
@@ -81,11 +84,11 @@ def write_result(
         raise OSError(f"cannot name the new result {path}; it is in {made.toString()}")
 
 
-def read_result(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
+def read_result(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "csv") -> DataFrame:
     """Read a folder written by ``write_result`` with the result's own schema."""
     reader = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.options(**CSV_READ)
+    if fmt in ("csv", "json"):
+        reader = reader.options(**(CSV_READ if fmt == "csv" else _TIMESTAMPS))
     return reader.load(path)
 
 

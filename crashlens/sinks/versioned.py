@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from crashlens.operators.versions import latest_row, latest_rows
+from crashlens.schema import LOAD_TS
 from crashlens.sinks.files import is_complete, subfolders
 
 
@@ -29,8 +30,8 @@ def _folder(path: str, kind: str, number: int) -> str:
     return f"{path}/{kind}={number:08d}"
 
 
-def _latest(rows: DataFrame, key: Sequence[str], all_ties: bool) -> DataFrame:
-    return latest_rows(rows, key) if all_ties else latest_row(rows, key)
+def _latest(rows: DataFrame, key: Sequence[str], all_ties: bool, order: str) -> DataFrame:
+    return latest_rows(rows, key, order) if all_ties else latest_row(rows, key, order)
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
@@ -38,6 +39,11 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return _committed(spark, path, "v")
 
 
+def next_version(spark: SparkSession, path: str) -> int:
+    """The number that the next batch under ``path`` gets."""
+    return max([0, *_committed(spark, path, "v"), *_committed(spark, path, "base")]) + 1
+
+
 def merge_batch(
     spark: SparkSession,
     path: str,
@@ -45,24 +51,30 @@ def merge_batch(
     key: Sequence[str],
     all_ties: bool = False,
     version: int | None = None,
+    order: str = LOAD_TS,
 ) -> int:
-    """Merge ``batch`` into the table at ``path`` by ``key``, the latest ``LOAD_TS`` winning; returns its number.
+    """Merge ``batch`` into the table at ``path`` by ``key``, the latest ``order`` winning; returns its number.
 
     ``version`` defaults to one past the newest batch. Passing the same ``version`` again replaces that
     batch, which is how a replayed stream batch stays exactly-once.
     """
     if version is None:
-        version = max([0, *_committed(spark, path, "v"), *_committed(spark, path, "base")]) + 1
-    _latest(batch, key, all_ties).write.mode("overwrite").parquet(_folder(path, "v", version))
+        version = next_version(spark, path)
+    _latest(batch, key, all_ties, order).write.mode("overwrite").parquet(_folder(path, "v", version))
     return version
 
 
 def read_latest(
-    spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str], all_ties: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str,
+    key: Sequence[str],
+    all_ties: bool = False,
+    order: str = LOAD_TS,
 ) -> DataFrame:
     """The current rows of the table at ``path``, or an empty table of ``schema`` when nothing was merged.
 
-    Pass the ``key`` and ``all_ties`` that the batches were merged with.
+    Pass the ``key``, ``all_ties`` and ``order`` that the batches were merged with.
     """
     base = _committed(spark, path, "base")[-1:]
     later = [v for v in _committed(spark, path, "v") if not base or v > base[0]]
@@ -70,11 +82,16 @@ def read_latest(
     if not folders:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).parquet(*folders)
-    return rows if len(folders) == 1 else _latest(rows, key, all_ties)
+    return rows if len(folders) == 1 else _latest(rows, key, all_ties, order)
 
 
 def compact(
-    spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str], all_ties: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str,
+    key: Sequence[str],
+    all_ties: bool = False,
+    order: str = LOAD_TS,
 ) -> list[str]:
     """Write the current rows once, for faster reads.
 
@@ -82,7 +99,7 @@ def compact(
     """
     versions, bases = _committed(spark, path, "v"), _committed(spark, path, "base")
     if versions and versions[-1] > max([0, *bases]):
-        current = read_latest(spark, path, schema, key, all_ties)
+        current = read_latest(spark, path, schema, key, all_ties, order)
         current.write.mode("overwrite").parquet(_folder(path, "base", versions[-1]))
         bases.append(versions[-1])
     covered = [_folder(path, "v", v) for v in versions if bases and v <= bases[-1]]

@@ -1,23 +1,23 @@
 """Typed ingestion of the raw extract with a quarantine for malformed rows.
 
 The raw files are read without type inference, columns are bound to the declared schema by name,
-and each row is checked: a row is malformed when its crash id is missing or not a whole number, or
-when an injury or death count is negative or not a whole number. Malformed rows go to a quarantine
-table with the table name, the reason and the raw row as JSON; all other rows are loaded as they are,
-repeats included. Sentinel text stays text.
+and each row is checked: a row is malformed when its crash id is missing, when an injury or death
+count is negative, or when any value does not convert to its column's type. Malformed rows go to a
+quarantine table with the table name, the reason and the raw row as JSON; all other rows are loaded as
+they are, repeats included. Sentinel text stays text, and no value turns into NULL.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import schema
 from crashlens.sinks.files import CSV_READ, read_result
-from crashlens.sources.tables import cast_by_name, table_path
+from crashlens.sources.tables import cast_by_name, dtype_name, table_path
 
-_WHOLE = r"^\s*[+-]?[0-9]+\s*$"
 _COUNTS = ("TOT_INJRY_CNT", "DEATH_CNT")
 _QUARANTINE = "reason string, record string"
 
@@ -37,29 +37,33 @@ def _column(df: DataFrame, name: str) -> str | None:
     return None
 
 
-def malformed_reason(raw: DataFrame) -> Column:
-    """NULL for a good row, else the first reason it is malformed."""
-    checks = []
+def _first_reason(checks: list[tuple[Column, str]]) -> Column:
+    return F.coalesce(*[F.when(condition, F.lit(reason)) for condition, reason in checks], F.lit(None).cast("string"))
+
+
+def unconverted_reason(raw: DataFrame, name: str) -> Column:
+    """NULL for a row of table ``name`` whose values all convert to their columns' types, else the first that does not."""
+    checks, stored = [], dict(raw.dtypes)
+    for field in schema.SCHEMAS[name].fields:
+        column = _column(raw, field.name)
+        if column and stored[column] != field.dataType.simpleString():
+            value = F.col(f"`{column}`")
+            kind = dtype_name(field.dataType)
+            article = "an" if kind[0] in "aeiou" else "a"
+            checks.append((value.isNotNull() & value.try_cast(field.dataType).isNull(), f"{field.name} is not {article} {kind}"))
+    return _first_reason(checks)
+
+
+def malformed_reason(raw: DataFrame, name: str) -> Column:
+    """NULL for a good row of table ``name``, else the first reason it is malformed."""
     crash = _column(raw, "CRASH_ID")
     if crash is None:
-        checks.append((F.lit(True), "no CRASH_ID column"))
-    else:
-        text = F.col(f"`{crash}`").cast("string")
-        checks.append((text.isNull(), "CRASH_ID is NULL"))
-        checks.append((~text.rlike(_WHOLE) | F.trim(text).try_cast("long").isNull(), "CRASH_ID is not an integer"))
+        return F.lit("no CRASH_ID column")
+    checks = [(F.col(f"`{crash}`").isNull(), "CRASH_ID is NULL")]
     for count in _COUNTS:
-        c = _column(raw, count)
-        if c is None:
-            continue
-        text = F.col(f"`{c}`").cast("string")
-        value = F.trim(text).try_cast("int")
-        bad_type = text.isNotNull() & (~text.rlike(_WHOLE) | value.isNull())
-        checks.append((bad_type, f"{count} is not an integer"))
-        checks.append((text.isNotNull() & (value < 0), f"{count} is negative"))
-    reason = F.lit(None).cast("string")
-    for cond, text in reversed(checks):
-        reason = F.when(F.coalesce(cond, F.lit(False)), F.lit(text)).otherwise(reason)
-    return reason
+        if column := _column(raw, count):
+            checks.append((F.col(f"`{column}`").try_cast("int") < 0, f"{count} is negative"))
+    return F.coalesce(_first_reason(checks), unconverted_reason(raw, name))
 
 
 def split_rows(tagged: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
@@ -76,27 +80,30 @@ def split_rows(tagged: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
 
 def ingest_table(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Split one raw table into typed good rows and quarantined rows."""
-    return split_rows(raw.withColumn("_reason", malformed_reason(raw)), name)
+    return split_rows(raw.withColumn("_reason", malformed_reason(raw, name)), name)
 
 
-def ingest_tables(spark: SparkSession, root: str, output: str, fmt: str = "parquet") -> DataFrame:
+def ingest_tables(
+    spark: SparkSession,
+    root: str,
+    output: str,
+    fmt: str = "parquet",
+    reason: Callable[[DataFrame, str], Column] = malformed_reason,
+) -> DataFrame:
     """Ingest the six tables from ``root`` into typed Parquet tables under ``output``.
 
     Writes ``<output>/tables/<name>`` and ``<output>/quarantine/table=<name>``, replacing earlier
-    runs, and returns per table rows_read, rows_loaded and rows_quarantined. Each raw table is
-    checked once: the tagged rows are cached for the two writes, and the loaded and quarantined
-    counts are taken from the written tables.
+    runs, and returns per table rows_read, rows_loaded and rows_quarantined. ``reason`` says which
+    rows to set apart; with ``unconverted_reason`` all rows load whose values convert. A raw table is
+    read once for the good and once for the malformed rows, so nothing of it is kept in memory, and
+    the loaded and quarantined counts are taken from the written tables.
     """
     counts = []
     for name in schema.TABLES:
         raw = read_raw(spark, root, name, fmt)
-        tagged = raw.withColumn("_reason", malformed_reason(raw)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            good, bad = split_rows(tagged, name)
-            good.write.mode("overwrite").parquet(f"{output}/tables/{name}")
-            bad.drop("table").write.mode("overwrite").parquet(f"{output}/quarantine/table={name}")
-        finally:
-            tagged.unpersist()
+        good, bad = split_rows(raw.withColumn("_reason", reason(raw, name)), name)
+        good.write.mode("overwrite").parquet(f"{output}/tables/{name}")
+        bad.drop("table").write.mode("overwrite").parquet(f"{output}/quarantine/table={name}")
         for kind, df in (
             ("read", raw),
             ("loaded", spark.read.schema(good.schema).parquet(f"{output}/tables/{name}")),

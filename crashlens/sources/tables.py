@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens import schema
 from crashlens.sinks.files import CSV_READ
@@ -27,7 +28,12 @@ def csv_scan(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
     With ``infer`` the column types are inferred, which costs an extra pass over the data and can
     turn an all-digit ZIP column into numbers; without it every column stays text.
     """
-    return spark.read.option("header", True).option("inferSchema", infer).csv(path)
+    return spark.read.option("header", True).option("escape", '"').option("inferSchema", infer).csv(path)
+
+
+def dtype_name(dtype: T.DataType) -> str:
+    """What a reader of messages calls a column type."""
+    return "integer" if isinstance(dtype, T.IntegralType) else dtype.typeName()
 
 
 def cast_by_name(df: DataFrame, table: str, lenient: bool = True) -> DataFrame:
@@ -35,7 +41,7 @@ def cast_by_name(df: DataFrame, table: str, lenient: bool = True) -> DataFrame:
 
     Columns are matched without regard to case. Unknown extra columns pass through unchanged and
     missing known columns are not invented. With ``lenient`` a value that does not convert becomes
-    NULL instead of failing the job.
+    NULL; without, it fails the job with a message that names column and value.
     """
     declared = {f.name.upper(): f for f in schema.SCHEMAS[table].fields}
     cols = []
@@ -46,19 +52,24 @@ def cast_by_name(df: DataFrame, table: str, lenient: bool = True) -> DataFrame:
         elif lenient:
             cols.append(F.col(f"`{name}`").try_cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.col(f"`{name}`").cast(field.dataType).alias(field.name))
+            text, value = F.col(f"`{name}`"), F.col(f"`{name}`").try_cast(field.dataType)
+            refused = F.raise_error(F.concat(F.lit(f"{table}.{field.name} holds no {dtype_name(field.dataType)}: "), text.cast("string")))
+            cols.append(F.when(text.isNotNull() & value.isNull(), refused).otherwise(value).alias(field.name))
     return df.select(*cols)
 
 
 def read_path(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Load extract table ``name`` from an explicit file or folder ``path`` with its declared types."""
+    """Load extract table ``name`` from an explicit file or folder ``path`` with its declared types.
+
+    A text value that does not convert fails the job that reads it; ``sources.ingest`` sets such rows apart instead.
+    """
     if fmt in ("parquet", "orc"):
         return spark.read.schema(schema.SCHEMAS[name]).format(fmt).load(path)
     if fmt == "csv":
         raw = spark.read.options(**CSV_READ).csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
-    return cast_by_name(raw, name)
+    return cast_by_name(raw, name, lenient=False)
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:

@@ -13,7 +13,7 @@ from crashlens import schema
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in schema.TABLES:
+    for name in schema.SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
@@ -29,6 +29,10 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dict):  # a struct in DuckDB
+        return tuple(map(_norm, v.values()))
+    if isinstance(v, (list, tuple)):
+        return list(map(_norm, v)) if isinstance(v, list) else tuple(map(_norm, v))
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

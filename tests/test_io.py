@@ -12,8 +12,9 @@ from crashlens import schema
 from crashlens.operators import ranking as R
 from crashlens.plans import analyses as A
 from crashlens.plans import report
+from crashlens.plans.maintenance import column_figures, load_csv_extract
 from crashlens.sinks.files import FORMATS, data_files, is_complete, read_result, write_result
-from crashlens.sources.ingest import ingest_table
+from crashlens.sources.ingest import ingest_table, read_ingested
 from crashlens.sources.tables import cast_by_name, csv_scan, load_tables, load_tables_from
 from crashlens.sources.views import register_views, view_row_counts
 from tests.builders import tables
@@ -208,3 +209,35 @@ def test_report_in_json_with_a_named_folder(spark, scratch, sf0001):
     back = read_result(spark, elsewhere, report.MAKES_SCHEMA, "json")
     expected = A.fatal_no_airbag_makes(t["units"], t["primary_person"])
     assert sorted(back.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+# Made-up texts that CSV files often lose or change.
+ODD_TEXTS = [None, "", " ", "NA", "007", 'a "b" c', 'a ""b"" c', '"', "\\", '\\"', "a\\,b", "x\ry", "x\r\ny", "\n", ",", "#c", "\x00", "\t a ", "null", " é", "日本"]
+
+
+def test_csv_extract_loads_every_value_unchanged(spark, scratch):
+    t = tables(spark, charges=[{"CRASH_ID": k, "CHARGE": text, "CITATION_NBR": text} for k, text in enumerate(ODD_TEXTS * 2)])
+    for name, df in t.items():
+        write_result(df, f"{scratch}/csv/{name}.csv", "csv")
+    figures = load_csv_extract(spark, f"{scratch}/csv", f"{scratch}/typed")
+    assert sorted(map(tuple, figures.collect()), key=str) == sorted(map(tuple, column_figures(t).collect()), key=str)
+    for loaded in (read_ingested(spark, f"{scratch}/typed", "charges"), load_tables(spark, f"{scratch}/csv", ["charges"], fmt="csv")["charges"]):
+        assert sorted(loaded.collect(), key=str) == sorted(t["charges"].collect(), key=str)
+
+
+def test_delivered_csv_keeps_quotes_and_quarantines_what_does_not_convert(spark, scratch):
+    t = tables(spark)
+    for name in schema.TABLES[1:]:
+        write_result(t[name], f"{scratch}/csv/{name}.csv", "csv")
+    # A made-up delivery with columns in another order and three corrupted values.
+    lines = ["UNIT_NBR,VIN,CRASH_ID,VEH_MOD_YEAR,LOAD_TS", '1,"a ""b"", c",5,1999,2024-01-02 03:04:05.000006', "x7,v,6,1999,", "1,v,7,19x9,", '1,"",8,,not a time', "1,,-9,,"]
+    os.makedirs(f"{scratch}/csv/units.csv")
+    with open(f"{scratch}/csv/units.csv/part.csv", "w", newline="") as out:
+        out.write("\r\n".join(lines))
+    load_csv_extract(spark, f"{scratch}/csv", f"{scratch}/typed")
+    typed = spark.read.parquet(f"{scratch}/typed/tables/units").orderBy("CRASH_ID").collect()
+    assert [(r.CRASH_ID, r.UNIT_NBR, r.VIN, r.VEH_MOD_YEAR) for r in typed] == [(-9, 1, None, None), (5, 1, 'a "b", c', 1999)]
+    bad = spark.read.parquet(f"{scratch}/typed/quarantine").collect()
+    assert sorted(r.reason for r in bad) == ["LOAD_TS is not a timestamp", "UNIT_NBR is not an integer", "VEH_MOD_YEAR is not an integer"]
+    with pytest.raises(Exception, match="units.UNIT_NBR holds no integer: x7"):
+        load_tables(spark, f"{scratch}/csv", ["units"], fmt="csv")["units"].collect()
