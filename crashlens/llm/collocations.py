@@ -6,8 +6,10 @@ word prefixes:
 
 1. One pass counts the first words. A prefix with more suffixes than a part should hold is extended by a word and
    counted again, until all prefixes are small or as long as a phrase.
-2. Prefixes are dealt to parts that hold about ``PART_SUFFIXES`` suffixes each.
-3. Each part's subtree is built on its own, by sorting its suffixes. Equal suffixes were combined before, so a
+2. Texts are cut at words too rare for a phrase. A bitmap of fixed size tells most of them; what it misses costs
+   time but changes nothing.
+3. Prefixes are dealt to parts that hold about ``PART_SUFFIXES`` suffixes each.
+4. Each part's subtree is built on its own, by sorting its suffixes. Equal suffixes were combined before, so a
    passage repeated all over the corpus is one leaf.
 
 Only nodes above a split prefix get leaves from several parts; their totals are added up at the end.
@@ -15,10 +17,11 @@ Only nodes above a split prefix get leaves from several parts; their totals are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -31,6 +34,8 @@ PART_SUFFIXES = 2_000_000
 READ_SUFFIXES, READ_WORDS = 1_000_000, 500_000
 #: Bytes of a text split into words at a time.
 SLICE = 1 << 20
+#: Bits that tell words which may be frequent, by their hash: 4 MB.
+FREQUENT_BITS = 1 << 25
 
 _BREAK = b"\xff"  # stands in no UTF-8 text
 _FOLD = bytes(10 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -70,24 +75,47 @@ def _combined(rows: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nd
     return rows[:, first], np.add.reduceat(counts[order], first)
 
 
-def counted_suffixes(batches: Iterator[pd.DataFrame], depth: int) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
-    """Per language: the words by number, distinct suffixes of ``depth`` word numbers as columns, and their counts.
+def _word_hashes(lang: str, words: Iterable[bytes]) -> np.ndarray:
+    seed = xxh3_64_intdigest(lang.encode())
+    return np.array([xxh3_64_intdigest(word, seed) for word in words], dtype="uint64")
+
+
+def _prefix_hashes(hashes: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """A hash of each column's first word, first two words, and so on, from the hashes of the words."""
+    mixed = np.zeros(rows.shape[1], dtype="uint64")
+    for row in rows:
+        mixed = (mixed ^ hashes[row]) * _STIR
+        mixed ^= mixed >> np.uint64(29)
+        yield mixed
+
+
+def counted_suffixes(
+    batches: Iterator[pd.DataFrame], depth: int, frequent: np.ndarray | None = None
+) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
+    """Per language: the words by number and their hashes, distinct suffixes of ``depth`` word numbers as columns, and their counts.
 
-    A suffix that ends sooner is filled up with zeros. What is held is bounded, so a language comes several times.
+    A suffix that ends sooner, also at a word that isn't in the bitmap ``frequent``, is filled up with zeros. What is
+    held is bounded, so a language comes several times.
     """
     numbers: dict[str, WordNumbers] = {}
     read: dict[str, list[np.ndarray]] = {}
     held = 0
 
-    def combined() -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
+    def combined() -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
         for lang, parts in read.items():
-            ids = np.concatenate([*parts, np.zeros(depth, dtype="int32")])
+            ids, words = np.concatenate([*parts, np.zeros(depth, dtype="int32")]), list(numbers[lang])
+            hashes = _word_hashes(lang, words)
+            if frequent is not None:
+                (own,) = _prefix_hashes(hashes, np.arange(len(words))[None])
+                bits = own % np.uint64(FREQUENT_BITS)
+                known = frequent[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)
+                ids *= known.astype("int32")[ids]
             rows = np.stack([ids[k : len(ids) - depth + k] for k in range(depth)])
             rows = rows[:, rows[0] > 0]
             for k in range(1, depth):
                 rows[k] *= rows[k - 1] > 0
             if rows.shape[1]:
-                yield lang, list(numbers[lang]), *_combined(rows)
+                yield lang, words, hashes, *_combined(rows)
 
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"], strict=True):
@@ -103,23 +131,12 @@ def counted_suffixes(batches: Iterator[pd.DataFrame], depth: int) -> Iterator[tu
     yield from combined()
 
 
-def _prefix_hashes(lang: str, words: list[bytes], rows: np.ndarray) -> Iterator[np.ndarray]:
-    """A hash of each row's first word, first two words, and so on."""
-    seed = xxh3_64_intdigest(lang.encode())
-    own = np.fromiter((xxh3_64_intdigest(word, seed) for word in words), dtype="uint64", count=len(words))
-    mixed = np.zeros(rows.shape[1], dtype="uint64")
-    for row in rows:
-        mixed = (mixed ^ own[row]) * _STIR
-        mixed ^= mixed >> np.uint64(29)
-        yield mixed
-
-
-def _prefix_counts(texts: DataFrame, length: int, split: np.ndarray) -> DataFrame:
+def _prefix_counts(texts: DataFrame, length: int, split: np.ndarray | None = None, frequent: np.ndarray | None = None) -> DataFrame:
     """``lang, prefix, n``: suffixes below each prefix of ``length`` words that extends one in ``split``, by its hash."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, words, rows, counts in counted_suffixes(batches, length):
-            *shorter, own = _prefix_hashes(lang, words, rows)
+        for lang, _, hashes, rows, counts in counted_suffixes(batches, length, frequent):
+            *shorter, own = _prefix_hashes(hashes, rows)
             if shorter:
                 extends = np.isin(shorter[-1], split) & (rows[-1] > 0)
                 own, counts = own[extends], counts[extends]
@@ -128,6 +145,14 @@ def _prefix_counts(texts: DataFrame, length: int, split: np.ndarray) -> DataFram
     return texts.mapInPandas(count, "lang string, prefix long, n long").groupBy("lang", "prefix").agg(F.sum("n").alias("n"))
 
 
+def _bitmap(words: DataFrame) -> np.ndarray:
+    """One bit for each word's hash, in an array of fixed size however many words there are."""
+    made = np.zeros(FREQUENT_BITS // 64, dtype="int64")
+    parts = words.selectExpr(f"prefix & {FREQUENT_BITS - 1} AS bit").groupBy(F.expr("bit DIV 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS INT)))").alias("bits")).toPandas()
+    made[parts["at"].to_numpy("int64")] = parts["bits"].to_numpy("int64")
+    return made.view("uint64")
+
+
 def phrase_counts(documents: DataFrame, longest: int = 4, least: int = 30, part: int = PART_SUFFIXES) -> tuple[DataFrame, DataFrame]:
     """All phrases that occur at least ``least`` times, and the number of words per language.
 
@@ -138,22 +163,23 @@ def phrase_counts(documents: DataFrame, longest: int = 4, least: int = 30, part:
     spark = documents.sparkSession
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
 
-    firsts = written(_prefix_counts(texts, 1, np.empty(0, "uint64")), "first_words")
+    firsts = written(_prefix_counts(texts, 1), "first_words")
     total = firsts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * total // part)
     # At most total / most prefixes of each length are split, so few hashes go to the tasks.
-    most, split, counted = max(total // (8 * parts), 1), np.empty(0, "uint64"), firsts
+    most, split, counted = max(total // (2 * parts), 1), np.empty(0, "uint64"), firsts
+    frequent = _bitmap(firsts.where(F.col("n") >= least))
     for length in range(2, longest + 1):
         large = np.array([row.prefix for row in counted.where(F.col("n") > most).select("prefix").collect()], dtype="int64").view("uint64")
         split = np.union1d(split, large)
         if length == longest or not len(large):
             break
-        counted = _prefix_counts(texts, length, large)
+        counted = _prefix_counts(texts, length, large, frequent)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, words, rows, counts in counted_suffixes(batches, longest):
+        for lang, words, hashes, rows, counts in counted_suffixes(batches, longest, frequent):
             own, extend = np.zeros(rows.shape[1], dtype="uint64"), np.ones(rows.shape[1], dtype=bool)
-            for prefix in _prefix_hashes(lang, words, rows):
+            for prefix in _prefix_hashes(hashes, rows):
                 own[extend] = prefix[extend]
                 extend &= np.isin(prefix, split)
             places = (own % np.uint64(parts)).astype("int64")
@@ -164,23 +190,27 @@ def phrase_counts(documents: DataFrame, longest: int = 4, least: int = 30, part:
                 used = np.zeros(len(words), dtype=bool)
                 used[some] = True
                 used[0] = True
-                leaves = np.vstack([(np.cumsum(used) - 1)[some], counts[chosen]]).astype("<i4")
+                leaves = np.vstack([(np.cumsum(used) - 1)[some], counts[chosen]])
+                kind = "<u2" if leaves.max() < 1 << 16 else "<i4"
                 named = b" ".join(words[k] for k in np.flatnonzero(used)[1:])
-                yield pd.DataFrame({"part": [places[chosen[0]]], "lang": [lang], "named": [named], "leaves": [leaves.tobytes()]})
+                raw = named + leaves.astype(kind).tobytes()
+                row = (places[chosen[0]], lang, len(named), kind, len(raw), pa.compress(raw, codec="zstd", asbytes=True))
+                yield pd.DataFrame([row], columns=["part", "lang", "named", "kind", "size", "packed"])
 
     def subtrees(group: pd.DataFrame) -> pd.DataFrame:
         made = []
         for lang, own in group.groupby("lang"):
             numbers, columns = WordNumbers(), []
-            for named, leaves in zip(own["named"], own["leaves"], strict=True):
-                to = np.array([0, *(numbers[word] for word in named.split(b" "))])
-                read = np.frombuffer(leaves, dtype="<i4").reshape(longest + 1, -1)
+            for named, kind, size, packed in own[["named", "kind", "size", "packed"]].itertuples(index=False):
+                raw = pa.decompress(packed, size, codec="zstd", asbytes=True)
+                to = np.array([0, *(numbers[word] for word in raw[:named].split(b" "))])
+                read = np.frombuffer(raw[named:], dtype=kind).reshape(longest + 1, -1)
                 columns.append(np.vstack([to[read[:-1]], read[-1:]]))
             held = np.hstack(columns)
             rows, counts = _combined(held[:-1].astype("int32"), held[-1])
             words, starts = [word.decode("utf-8", "replace") for word in numbers], np.zeros(rows.shape[1], dtype=bool)
             starts[0], whole = True, np.zeros(rows.shape[1], dtype=bool)
-            for k, prefix in enumerate(_prefix_hashes(lang, list(numbers), rows)):
+            for k, prefix in enumerate(_prefix_hashes(_word_hashes(lang, numbers), rows)):
                 starts[1:] |= rows[k, 1:] != rows[k, :-1]
                 nodes = np.flatnonzero(starts)
                 totals = np.add.reduceat(counts, nodes)
@@ -191,7 +221,7 @@ def phrase_counts(documents: DataFrame, longest: int = 4, least: int = 30, part:
                 made.append(pd.DataFrame({"lang": lang, "phrase": phrases, "words": k + 1, "f": totals[kept], "whole": whole[kept]}))
         return pd.concat(made)
 
-    dealt = texts.mapInPandas(deal, "part long, lang string, named binary, leaves binary")
+    dealt = texts.mapInPandas(deal, "part long, lang string, named int, kind string, size int, packed binary")
     nodes = written(dealt.groupBy("part").applyInPandas(subtrees, "lang string, phrase string, words int, f long, whole boolean"), "phrase_nodes")
     above = nodes.where(~F.col("whole")).groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
     return nodes.where("whole").drop("whole").unionByName(above), firsts.groupBy("lang").agg(F.sum("n").alias("n"))
