@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from crashlens import schema
 
 # Outer white space including Unicode separators such as the non-breaking space.
-_OUTER_SPACE = r"^[\s\x0B\p{Z}]+|[\s\x0B\p{Z}]+$"
-_INNER_SPACE = r"[\s\x0B\p{Z}]+"
+_SPACE = r"[\s\x0B\x85\p{Z}]+"
+_OUTER_SPACE = rf"^{_SPACE}|{_SPACE}$"
 
 
 def col(name: str | Column) -> Column:
@@ -55,7 +55,7 @@ def trim_unicode(c: str | Column) -> Column:
 
 def normalise_text(c: str | Column) -> Column:
     """Trim outer white space, collapse inner runs to one space and upper-case."""
-    return F.upper(F.regexp_replace(trim_unicode(c), _INNER_SPACE, " "))
+    return F.upper(F.regexp_replace(trim_unicode(c), _SPACE, " "))
 
 
 def lenient_int(c: str | Column) -> Column:

@@ -196,12 +196,12 @@ def join_three_way(charges: DataFrame, persons: DataFrame, units: DataFrame) ->
 
 JOIN_THREE_WAY_SQL = """
 SELECT CASE WHEN c.CHARGE IS NULL THEN 'missing'
-            WHEN contains(upper(regexp_replace(c.CHARGE, '^[\\s\\x0B\\p{Z}]+|[\\s\\x0B\\p{Z}]+$', '', 'g')), 'SPEED') THEN 'speed'
-            WHEN contains(upper(regexp_replace(c.CHARGE, '^[\\s\\x0B\\p{Z}]+|[\\s\\x0B\\p{Z}]+$', '', 'g')), 'INSURANCE')
-              OR contains(upper(regexp_replace(c.CHARGE, '^[\\s\\x0B\\p{Z}]+|[\\s\\x0B\\p{Z}]+$', '', 'g')), 'FINANCIAL RESPONSIBILITY') THEN 'insurance'
-            WHEN contains(upper(regexp_replace(c.CHARGE, '^[\\s\\x0B\\p{Z}]+|[\\s\\x0B\\p{Z}]+$', '', 'g')), 'INTOXICATED')
-              OR contains(upper(regexp_replace(c.CHARGE, '^[\\s\\x0B\\p{Z}]+|[\\s\\x0B\\p{Z}]+$', '', 'g')), 'DWI') THEN 'alcohol'
-            WHEN contains(upper(regexp_replace(c.CHARGE, '^[\\s\\x0B\\p{Z}]+|[\\s\\x0B\\p{Z}]+$', '', 'g')), 'LICENSE') THEN 'licence'
+            WHEN contains(upper(regexp_replace(c.CHARGE, '^[\\s\\x0B\\x85\\p{Z}]+|[\\s\\x0B\\x85\\p{Z}]+$', '', 'g')), 'SPEED') THEN 'speed'
+            WHEN contains(upper(regexp_replace(c.CHARGE, '^[\\s\\x0B\\x85\\p{Z}]+|[\\s\\x0B\\x85\\p{Z}]+$', '', 'g')), 'INSURANCE')
+              OR contains(upper(regexp_replace(c.CHARGE, '^[\\s\\x0B\\x85\\p{Z}]+|[\\s\\x0B\\x85\\p{Z}]+$', '', 'g')), 'FINANCIAL RESPONSIBILITY') THEN 'insurance'
+            WHEN contains(upper(regexp_replace(c.CHARGE, '^[\\s\\x0B\\x85\\p{Z}]+|[\\s\\x0B\\x85\\p{Z}]+$', '', 'g')), 'INTOXICATED')
+              OR contains(upper(regexp_replace(c.CHARGE, '^[\\s\\x0B\\x85\\p{Z}]+|[\\s\\x0B\\x85\\p{Z}]+$', '', 'g')), 'DWI') THEN 'alcohol'
+            WHEN contains(upper(regexp_replace(c.CHARGE, '^[\\s\\x0B\\x85\\p{Z}]+|[\\s\\x0B\\x85\\p{Z}]+$', '', 'g')), 'LICENSE') THEN 'licence'
             ELSE 'other' END AS category,
        count(*) AS triples
 FROM charges c JOIN primary_person p ON p.CRASH_ID = c.CRASH_ID JOIN units u ON u.CRASH_ID = c.CRASH_ID

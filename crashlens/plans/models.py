@@ -139,7 +139,7 @@ def crash_profiles(units: DataFrame, persons: DataFrame, charges: DataFrame, dam
         F.sum(P.any_contains(schema.FACTOR_COLUMNS, "ALCOHOL").cast("int")).alias("alcohol_units"),
         F.sum(F.coalesce(F.col("TOT_INJRY_CNT"), F.lit(0))).alias("injuries"),
     )
-    charge_side = charges.groupBy("CRASH_ID").agg(
+    charge_side = charges.distinct().groupBy("CRASH_ID").agg(
         F.sum(F.coalesce(P.contains_any_case("CHARGE", "SPEED"), F.lit(False)).cast("int")).alias("speeding_charges")
     )
     profiles = summary.join(unit_side, on="CRASH_ID", how="left").join(charge_side, on="CRASH_ID", how="left")

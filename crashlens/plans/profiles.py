@@ -24,7 +24,7 @@ def _count():
     return F.count(F.lit(1))
 
 # The same outer-space trim in DuckDB's regular-expression dialect.
-_TRIM_SQL = r"regexp_replace({0}, '^[\s\x0B\p{{Z}}]+|[\s\x0B\p{{Z}}]+$', '', 'g')"
+_TRIM_SQL = r"regexp_replace({0}, '^[\s\x0B\x85\p{{Z}}]+|[\s\x0B\x85\p{{Z}}]+$', '', 'g')"
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:

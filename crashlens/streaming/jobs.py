@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens import schema
 from crashlens.functions import predicates as P
 from crashlens.operators import ranking as R
-from crashlens.sinks.files import subfolders
+from crashlens.sinks.files import subfolders, write_result
 from crashlens.sinks.versioned import merge_batch, read_latest
 from crashlens.streaming.feeds import start
 
@@ -27,8 +27,11 @@ CHECKPOINT = "_checkpoint"
 
 
 def _publish(df: DataFrame, output: str) -> None:
-    """Replace the published result with ``df``."""
-    df.write.mode("overwrite").parquet(f"{output}/{RESULT}")
+    """Put ``df`` in the place of the published result once it is written, so that a failed write changes nothing.
+
+    Earlier results stay beside it as hidden folders; see ``sinks.files``.
+    """
+    write_result(df, f"{output}/{RESULT}", "parquet")
 
 
 # --- Top makes by killed, undeployed-airbag persons of the same crash -------------------------------

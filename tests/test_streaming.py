@@ -125,3 +125,12 @@ def test_late_alerts_stream(spark, frames, sf0001, scratch):
     result = spark.read.schema(jobs.late_unit_alerts_schema()).parquet(f"{out}/result")
     assert same(result, jobs.late_unit_alerts(read_table(spark, sf0001, "units")))
     assert result.where(F.col("lag_days") < 60).count() == 0
+
+
+def test_a_failed_write_keeps_the_published_result(spark, scratch):
+    jobs._publish(spark.range(3), scratch)
+    with pytest.raises(Exception, match="made to fail"):
+        jobs._publish(spark.range(5).selectExpr("id + raise_error('made to fail') AS id"), scratch)
+    assert spark.read.parquet(f"{scratch}/{jobs.RESULT}").count() == 3
+    jobs._publish(spark.range(4), scratch)
+    assert spark.read.parquet(f"{scratch}/{jobs.RESULT}").count() == 4
