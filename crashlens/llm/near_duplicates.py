@@ -9,7 +9,10 @@
    that join something new are needed. So a group of thousands of near copies doesn't cost all its pairs.
 4. Connected components of the confirmed links are the groups.
 
-A bucket too large for one task is cut into blocks, and every two blocks meet in a task of their own.
+A bucket too large for one task is cut into blocks. Each block is linked on its own, together with two documents
+that visit every block and so tie a group of near copies together. Only buckets that then still hold several groups
+are looked at again: documents outside the largest group meet all others. So work grows with the size of a group of
+near copies, not with its square, and no link that would join two groups is lost.
 
 Bands are as short as the similarity asks for: 20 bands of 5 samples for 0.85, 25 of 4 for 0.8. So a pair of
 just that similarity is missed at most once in 100,000 times.
@@ -24,7 +27,7 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -103,25 +106,21 @@ def odd_bits(similarity: float) -> float:
     return SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - similarity) / SKETCH_BITS))
 
 
-def confirmed_links(ids: list[int], sets: list[np.ndarray], blocks: list[int], similarity: float) -> list[tuple[int, int]]:
+def confirmed_links(ids: list[int], sets: list[np.ndarray], sketches: list[np.ndarray], groups: list[int], similarity: float) -> list[tuple[int, int]]:
     """Pairs of ids at least that similar, as many as it takes to connect all that such pairs connect.
 
-    If the members come from two blocks, only pairs across them count. Pairs whose sketches put them five
-    standard deviations below the similarity are left out.
+    Members of the same one of ``groups`` are connected already. Pairs whose odd sketches put them five standard
+    deviations below the similarity are left out.
     """
     percent = round(100 * similarity)
-    sizes, sides = np.array([len(own) for own in sets]), np.array(blocks)
-    across = sides.min() != sides.max()
+    sizes, bits = np.array([len(own) for own in sets]), np.stack(sketches)
     most = odd_bits(similarity - 5 * (similarity * (1 - similarity) / SAMPLES) ** 0.5)
-    sketches = np.stack([odd_sketch(minhash(own)) for own in sets]) if len(ids) > 2 else None
-    group, links = np.arange(len(ids)), []
+    group, links = np.unique(groups, return_inverse=True)[1], []
     for k in range(1, len(ids)):
         near = (group[:k] != group[k]) & (100 * np.minimum(sizes[:k], sizes[k]) >= percent * np.maximum(sizes[:k], sizes[k]))
-        if across:
-            near &= sides[:k] != sides[k]
         places = np.flatnonzero(near)
-        if sketches is not None and len(places):
-            differing = np.bitwise_count(sketches[places] ^ sketches[k]).sum(axis=1)
+        if len(places):
+            differing = np.bitwise_count(bits[places] ^ bits[k]).sum(axis=1)
             places = places[np.argsort(differing, kind="stable")][: np.count_nonzero(differing <= most)]
         for j in places.tolist():
             if group[j] != group[k]:
@@ -144,37 +143,87 @@ def _signed(batches: Iterator[pd.DataFrame], band: int) -> Iterator[pd.DataFrame
 
 def _candidate_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingle_set(text).tobytes() for text in batch["text"]]
+        sets = [shingle_set(text) for text in batch["text"]]
         # An id may stand at several texts; the bands are those of one of them.
-        own = [blake2b(values, digest_size=16).digest() == bytes(key) for values, key in zip(sets, batch["set_key"], strict=True)]
-        yield batch[["id", "buckets"]].assign(shingles=sets)[own]
+        own = [blake2b(values.tobytes(), digest_size=16).digest() == bytes(key) for values, key in zip(sets, batch["set_key"], strict=True)]
+        sketches = [odd_sketch(minhash(values)).tobytes() if same else None for values, same in zip(sets, own, strict=True)]
+        yield batch[["id", "group", "places"]].assign(sketch=sketches, shingles=[values.tobytes() for values in sets])[own]
 
 
-def near_duplicate_links(documents: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Confirmed links ``a, b`` between the ids of ``sets`` (id, set_key, n_shingles, bands)."""
-    banded = sets.select("id", "set_key", F.greatest("n_shingles", F.lit(ROW_COST)).alias("cost"), F.explode("bands").alias("band"))
-    members = [F.bit_xor(F.xxhash64(F.lit(k), "id")).alias(f"members_{k}") for k in range(2)]
-    full = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.ceil(F.sum("cost") / BLOCK).cast("int").alias("blocks"), *members).where("n > 1")
-    # Near copies share many bands; of those with the same members one is enough.
-    busy = full.groupBy("n", "blocks", "members_0", "members_1").agg(F.min("band").alias("band")).select("band", "blocks")
-    buckets = banded.join(busy, "band").groupBy("id", "set_key").agg(F.collect_list(F.struct("band", "blocks")).alias("buckets"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(buckets, "id")
-    shingled = texts.mapInPandas(_candidate_sets, "id long, buckets array<struct<band: long, blocks: int>>, shingles binary")
-
-    spread = shingled.select("id", "shingles", F.inline("buckets")).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    met = spread.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "id", "shingles"
+def bucket_members(sets: DataFrame) -> DataFrame:
+    """``id, set_key, cost, band``: a row for each band of each of ``sets``."""
+    return sets.select("id", "set_key", F.greatest("n_shingles", F.lit(ROW_COST)).alias("cost"), F.explode("bands").alias("band"))
+
+
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """``band, blocks, low, high`` of each bucket of several documents: its number of blocks, its least and greatest id.
+
+    Near copies share many bands; of those with the same documents one is enough.
+    """
+    same = [F.bit_xor(F.xxhash64(F.lit(k), "id")).alias(f"same_{k}") for k in range(2)]
+    blocks = F.ceil(F.sum("cost") / BLOCK).cast("int").alias("blocks")
+    full = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), blocks, F.min("id").alias("low"), F.max("id").alias("high"), *same)
+    return full.where("n > 1").groupBy("n", "blocks", "low", "high", "same_0", "same_1").agg(F.min("band").alias("band")).select("band", "blocks", "low", "high")
+
+
+def _part(seed: int, parts: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "id"), F.col(parts)).cast("long")
+
+
+def block_places(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """``id, set_key, group, band, task``: each document in one block of its buckets, two of each bucket in all blocks."""
+    tasks = F.when(F.col("id").isin(F.col("low"), F.col("high")), F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long")))
+    placed = members.join(buckets, "band")
+    return placed.select("id", "set_key", F.col("id").alias("group"), "band", F.explode(F.coalesce(tasks, F.array(_part(0, "blocks")))).alias("task"))
+
+
+def open_places(members: DataFrame, buckets: DataFrame, reached: DataFrame) -> DataFrame:
+    """Places, as in ``block_places``, in the buckets whose documents ``reached`` (node, component) doesn't join to one group.
+
+    Those outside a bucket's largest group meet all its documents. They are cut into parts, as are all documents, and
+    there is a task for every two of these parts.
+    """
+    grouped = members.join(buckets.select("band"), "band").join(reached.withColumnRenamed("node", "id"), "id", "left")
+    grouped = grouped.select("id", "set_key", "cost", "band", F.coalesce("component", "id").alias("group"))
+    sizes = grouped.groupBy("band", "group").agg(F.sum("cost").alias("cost"))
+    still = sizes.groupBy("band").agg(F.max(F.struct("cost", "group")).alias("main"), F.sum("cost").alias("whole")).where("whole > main.cost")
+    parts = still.select(
+        "band", F.col("main.group").alias("main"), F.ceil(F.col("whole") / BLOCK).alias("parts"), F.ceil((F.col("whole") - F.col("main.cost")) / BLOCK).alias("others")
     )
+    cut = grouped.join(parts, "band").withColumns({"one": _part(1, "others"), "two": _part(2, "parts")})
+    met = F.expr("transform(sequence(0L, others - 1), k -> k * parts + two)")
+    meets = F.when(F.col("group") != F.col("main"), F.expr("transform(sequence(0L, parts - 1), k -> one * parts + k)"))
+    tasks = F.array_union(met, F.coalesce(meets, F.array().cast("array<bigint>")))
+    return cut.select("id", "set_key", "group", "band", F.explode(tasks).alias("task"))
+
+
+def _links_at(documents: DataFrame, places: DataFrame, similarity: float) -> DataFrame:
+    """Confirmed links ``a, b`` between documents that share a band's task."""
+    visits = places.groupBy("id", "set_key", "group").agg(F.collect_list(F.struct("band", "task")).alias("places"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(visits, "id")
+    shingled = texts.mapInPandas(_candidate_sets, "id long, group long, places array<struct<band: long, task: long>>, sketch binary, shingles binary")
+    spread = shingled.select("id", "group", "sketch", "shingles", F.inline("places"))
 
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False))
-        for _, some in groupby(rows, key=lambda row: (row.band, row.one, row.two)):
-            own = [(row.id, np.frombuffer(row.shingles, dtype=np.uint64), row.block) for row in some]
+        for _, some in groupby(rows, key=lambda row: (row.band, row.task)):
+            own = [(row.id, np.frombuffer(row.shingles, dtype=np.uint64), np.frombuffer(row.sketch, dtype=np.uint64), row.group) for row in some]
             if len(own) > 1:
                 yield pd.DataFrame(confirmed_links(*map(list, zip(*own, strict=True)), similarity), columns=["a", "b"], dtype="int64")
 
-    keys = ["band", "one", "two"]
-    return met.repartition(*keys).sortWithinPartitions(*keys, "id").mapInPandas(linked, "a long, b long").distinct()
+    return spread.repartition("band", "task").sortWithinPartitions("band", "task", "id").mapInPandas(linked, "a long, b long").distinct()
+
+
+def near_duplicate_links(documents: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Confirmed links ``a, b`` between the ids of ``sets`` (id, set_key, n_shingles, bands)."""
+    members = bucket_members(sets)
+    buckets = written(shared_buckets(members), "near_duplicate_buckets")
+    links = written(_links_at(documents, block_places(members, buckets), similarity), "near_duplicate_links")
+    cut = buckets.where("blocks > 1")
+    if cut.isEmpty():
+        return links
+    places = open_places(members, cut, connected_components(links, "a", "b"))
+    return links.unionByName(written(_links_at(documents, places, similarity), "near_duplicate_links_across"))
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: float = 0.85) -> DataFrame:
@@ -187,8 +236,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = 0.85) -> Dat
     signed = written(ids.mapInPandas(partial(_signed, band=band_rows(similarity)), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "document_signatures")
     some = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
     sets = written(some.agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "shingle_sets")
-    links = written(near_duplicate_links(documents, sets, similarity), "near_duplicate_links")
-    reached = connected_components(links, "a", "b").withColumnRenamed("node", "id")
+    reached = connected_components(near_duplicate_links(documents, sets, similarity), "a", "b").withColumnRenamed("node", "id")
     by_set = sets.select("set_key", "id").join(reached, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     placed = join_one_per_key(signed.select("doc_id", "n_shingles", "set_key"), by_set, "set_key", how="left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

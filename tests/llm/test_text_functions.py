@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from hashlib import blake2b
 
 import numpy as np
 import pytest
@@ -141,6 +142,38 @@ def test_near_duplicates_match_brute_force(documents, monkeypatch):
     assert kept.count() == len({group for _, group in _groups(texts).values()}) + 1
 
 
+def test_rows_sent_grow_with_a_bucket_not_with_its_square(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20 * near_duplicates.ROW_COST)
+    sent = []
+    for count in (400, 1600):
+        sets = spark.range(count).selectExpr("id", "cast('x' as binary) as set_key", "90L as n_shingles", "array(1L, 2L, id + 9) as bands")
+        members = near_duplicates.bucket_members(sets)
+        buckets = near_duplicates.shared_buckets(members)
+        assert [row.blocks for row in buckets.collect()] == [count / 20]
+        # All but three documents are one group already.
+        reached = spark.range(3, count).selectExpr("id as node", "3L as component")
+        places = near_duplicates.open_places(members, buckets, reached)
+        met = {}
+        for row in places.collect():
+            met.setdefault((row.band, row.task), set()).add(row.id)
+        for k in range(3):
+            assert set().union(*(ids for ids in met.values() if k in ids)) == set(range(count))
+        sent.append(near_duplicates.block_places(members, buckets).count() + places.count())
+        assert near_duplicates.open_places(members, buckets, spark.range(count).selectExpr("id as node", "0L as component")).count() == 0
+    assert sent[1] < 4.5 * sent[0]
+
+
+def test_chains_of_copies_across_blocks(spark, documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4 * near_duplicates.ROW_COST)
+    # Each text is like its two neighbours only, and all are in the same bucket.
+    texts = {k: " ".join(f"w{j}" for j in range(6 * k, 6 * k + 104)) for k in [*range(15), *range(40, 55)]}
+    own = {k: near_duplicates.shingle_set(text) for k, text in texts.items()}
+    rows = [(k, bytearray(blake2b(values.tobytes(), digest_size=16).digest()), len(values), [7]) for k, values in own.items()]
+    sets = spark.createDataFrame(rows, "id long, set_key binary, n_shingles long, bands array<long>")
+    links = near_duplicates.near_duplicate_links(documents(texts), sets, 0.85)
+    assert {tuple(sorted(link)) for link in links.collect()} == {(k, k + 1) for k in texts if k + 1 in texts}
+
+
 def test_pipeline_drops_pairs_from_its_least_similarity_on(spark, documents):
     for similarity in (0.85, 0.8, 0.7, 0.5):
         rows = near_duplicates.band_rows(similarity)
