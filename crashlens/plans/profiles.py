@@ -690,3 +690,25 @@ def run_vehicle_age_fatality_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def run_sentinel_profile(spark: SparkSession, root: str) -> DataFrame:
     return sentinel_profile(dict(zip(schema.TABLES, load(spark, root, *schema.TABLES))))
+
+
+# --- Riders by helmet use -------------------------------------------------------------------------
+
+
+def rider_helmet_fatality(persons: DataFrame, current: bool = False) -> DataFrame:
+    """Current records of people on motorcycles, those killed and their share, per recorded helmet use."""
+    riders = current_persons(persons, current).where(P.contains("PRSN_TYPE_ID", "MOTORCYCLE"))
+    counts = riders.groupBy("PRSN_HELMET_ID").agg(F.count(F.lit(1)).alias("riders"), F.count_if(P.is_killed()).alias("killed"))
+    return counts.withColumn("share", F.col("killed") / F.col("riders"))
+
+
+def run_rider_helmet_fatality(spark: SparkSession, root: str) -> DataFrame:
+    return rider_helmet_fatality(*load(spark, root, "primary_person"))
+
+
+RIDER_HELMET_FATALITY_SQL = f"""
+WITH {CURRENT_PERSONS_CTE}
+SELECT PRSN_HELMET_ID, count(*) AS riders, count(*) FILTER (PRSN_INJRY_SEV_ID = 'KILLED') AS killed,
+       count(*) FILTER (PRSN_INJRY_SEV_ID = 'KILLED') / count(*) AS share
+FROM cp WHERE PRSN_TYPE_ID LIKE '%MOTORCYCLE%' GROUP BY 1
+"""

@@ -8,7 +8,7 @@ import pytest
 
 from tests.oracle import assert_same, duckdb_over
 
-MODULES = ("analyses", "worded", "profiles", "blocks", "maintenance", "history", "places", "releases", "report", "streams")
+MODULES = ("analyses", "worded", "profiles", "blocks", "maintenance", "history", "mistakes", "outliers", "places", "releases", "report", "streams")
 
 
 def _pairs():
