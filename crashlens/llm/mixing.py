@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.tables import WORD, literal_table, read_table, written
 
-#: Slots per chunk, and chunks per source, in the two-step rankings.
+#: Slots per chunk in the two-step rankings, the least number of chunks of a source (as a power of two), and the words
+#: that a chunk of a larger source holds, about 100 MB of text.
 SLOT_CHUNK = 1 << 16
 CHUNK_BITS = 10
+CHUNK_WORDS = 1 << 24
 _SPLIT = 1 << 20
 
 _PLAN = "source_no int, source string, size long, target double, words long"
@@ -125,9 +127,10 @@ def on_source_line(rows: DataFrame, plan: Sequence[SourceShare], key: str, seed:
         F.col("source").alias("_source"), F.col("source_no").alias("_no"), F.col("size").alias("_size"), F.col("target").alias("_target"), F.col("words").alias("_words")
     )
     drawn = F.xxhash64(F.lit(seed), F.col(key))
+    bits = max([CHUNK_BITS, *((share.size // CHUNK_WORDS).bit_length() for share in plan)])
     # The plan has a row for each source and came from the driver.
     placed = rows.join(F.broadcast(share), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    placed = placed.withColumn("_drawn", drawn).withColumn("_chunk", F.shiftrightunsigned("_drawn", 64 - CHUNK_BITS))
+    placed = placed.withColumn("_drawn", drawn).withColumn("_chunk", F.shiftrightunsigned("_drawn", 64 - bits))
     sums = placed.groupBy("_no", "_chunk").agg(F.sum("size").alias("_sum"))
     starts = sums.select("_no", "_chunk", (F.sum("_sum").over(Window.partitionBy("_no").orderBy("_chunk")) - F.col("_sum")).alias("_start"))
     inside = Window.partitionBy("_no", "_chunk").orderBy("_drawn", key, "size").rowsBetween(Window.unboundedPreceding, 0)

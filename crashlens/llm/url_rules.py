@@ -18,7 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import literal_table, lower_ascii, read_table
+from crashlens.llm.tables import literal_table, lower_ascii, read_table, written
+from crashlens.operators.skew import join_one_per_key
 
 ALLOW, BLOCK = "allow", "block"
 TOKEN = "[a-z0-9]+"
@@ -72,13 +73,13 @@ def literal_tokens(pattern: str) -> list[str]:
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[UrlRule], url: str = "url", default: str = ALLOW) -> DataFrame:
-    """One row per distinct URL: ``url``, ``pattern`` of the winning rule (NULL: none fits) and ``verdict``.
+    """One row per distinct URL: ``url``, ``pattern`` of the winning rule (NULL: none fits), ``verdict`` and ``n``, its rows.
 
     NULL and URLs without ``://`` have an empty host and path, fit no rule and get ``default``. The rule
     list comes from the caller's memory, which bounds the broadcast index. No rules: all ``default``.
     """
     spark = urls.sparkSession
-    each = urls.select(F.col(url).alias("url")).distinct()
+    each = urls.groupBy(F.col(url).alias("url")).agg(F.count(F.lit(1)).alias("n"))
     target = F.concat(host_of(F.col("url")), path_of(F.col("url")))
     found = F.regexp_extract_all(lower_ascii(target), F.lit(TOKEN), F.lit(0))
     # The empty token fetches the rules that have no literal token of their own.
@@ -100,17 +101,19 @@ def judge_urls(urls: DataFrame, rules: Sequence[UrlRule], url: str = "url", defa
     ranked = literal_table(spark, index, "token string, regex string, rank struct<plain: boolean, length: int, pattern: string, verdict: string>")
     fitting = tokens.join(F.broadcast(ranked), "token").where(F.expr("target rlike regex"))
     best = fitting.groupBy("url").agg(F.max("rank").alias("best"))
-    return each.join(best, "url", "left").select("url", F.col("best.pattern").alias("pattern"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    return each.join(best, "url", "left").select("url", F.col("best.pattern").alias("pattern"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"), "n")
 
 
 def page_verdicts(pages: DataFrame) -> DataFrame:
     """``page_id, host, path, rule, verdict, pattern`` for every row of ``pages``, repeated rows included.
 
-    ``rule`` names the site rule that decided, if one did; ``pattern`` any rule that did.
+    ``rule`` names the site rule that decided, if one did; ``pattern`` any rule that did. Pages of a URL with over a
+    thousandth of all pages get their verdict where they lie, the others through a join.
     """
     rows = pages.select("page_id", "url")
-    judged = judge_urls(rows, [*SITE_RULES, *SPAM_HOST_RULES]).withColumnRenamed("url", "judged_url")
-    return rows.join(judged, F.col("url") == F.col("judged_url"), "left").select(
+    judged = written(judge_urls(rows, [*SITE_RULES, *SPAM_HOST_RULES]), "url_verdicts")
+    hot = judged.where(F.col("n") > 0.001 * judged.select(F.sum("n")).scalar()).select("url")
+    return join_one_per_key(rows, judged, "url", how="left", hot=hot).select(
         "page_id",
         host_of(F.col("url")).alias("host"),
         path_of(F.col("url")).alias("path"),

@@ -95,7 +95,7 @@ def test_targets_fill_up_by_weight():
     assert mixing.fill_targets([100, 100], [3, 1], 220, least=1.0) == pytest.approx([120, 100])
 
 
-def test_mix_meets_targets(documents):
+def test_mix_meets_targets(documents, monkeypatch):
     draw = random.Random(3)
     texts = [(k // 2 * 2, " ".join("w" * draw.randrange(1, 4) for _ in range(draw.randrange(60)))) for k in range(300)] + [(None, None), (7, "")]
     table = documents(texts, ["a", "a", "b", None, "ß"])
@@ -109,6 +109,9 @@ def test_mix_meets_targets(documents):
     assert all(abs(taken[size] - target) <= 1 for size, target in targets.items())
     again = mixing.taken_words(table.repartition(5), block_words=16).collect()
     assert Counter(map(tuple, rows)) == Counter(map(tuple, again))
+    monkeypatch.setattr(mixing, "CHUNK_BITS", 1)
+    monkeypatch.setattr(mixing, "CHUNK_WORDS", 900)  # so that the largest source sets the number of chunks
+    assert Counter(map(tuple, mixing.taken_words(table, block_words=16).collect())) == Counter(map(tuple, rows))
     repeated = mixing.repeated_documents(table)
     assert repeated.columns == table.columns and {row.doc_id for row in repeated.collect()} == {k for k, _ in texts}
     assert mixing.taken_words(table.limit(0)).count() == 0
