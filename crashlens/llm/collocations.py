@@ -131,6 +131,22 @@ def counted_suffixes(
     yield from combined()
 
 
+def packed_parts(places: np.ndarray, lang: str, words: list[bytes], rows: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+    """The suffixes in the columns of ``rows`` with their counts, packed into one row for each part in ``places``.
+
+    A part takes along only its own words, and only they are looked at, as there are more parts the larger the corpus is.
+    """
+    made, order = [], np.argsort(places, kind="stable")
+    for chosen in np.split(order, np.flatnonzero(np.diff(places[order])) + 1):
+        used, some = np.unique(np.r_[0, rows[:, chosen].ravel()], return_inverse=True)
+        leaves = np.vstack([some[1:].reshape(len(rows), -1), counts[chosen]])
+        kind = "<u2" if leaves.max() < 1 << 16 else "<i4"
+        named = b" ".join(words[k] for k in used[1:])
+        raw = named + leaves.astype(kind).tobytes()
+        made.append((places[chosen[0]], lang, len(named), kind, len(raw), pa.compress(raw, codec="zstd", asbytes=True)))
+    return pd.DataFrame(made, columns=["part", "lang", "named", "kind", "size", "packed"])
+
+
 def _prefix_counts(texts: DataFrame, length: int, split: np.ndarray | None = None, frequent: np.ndarray | None = None) -> DataFrame:
     """``lang, prefix, n``: suffixes below each prefix of ``length`` words that extends one in ``split``, by its hash."""
 
@@ -183,19 +199,7 @@ def phrase_counts(documents: DataFrame, longest: int = 4, least: int = 30, part:
                 own[extend] = prefix[extend]
                 extend &= np.isin(prefix, split)
             places = (own % np.uint64(parts)).astype("int64")
-            order = np.argsort(places, kind="stable")
-            ends = np.flatnonzero(np.diff(places[order])) + 1
-            for chosen in np.split(order, ends):
-                some = rows[:, chosen]
-                used = np.zeros(len(words), dtype=bool)
-                used[some] = True
-                used[0] = True
-                leaves = np.vstack([(np.cumsum(used) - 1)[some], counts[chosen]])
-                kind = "<u2" if leaves.max() < 1 << 16 else "<i4"
-                named = b" ".join(words[k] for k in np.flatnonzero(used)[1:])
-                raw = named + leaves.astype(kind).tobytes()
-                row = (places[chosen[0]], lang, len(named), kind, len(raw), pa.compress(raw, codec="zstd", asbytes=True))
-                yield pd.DataFrame([row], columns=["part", "lang", "named", "kind", "size", "packed"])
+            yield packed_parts(places, lang, words, rows, counts)
 
     def subtrees(group: pd.DataFrame) -> pd.DataFrame:
         made = []

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from crashlens.llm import collocations
@@ -76,3 +77,11 @@ def test_long_texts_are_read_in_slices(monkeypatch):
     monkeypatch.setattr(collocations, "SLICE", 7)
     sliced = [list(ids) for ids in collocations.word_numbers(text.encode(), collocations.WordNumbers())]
     assert len(sliced) > 100 and sum(sliced, []) == sum(whole, [])
+
+
+def test_suffixes_of_many_parts_are_packed_together_with_only_their_words():
+    words = [b"\xff", *(b"w%d" % n for n in range(1, 1001))]
+    rows = np.vstack([np.arange(1, 1001), np.zeros(1000)]).astype("int32")
+    made = collocations.packed_parts(np.arange(1000) % 500, "en", words, rows, np.ones(1000, dtype="int64"))
+    assert len(made) == 500
+    assert made["named"].max() == len(b"w500 w1000")
