@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crashlens import schema
 from crashlens.functions import predicates as P
 from crashlens.operators import ranking as R
-from crashlens.operators.versions import current_persons, current_units
+from crashlens.operators.versions import current_persons, current_units, distinct_rows
 from crashlens.plans.common import load
 
 UNIT_KEY = list(schema.UNIT_KEY)
@@ -163,8 +163,8 @@ def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame, dama
     parts = [
         tagged(current_units(units, current), one, zero, zero, zero, zero, F.col("CRASH_TS")),
         tagged(cp, zero, one, P.is_killed().cast("int"), zero, zero, null_ts),
-        tagged(charges.distinct(), zero, zero, zero, one, zero, null_ts),
-        tagged(damages.distinct(), zero, zero, zero, zero, one, null_ts),
+        tagged(distinct_rows(charges, "CRASH_ID"), zero, zero, zero, one, zero, null_ts),
+        tagged(distinct_rows(damages, "CRASH_ID"), zero, zero, zero, zero, one, null_ts),
     ]
     union = parts[0]
     for part in parts[1:]:
