@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from crashlens import schema
 from crashlens.functions import predicates as P
 from crashlens.operators.versions import current_persons, current_units
-from crashlens.plans.common import load
+from crashlens.plans.common import load, run_folder
 from crashlens.plans.worded import crash_summary
+from crashlens.sinks.files import read_result, write_result
 
 UNIT_KEY = list(schema.UNIT_KEY)
 
@@ -110,9 +111,16 @@ def held_out_auc(scores: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(test)
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once to the work folder, so that training and scoring read them instead of joining the tables twice."""
+    path = run_folder(rows.sparkSession, name)
+    write_result(rows, path, "parquet")
+    return read_result(rows.sparkSession, path, rows.schema, "parquet")
+
+
 def fatality_risk_model(units: DataFrame, persons: DataFrame, current: bool = False) -> DataFrame:
     """Train on most crashes and score every driver."""
-    features = driver_features(units, persons, current)
+    features = _written(driver_features(units, persons, current), "driver_features")
     training = features.persist()
     try:
         model = train_risk_model(training)

@@ -31,3 +31,8 @@ def test_crash_summary_shuffles_only_what_it_counts(spark, sf0001):
 def test_row_hash_tells_null_places_apart(spark):
     rows = spark.createDataFrame([("a", None), (None, "a"), ("a", "")], "x string, y string")
     assert rows.select(row_hash(rows)).distinct().count() == 3
+
+
+def test_drivers_are_joined_once_for_training_and_scoring(spark, sf0001):
+    scores = models.run_fatality_risk_model(spark, sf0001)
+    assert scores.inputFiles() and all("/driver_features/" in name for name in scores.inputFiles())
