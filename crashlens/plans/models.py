@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from crashlens import schema
 from crashlens.functions import predicates as P
-from crashlens.operators.versions import current_persons, current_units
+from crashlens.operators.versions import current_persons, current_units, distinct_rows
 from crashlens.plans.common import load, run_folder
 from crashlens.plans.worded import crash_summary
 from crashlens.sinks.files import read_result, write_result
@@ -147,9 +147,8 @@ def crash_profiles(units: DataFrame, persons: DataFrame, charges: DataFrame, dam
         F.sum(P.any_contains(schema.FACTOR_COLUMNS, "ALCOHOL").cast("int")).alias("alcohol_units"),
         F.sum(F.coalesce(F.col("TOT_INJRY_CNT"), F.lit(0))).alias("injuries"),
     )
-    charge_side = charges.distinct().groupBy("CRASH_ID").agg(
-        F.sum(F.coalesce(P.contains_any_case("CHARGE", "SPEED"), F.lit(False)).cast("int")).alias("speeding_charges")
-    )
+    speeding = F.coalesce(P.contains_any_case("CHARGE", "SPEED"), F.lit(False)).cast("int").alias("speeding")
+    charge_side = distinct_rows(charges, "CRASH_ID", speeding).groupBy("CRASH_ID").agg(F.sum("speeding").alias("speeding_charges"))
     profiles = summary.join(unit_side, on="CRASH_ID", how="left").join(charge_side, on="CRASH_ID", how="left")
     return profiles.select(
         "CRASH_ID", *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in PROFILE_FEATURES]
@@ -172,7 +171,7 @@ def crash_profile_clusters(
 ) -> DataFrame:
     """Assign every crash to one of ``k`` profile clusters; also returns its distance to the centre."""
     profiles = crash_profiles(units, persons, charges, damages, current)
-    logged = profiles.select("CRASH_ID", *[F.log1p(c).alias(f"{c}_log") for c in PROFILE_FEATURES])
+    logged = _written(profiles.select("CRASH_ID", *[F.log1p(c).alias(f"{c}_log") for c in PROFILE_FEATURES]), "crash_profiles")
     training = logged.persist()
     try:
         model = cluster_pipeline(k).fit(training)

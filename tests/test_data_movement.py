@@ -36,3 +36,8 @@ def test_row_hash_tells_null_places_apart(spark):
 def test_drivers_are_joined_once_for_training_and_scoring(spark, sf0001):
     scores = models.run_fatality_risk_model(spark, sf0001)
     assert scores.inputFiles() and all("/driver_features/" in name for name in scores.inputFiles())
+
+
+def test_crash_profiles_are_counted_once_for_training_and_assignment(spark, sf0001):
+    clusters = models.run_crash_profile_clusters(spark, sf0001)
+    assert clusters.inputFiles() and all("/crash_profiles/" in name for name in clusters.inputFiles())
