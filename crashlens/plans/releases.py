@@ -89,7 +89,8 @@ def vehicle_case_files(units: DataFrame, persons: DataFrame, charges: DataFrame,
         return rows.groupBy(*UNIT_KEY).agg(F.sort_array(F.collect_set(column)).alias(name))
 
     parts = (
-        current_persons(persons, current).groupBy(*UNIT_KEY).agg(F.sort_array(F.collect_list(F.struct("PRSN_NBR", "PRSN_TYPE_ID", "PRSN_INJRY_SEV_ID", "PRSN_AGE", "PRSN_GNDR_ID"))).alias("persons")),
+        # Dealt by vehicle, a vehicle's people are already together when their current versions are known.
+        current_persons(persons, current, deal_by=UNIT_KEY).groupBy(*UNIT_KEY).agg(F.sort_array(F.collect_list(F.struct("PRSN_NBR", "PRSN_TYPE_ID", "PRSN_INJRY_SEV_ID", "PRSN_AGE", "PRSN_GNDR_ID"))).alias("persons")),
         charges.groupBy(*UNIT_KEY).agg(F.sort_array(F.collect_set(F.struct("PRSN_NBR", "CHARGE", "CITATION_NBR"))).alias("charges")),
         codes(endorsements, "DRVR_LIC_ENDORS_ID", "endorsements"),
         codes(restrictions, "DRVR_LIC_RESTRIC_ID", "restrictions"),
@@ -104,7 +105,7 @@ def vehicle_case_files(units: DataFrame, persons: DataFrame, charges: DataFrame,
 def run_vehicle_case_files(spark: SparkSession, root: str) -> DataFrame:
     """The case files of all vehicles, written as JSON and read back."""
     path = run_folder(spark, "case_files")
-    write_result(vehicle_case_files(*load(spark, root, "units", "primary_person", "charges", "endorsements", "restrictions")), path, "json")
+    write_result(vehicle_case_files(*load(spark, root, "units", "primary_person", "charges", "endorsements", "restrictions")), path, "json", compression="gzip")
     return read_result(spark, path, CASE_FILE, "json")
 
 

@@ -50,12 +50,15 @@ def write_result(
     single_file: bool = False,
     order: Sequence[Column] | None = None,
     source: str | None = None,
+    compression: str | None = None,
 ) -> None:
     """Write ``df`` to the folder ``path`` in ``fmt``, in place of an earlier result.
 
     ``source`` marks what the result was made from, for ``is_complete`` to ask for; letters, digits and
     dashes.
 
+    ``compression`` names a codec that the format knows, such as ``gzip``; by default the format's own is used.
+
     With ``single_file`` the folder holds exactly one data file; give ``order`` to have its rows in
     that order. Use it for ranked or summary results: one task writes the whole file.
     """
@@ -69,6 +72,8 @@ def write_result(
     writer = out.write.mode("overwrite").format(fmt)
     if fmt in ("csv", "json"):
         writer = writer.options(**(_CSV_WRITE if fmt == "csv" else _TIMESTAMPS))
+    if compression:
+        writer = writer.option("compression", compression)
     fs, target, jvm = _fs(df.sparkSession, path)
     beside = lambda what: jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{what}-{uuid.uuid4().hex[:12]}")
     made, replaced = beside("new"), beside("replaced")

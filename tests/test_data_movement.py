@@ -41,3 +41,11 @@ def test_drivers_are_joined_once_for_training_and_scoring(spark, sf0001):
 def test_crash_profiles_are_counted_once_for_training_and_assignment(spark, sf0001):
     clusters = models.run_crash_profile_clusters(spark, sf0001)
     assert clusters.inputFiles() and all("/crash_profiles/" in name for name in clusters.inputFiles())
+
+
+def test_case_files_are_compressed_and_people_shuffled_once(spark, sf0001):
+    made = releases.run_vehicle_case_files(spark, sf0001)
+    assert all(name.endswith(".json.gz") for name in made.inputFiles())
+    tables = load(spark, sf0001, "units", "primary_person", "charges", "endorsements", "restrictions")
+    assert "persons" not in columns_of(releases.vehicle_case_files(*tables), "Exchange", "Input")
+    assert "DRVR_ZIP" not in columns_of(releases.vehicle_case_files(*tables), "Exchange", "Input")
