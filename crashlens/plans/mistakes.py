@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens import schema
 from crashlens.functions import predicates as P
-from crashlens.operators.versions import current_persons, current_units
+from crashlens.operators.versions import current_persons, current_units, split_repeats
 from crashlens.plans.common import load
 from crashlens.plans.worded import CURRENT_PERSONS_CTE, CURRENT_UNITS_CTE
 
@@ -24,7 +24,9 @@ def misread_vin_links(units: DataFrame) -> DataFrame:
     vins = units.where(P.valid_vin()).groupBy("VIN").agg(F.count_distinct("CRASH_ID").alias("crashes"))
     rest = F.concat(F.expr("substring(VIN, 1, position - 1)"), F.expr("substring(VIN, position + 1)"))
     indexed = vins.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(VIN_LENGTH)))).withColumn("rest", rest)
-    met = indexed.groupBy("position", "rest").agg(F.sort_array(F.collect_list(F.struct("VIN", "crashes"))).alias("found")).where(F.size("found") > 1)
+    # Most places are met by one id alone and need no shuffling.
+    _, shared = split_repeats(indexed, "position", "rest")
+    met = shared.groupBy("position", "rest").agg(F.sort_array(F.collect_list(F.struct("VIN", "crashes"))).alias("found")).where(F.size("found") > 1)
     firsts = met.select("position", "found", F.posexplode("found").alias("place", "a"))
     pairs = firsts.select("position", "a", F.explode(F.expr("slice(found, place + 2, size(found))")).alias("b"))
     return pairs.select(F.col("a.VIN").alias("vin_a"), F.col("b.VIN").alias("vin_b"), "position", F.col("a.crashes").alias("crashes_a"), F.col("b.crashes").alias("crashes_b"))

@@ -49,3 +49,20 @@ def test_case_files_are_compressed_and_people_shuffled_once(spark, sf0001):
     tables = load(spark, sf0001, "units", "primary_person", "charges", "endorsements", "restrictions")
     assert "persons" not in columns_of(releases.vehicle_case_files(*tables), "Exchange", "Input")
     assert "DRVR_ZIP" not in columns_of(releases.vehicle_case_files(*tables), "Exchange", "Input")
+
+
+def test_split_repeats_keeps_all_rows_and_every_repeat_together(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") > 5, F.col("id")).alias("a"), (F.col("id") % 7).alias("b"))
+    single, rest = split_repeats(rows, "a")
+    assert single.count() + rest.count() == 1000
+    assert single.count() > 900
+    assert single.where("a IS NULL").count() == 0 and rest.where("a IS NULL").count() == 6
+
+
+def test_misread_ids_that_meet_no_other_are_not_grouped(spark, monkeypatch):
+    # Vehicle ids made up for this test: the first two differ in their last character.
+    units = table(spark, "units", [{"CRASH_ID": n, "UNIT_NBR": 1, "VIN": vin} for n, vin in enumerate(["A" * 17, "A" * 16 + "B", "C" * 17, "D" * 17])])
+    kept = []
+    monkeypatch.setattr(mistakes, "split_repeats", lambda *given: kept.append(split_repeats(*given)) or kept[-1])
+    assert [tuple(row) for row in mistakes.misread_vin_links(units).collect()] == [("A" * 17, "A" * 16 + "B", 17, 1, 1)]
+    assert kept[0][1].count() == 2
