@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import schema
+from crashlens.operators.versions import split_repeats
 from crashlens.plans.common import load, run_folder
 from crashlens.plans.worded import CURRENT_PERSONS_CTE, CURRENT_UNITS_CTE
 from crashlens.sinks.versioned import merge_batch, read_latest
@@ -38,11 +39,13 @@ def remove_exact_duplicates(
     rows_in, distinct_rows and duplicate_rows per table.
 
     Rows are equal when every column is equal, NULL matching NULL. The distinct count is read from
-    the written copy, so each table is de-duplicated once; tables are written concurrently.
+    the written copy, so each table is de-duplicated once; tables are written concurrently. Rows
+    without a repeat are written where they lie, and only the others are shuffled.
     """
 
     def dedup(name: str) -> None:
-        tables[name].distinct().write.mode("overwrite").parquet(f"{output}/{name}")
+        single, repeated = split_repeats(tables[name])
+        single.unionByName(repeated.distinct()).write.mode("overwrite").parquet(f"{output}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for future in [pool.submit(dedup, name) for name in tables]:

@@ -66,3 +66,11 @@ def test_misread_ids_that_meet_no_other_are_not_grouped(spark, monkeypatch):
     monkeypatch.setattr(mistakes, "split_repeats", lambda *given: kept.append(split_repeats(*given)) or kept[-1])
     assert [tuple(row) for row in mistakes.misread_vin_links(units).collect()] == [("A" * 17, "A" * 16 + "B", 17, 1, 1)]
     assert kept[0][1].count() == 2
+
+
+def test_only_repeated_rows_are_shuffled_whole(spark, scratch, monkeypatch):
+    rows = table(spark, "damages", [{"CRASH_ID": n % 90, "DAMAGED_PROPERTY": None} for n in range(100)])
+    kept = []
+    monkeypatch.setattr(maintenance, "split_repeats", lambda *given: kept.append(split_repeats(*given)) or kept[-1])
+    assert [tuple(row) for row in maintenance.remove_exact_duplicates(spark, {"damages": rows}, scratch).collect()] == [("damages", 100, 90, 10)]
+    assert kept[0][1].count() == 20
