@@ -32,6 +32,9 @@ _CSV_WRITE = _TIMESTAMPS | {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: Values may hold line breaks, so a CSV file is read by one task; a larger result gets more files.
+CSV_FILE_ROWS = 250_000
+
 # For reading extracts and results. A NULL marker no real value uses, so that only unquoted empty fields read back as NULL.
 CSV_READ = _TIMESTAMPS | {
     "header": "true",
@@ -72,6 +75,8 @@ def write_result(
     writer = out.write.mode("overwrite").format(fmt)
     if fmt in ("csv", "json"):
         writer = writer.options(**(_CSV_WRITE if fmt == "csv" else _TIMESTAMPS))
+    if fmt == "csv" and not single_file:
+        writer = writer.option("maxRecordsPerFile", CSV_FILE_ROWS)
     if compression:
         writer = writer.option("compression", compression)
     fs, target, jvm = _fs(df.sparkSession, path)

@@ -74,3 +74,12 @@ def test_only_repeated_rows_are_shuffled_whole(spark, scratch, monkeypatch):
     monkeypatch.setattr(maintenance, "split_repeats", lambda *given: kept.append(split_repeats(*given)) or kept[-1])
     assert [tuple(row) for row in maintenance.remove_exact_duplicates(spark, {"damages": rows}, scratch).collect()] == [("damages", 100, 90, 10)]
     assert kept[0][1].count() == 20
+
+
+def test_csv_results_are_cut_into_files_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 10)
+    rows = spark.range(0, 35, 1, 1)
+    files.write_result(rows, f"{scratch}/many", "csv")
+    files.write_result(rows, f"{scratch}/one", "csv", single_file=True)
+    assert len(files.data_files(spark, f"{scratch}/many")) == 4 and len(files.data_files(spark, f"{scratch}/one")) == 1
+    assert files.read_result(spark, f"{scratch}/many", rows.schema).count() == 35
