@@ -325,19 +325,18 @@ def load_lag_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows with a known crash time, rows loaded more than sixty days after it, and the
     longest delay in whole days.
 
-    Rows are first reduced per (table, crash, load time), which folds re-sent rows and bulk loads of
-    one crash into single rows, then joined to the per-crash crash times with hot crashes (such as a
-    pile-up) joined map-side.
+    Rows meet the per-crash crash times as they are, with hot crashes (such as a pile-up) joined
+    map-side. Counting equal ones first would hold nearly every row in memory, as few are equal.
     """
     loads = _union_all(
         [df.select(F.lit(name).alias("table"), "CRASH_ID", "LOAD_TS") for name, df in tables.items()]
-    ).groupBy("table", "CRASH_ID", "LOAD_TS").agg(_count().alias("n"))
+    )
     timed = join_one_per_key(loads, crash_times(tables["units"]), "CRASH_ID")
     late = P.loaded_late("LOAD_TS", "crash_ts")
     measured = timed.select(
         "table",
-        F.col("n").alias("rows"),
-        F.when(late, F.col("n")).otherwise(0).alias("late_rows"),
+        F.lit(1).alias("rows"),
+        F.when(late, 1).otherwise(0).alias("late_rows"),
         P.whole_days_between("LOAD_TS", "crash_ts").alias("lag"),
     )
     empty = measured.sparkSession.createDataFrame(

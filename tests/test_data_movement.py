@@ -83,3 +83,8 @@ def test_csv_results_are_cut_into_files_of_bounded_size(spark, scratch, monkeypa
     files.write_result(rows, f"{scratch}/one", "csv", single_file=True)
     assert len(files.data_files(spark, f"{scratch}/many")) == 4 and len(files.data_files(spark, f"{scratch}/one")) == 1
     assert files.read_result(spark, f"{scratch}/many", rows.schema).count() == 35
+
+
+def test_load_lag_groups_no_single_loads(spark, sf0001):
+    lags = profiles.run_load_lag_profile(spark, sf0001)
+    assert "LOAD_TS" not in columns_of(lags, "HashAggregate", "Keys")
