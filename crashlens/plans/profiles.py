@@ -39,14 +39,11 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 
 def contrib_factor_ranking(units: DataFrame, current: bool = False) -> DataFrame:
     """Cells and distinct current units holding each non-NULL factor, over all three factor columns."""
-    cu = current_units(units, current)
-    cells = cu.select(
-        *UNIT_KEY,
-        F.explode(F.array(*[F.col(c) for c in schema.FACTOR_COLUMNS])).alias("factor"),
-    ).where(F.col("factor").isNotNull())
-    per_unit = cells.groupBy("factor", *UNIT_KEY).agg(_count().alias("n"))
+    cells = current_units(units, current).select(F.array_compact(F.array(*schema.FACTOR_COLUMNS)).alias("cells"))
+    # Each unit names each of its factors once, with the number of its cells, so only the factors are grouped.
+    per_unit = cells.select("cells", F.explode(F.array_distinct("cells")).alias("factor"))
     return per_unit.groupBy("factor").agg(
-        F.sum("n").cast("long").alias("occurrences"),
+        F.sum(F.size(F.filter("cells", lambda cell: cell == F.col("factor")))).cast("long").alias("occurrences"),
         _count().alias("units"),
     )
 

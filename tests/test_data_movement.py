@@ -88,3 +88,8 @@ def test_csv_results_are_cut_into_files_of_bounded_size(spark, scratch, monkeypa
 def test_load_lag_groups_no_single_loads(spark, sf0001):
     lags = profiles.run_load_lag_profile(spark, sf0001)
     assert "LOAD_TS" not in columns_of(lags, "HashAggregate", "Keys")
+
+
+def test_factors_are_grouped_without_their_vehicles(spark, sf0001):
+    ranking = profiles.run_contrib_factor_ranking(spark, sf0001)
+    assert columns_of(ranking, "HashAggregate", "Keys") == {"factor"}
