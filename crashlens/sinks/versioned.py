@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from crashlens.operators.versions import latest_row, latest_rows
+from crashlens.operators.versions import latest_row, latest_rows, split_repeats
 from crashlens.schema import LOAD_TS
 from crashlens.sinks.files import is_complete, subfolders
 
@@ -60,7 +60,9 @@ def merge_batch(
     """
     if version is None:
         version = next_version(spark, path)
-    _latest(batch, key, all_ties, order).write.mode("overwrite").parquet(_folder(path, "v", version))
+    # Most records come once in a batch; only the others need shuffling.
+    single, repeated = split_repeats(batch, *key)
+    single.unionByName(_latest(repeated, key, all_ties, order)).write.mode("overwrite").parquet(_folder(path, "v", version))
     return version
 
 

@@ -93,3 +93,12 @@ def test_load_lag_groups_no_single_loads(spark, sf0001):
 def test_factors_are_grouped_without_their_vehicles(spark, sf0001):
     ranking = profiles.run_contrib_factor_ranking(spark, sf0001)
     assert columns_of(ranking, "HashAggregate", "Keys") == {"factor"}
+
+
+def test_merging_persons_shuffles_only_records_that_come_again(spark, scratch, monkeypatch):
+    persons = table(spark, "primary_person", [{"CRASH_ID": n % 90, "UNIT_NBR": None, "PRSN_NBR": 1} for n in range(100)])
+    kept = []
+    monkeypatch.setattr(versioned, "split_repeats", lambda *given: kept.append(split_repeats(*given)) or kept[-1])
+    maintenance.upsert_persons(spark, f"{scratch}/persons", persons)
+    assert versioned.read_latest(spark, f"{scratch}/persons", schema.PRIMARY_PERSON, schema.PERSON_KEY, all_ties=True).count() == 90
+    assert kept[0][1].count() == 20
