@@ -12,12 +12,14 @@ import re
 from collections import Counter
 from hashlib import blake2b
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SENTENCE = re.compile(r"[^.!?|]{1,200}[.!?|]*|[.!?|]+")
 LEAF = 8
+#: Rows whose texts are Python strings at a time.
+SLICE = 256
 _LEAVES = re.compile(r"[0-9a-f]{8}")
 
 
@@ -60,14 +62,18 @@ def compare_versions(rows: DataFrame, key: str, text: str, others: dict[str, str
     ``others`` gives a name for each further text column. NULL texts count as empty.
     """
 
-    def compared(first: pd.Series, *rest: pd.Series) -> pd.DataFrame:
-        own = [fingerprint(value) for value in first]
-        made = {"fingerprint": own}
-        for name, texts in zip(others.values(), rest, strict=True):
-            made[f"{name}_fingerprint"] = [fingerprint(value) for value in texts]
-            made[f"near_{name}"] = [likeness(a, b) for a, b in zip(own, made[f"{name}_fingerprint"], strict=True)]
-        return pd.DataFrame(made)
+    def compared(first: pa.Array, *rest: pa.Array) -> pa.Array:
+        made = []
+        for start in range(0, len(first), SLICE):
+            for own, *versions in zip(*(texts.slice(start, SLICE).to_pylist() for texts in (first, *rest)), strict=True):
+                row = {"fingerprint": (print_of_own := fingerprint(own))}
+                for name, text in zip(others.values(), versions, strict=True):
+                    row[f"{name}_fingerprint"] = fingerprint(text)
+                    row[f"near_{name}"] = likeness(print_of_own, row[f"{name}_fingerprint"])
+                made.append(row)
+        return pa.array(made, kinds)
 
     schema = "fingerprint string" + "".join(f", {name}_fingerprint string, near_{name} double" for name in others.values())
-    made = F.pandas_udf(compared, schema)(text, *others)
+    kinds = pa.struct([("fingerprint", pa.string()), *(field for name in others.values() for field in ((f"{name}_fingerprint", pa.string()), (f"near_{name}", pa.float64())))])
+    made = F.arrow_udf(compared, schema)(text, *others)
     return rows.withColumn("_made", made).select(key, "_made.*")
