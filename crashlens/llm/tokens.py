@@ -117,14 +117,17 @@ class WordEncoder:
     for good. New words go to the tokenizer in one string, with a control character between them that is a token of
     its own.
 
-    Most new words are plain letters, perhaps with a mark after them. If the tokenizer's model sees such words letter
-    by letter, they go to the model directly, which takes half the time.
+    Most new words are plain letters. If the tokenizer's model sees such words letter by letter, they go to the model
+    directly, which takes half the time. If tokens also end where a sign follows a letter, words are parted there, so
+    that a word is encoded once whatever signs stand after it.
     """
 
     MARK = "\x01"
     LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-    #: Letters and what may follow them but for apostrophes, which some tokenizers keep with a letter after them.
-    PLAIN = re.compile(f"([{LETTERS}]+)([!-&(-/:-@[-`{{-~]*)")
+    PLAIN = re.compile(f"[{LETTERS}]+")
+    #: Signs but for apostrophes, which some tokenizers keep with a letter after them.
+    SIGNS = r"!-&(-/:-@\[-`{-~"
+    SIGN_AFTER_LETTER = re.compile(f"[{SIGNS}](?<=[{LETTERS}][{SIGNS}])")
 
     def __init__(self, path: str, known_words: int = KNOWN_WORDS):
         from tokenizers import Tokenizer, pre_tokenizers
@@ -159,19 +162,23 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         if self.direct:
-            plain = [found for found in map(self.PLAIN.fullmatch, words) if found]
-            letters, signs = (list({found[k] for found in plain}) for k in (1, 2))
-            stems, after = (dict(zip(parts, self._encoded(parts, part), strict=True)) for parts, part in ((letters, True), (signs, False)))
-            self.known.update((found[0], stems[found[1]] + after[found[2]]) for found in plain)
-            words = words.difference(self.known)
+            plain = list(filter(self.PLAIN.fullmatch, words))
+            self.known.update(zip(plain, self._encoded(plain, True), strict=True))
+            words = words.difference(plain)
         simple = [word for word in words if self.MARK not in word and "<|" not in word]
         self.known.update(zip(simple, self._encoded(simple, False), strict=True))
         self.known.update((word, self._packed(word)) for word in words.difference(simple))
 
+    def _parted(self, text: str) -> str:
+        """``text`` in lower case, with a blank between a letter and a sign after it."""
+        # That saves work, but a special token's string must stay as it is, and so must a sigma.
+        if "<|" in text or "Σ" in text:
+            return text
+        return self.SIGN_AFTER_LETTER.sub(r" \g<0>", text.lower()) if self.direct else text.lower()
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        # Lower-casing first saves work, but a special token's string must stay as it is, and so must a sigma.
-        words = [(text if "<|" in text or "Σ" in text else text.lower()).replace("\n", " ").split(" ") for text in texts]
+        words = [self._parted(text).replace("\n", " ").split(" ") for text in texts]
         new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > self.most:
             # Words that come again before the next time are kept.

@@ -48,6 +48,14 @@ def test_word_encoder_gives_the_tokenizers_ids(tokenizer):
         assert np.frombuffer(ids, dtype="<u4").tolist() == _ids(tokenizer, text)
 
 
+def test_words_are_encoded_once_whatever_signs_follow(monkeypatch):
+    encoder, sent = tokens.WordEncoder(tokens.default_tokenizer()), []
+    encoded = encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda words, model: sent.extend(words) or encoded(words, model))
+    plain, signed = (next(encoder.encode([text])) for text in ("some words", "some, words... words,some"))
+    assert sorted(word for word in sent if word.isalpha()) == ["some", "words"] and signed.startswith(plain[: len(plain) // 2])
+
+
 def test_packing_places_every_token_once(documents):
     texts = [(k // 2, "some words " * (k * 7 % 90)) for k in range(200)] + [(None, None), (5, "long " * 3000)]
     rows = packing.pack_documents(documents(texts), tokens.default_tokenizer(), capacity=512, part=80).toPandas()
