@@ -117,11 +117,11 @@ def source_slots(spark: SparkSession, plan: Sequence[SourceShare], block_words:
     return ranked.select("slot", "source_no", (F.col("before") + F.col("within")).alias("nth")).unionByName(literal_table(spark, missed, "slot long, source_no int, nth long"))
 
 
-def on_source_line(rows: DataFrame, plan: Sequence[SourceShare], key: str, seed: int = 0) -> DataFrame:
+def on_source_line(rows: DataFrame, plan: Sequence[SourceShare], key: str, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """``rows`` (with source and size) with ``_no``, ``_size``, ``_target``, ``_words`` of their source and
-    ``_at``, the words before them in its shuffled order.
+    ``_at``, the words before them in its shuffled order; and the chunks of that order, with the same of these columns.
 
-    Equal keys go by size. Rows equal in both are interchangeable, so reruns agree.
+    Both have ``_chunk``. Equal keys go by size. Rows equal in both are interchangeable, so reruns agree.
     """
     share = _plan_table(rows.sparkSession, plan).select(
         F.col("source").alias("_source"), F.col("source_no").alias("_no"), F.col("size").alias("_size"), F.col("target").alias("_target"), F.col("words").alias("_words")
@@ -131,33 +131,42 @@ def on_source_line(rows: DataFrame, plan: Sequence[SourceShare], key: str, seed:
     # The plan has a row for each source and came from the driver.
     placed = rows.join(F.broadcast(share), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     placed = placed.withColumn("_drawn", drawn).withColumn("_chunk", F.shiftrightunsigned("_drawn", 64 - bits))
-    sums = placed.groupBy("_no", "_chunk").agg(F.sum("size").alias("_sum"))
-    starts = sums.select("_no", "_chunk", (F.sum("_sum").over(Window.partitionBy("_no").orderBy("_chunk")) - F.col("_sum")).alias("_start"))
+    sums = placed.groupBy("_no", "_chunk").agg(F.sum("size").alias("size"), F.first("_size").alias("_size"), F.first("_words").alias("_words"))
+    chunks = written(sums.withColumn("_at", F.sum("size").over(Window.partitionBy("_no").orderBy("_chunk")) - F.col("size")), "source_chunks")
     inside = Window.partitionBy("_no", "_chunk").orderBy("_drawn", key, "size").rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    line = (
         placed.withColumn("_within", F.sum("size").over(inside) - F.col("size"))
-        .join(starts, ["_no", "_chunk"])
+        .join(chunks.select("_no", "_chunk", F.col("_at").alias("_start")), ["_no", "_chunk"])
         .withColumn("_at", F.col("_start") + F.col("_within"))
-        .drop("_drawn", "_chunk", "_start", "_within")
+        .drop("_drawn", "_start", "_within")
     )
+    return line, chunks
 
 
-def mixed_blocks(placed: DataFrame, slots: DataFrame, plan: Sequence[SourceShare], key: str, most: float = 2.0) -> DataFrame:
-    """The mix: ``slot, _no, _at, key, from_word, words``, a row for each stretch of a document in a slot's block."""
-    spark = placed.sparkSession
-    n_slots = {row["source_no"]: row["count"] for row in slots.groupBy("source_no").count().collect()}  # a number per source
-    blocks = [{"source_no": share.source_no, "block": -(-share.words // n_slots[share.source_no])} for share in plan if share.words]
-    lengths = literal_table(spark, blocks, "source_no int, block long").withColumnRenamed("source_no", "_no")
-
+def _in_blocks(placed: DataFrame, blocks: DataFrame, most: float) -> DataFrame:
+    """``placed`` for each pass and each of the source's blocks that it reaches into: the ``nth``, of ``block`` words, from ``_low`` to ``_high``."""
     passes = placed.where("size > 0").withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(-int(-most // 1) - 1))))
     low = F.col("_pass") * F.col("_size") + F.col("_at")
     cut = passes.withColumn("_low", low).withColumn("_high", F.least(F.col("_low") + F.col("size"), F.col("_words"))).where("_high > _low")
-    cut = cut.join(F.broadcast(lengths), "_no")
-    cut = cut.withColumn("nth", F.explode(F.expr("sequence(_low div block, (_high - 1) div block)")))
+    return cut.join(F.broadcast(blocks), "_no").withColumn("nth", F.explode(F.expr("sequence(_low div block, (_high - 1) div block)")))
+
+
+def mixed_blocks(placed: DataFrame, chunks: DataFrame, slots: DataFrame, plan: Sequence[SourceShare], key: str, most: float = 2.0) -> DataFrame:
+    """The mix: ``slot, _no, _at, key, from_word, words``, a row for each stretch of a document in a slot's block.
+
+    ``placed`` and ``chunks`` come from ``on_source_line``. Each chunk gets its slots, so documents stay with their chunk.
+    """
+    n_slots = {row["source_no"]: row["count"] for row in slots.groupBy("source_no").count().collect()}  # a number per source
+    lengths = [{"_no": share.source_no, "block": -(-share.words // n_slots[share.source_no])} for share in plan if share.words]
+    blocks = literal_table(placed.sparkSession, lengths, "_no int, block long")
+
+    own = _in_blocks(chunks, blocks, most).select("_no", "_chunk", "nth").join(slots.withColumnRenamed("source_no", "_no"), ["_no", "nth"])
+    # Passes may meet in a block.
+    by_chunk = own.groupBy("_no", "_chunk").agg(F.map_from_entries(F.collect_set(F.struct("nth", "slot"))).alias("_slots"))
     start = F.greatest("_low", F.col("nth") * F.col("block"))
     end = F.least("_high", (F.col("nth") + 1) * F.col("block"))
-    pieces = cut.select("_no", "nth", "_at", key, (start - F.col("_low")).alias("from_word"), (end - start).alias("words"))
-    return pieces.join(slots.withColumnRenamed("source_no", "_no"), ["_no", "nth"]).drop("nth")
+    pieces = _in_blocks(placed, blocks, most).select("_no", "_chunk", "nth", "_at", key, (start - F.col("_low")).alias("from_word"), (end - start).alias("words"))
+    return pieces.join(by_chunk, ["_no", "_chunk"]).select(F.element_at("_slots", F.col("nth")).alias("slot"), "_no", "_at", key, "from_word", "words")
 
 
 def taken_words(
@@ -169,9 +178,10 @@ def taken_words(
     """
     sized = written(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document_sizes")
     plan = share_sources(sized, weights, total_share, most=most)
-    placed = written(on_source_line(sized, plan, "doc_id", seed), "source_lines")
+    line, chunks = on_source_line(sized, plan, "doc_id", seed)
+    placed = written(line, "source_lines")
     slots = written(source_slots(documents.sparkSession, plan, block_words), "source_schedule")
-    mix = mixed_blocks(placed, slots, plan, "doc_id", most)
+    mix = mixed_blocks(placed, chunks, slots, plan, "doc_id", most)
     # Documents with words start at different places of their source's line.
     taken = mix.groupBy("_no", "_at").agg(F.sum("words").alias("_taken")).withColumn("_filled", F.lit(True))
     return placed.withColumn("_filled", F.col("size") > 0).join(taken, ["_no", "_at", "_filled"], "left").select(
@@ -191,7 +201,7 @@ def repeated_documents(
     sized = documents.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
     plan = share_sources(sized.select("source", "size"), weights, total_share, least=1.0, most=most)
     slots = written(source_slots(documents.sparkSession, plan, block_words), "source_schedule")
-    mix = mixed_blocks(on_source_line(sized, plan, "doc_id", seed), slots, plan, "row", most).where("from_word = 0")
+    mix = mixed_blocks(*on_source_line(sized, plan, "doc_id", seed), slots, plan, "row", most).where("from_word = 0")
     ordered = mix.repartitionByRange("slot", "_at").sortWithinPartitions("slot", "_at")
     return ordered.select("row.*").unionByName(sized.where("size = 0").select("row.*"))
 

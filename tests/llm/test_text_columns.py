@@ -128,3 +128,14 @@ def test_repeated_documents_follow_the_schedule(documents):
     for first in range(0, len(rows) - 100, 50):
         assert abs(sum(row.source == "a" for row in rows[first : first + 100]) - 100 * share) <= 4
     assert mixing.repeated_documents(table.limit(0)).count() == 0
+
+
+def test_mixing_moves_whole_rows_only_to_their_chunk_and_slot(spark, documents):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with large tables
+    try:
+        made = mixing.repeated_documents(documents([(k, "some words " * 20) for k in range(50)]))
+        plan = made._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[.*\brow#", plan)) == 2
