csv_extract_load: parse each CSV table once when all its rows convert

Symptom: loading a CSV delivery parsed every table twice, once for the good rows and once more to look for malformed ones.
Evidence: the plans held 12 CSV scans for 6 tables; over 0.01 GB of tables 2,192,414 rows were read in all.
Fix: malformed rows are counted while the good ones are written, and only a table that has some is read again for them.
Effect: at 1 GB of input CPU 1564 -> 1576 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.00 -> 11.24 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7164 -> 5920 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 120.13 -> 67.49 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1618 -> 1351 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.02 -> 11.26 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import schema
@@ -94,15 +94,20 @@ def ingest_tables(
 
     Writes ``<output>/tables/<name>`` and ``<output>/quarantine/table=<name>``, replacing earlier
     runs, and returns per table rows_read, rows_loaded and rows_quarantined. ``reason`` says which
-    rows to set apart; with ``unconverted_reason`` all rows load whose values convert. A raw table is
-    read once for the good and once for the malformed rows, so nothing of it is kept in memory, and
-    the loaded and quarantined counts are taken from the written tables.
+    rows to set apart; with ``unconverted_reason`` all rows load whose values convert. The malformed
+    rows are counted while the good ones are written, and only a table that has some is read again for
+    them, so nothing of it is kept in memory. The loaded and quarantined counts are taken from the
+    written tables.
     """
     counts = []
     for name in schema.TABLES:
         raw = read_raw(spark, root, name, fmt)
-        good, bad = split_rows(raw.withColumn("_reason", reason(raw, name)), name)
+        seen = Observation()
+        tagged = raw.withColumn("_reason", reason(raw, name)).observe(seen, F.count("_reason").alias("malformed"))
+        good, bad = split_rows(tagged, name)
         good.write.mode("overwrite").parquet(f"{output}/tables/{name}")
+        if not seen.get["malformed"]:
+            bad = bad.limit(0)
         bad.drop("table").write.mode("overwrite").parquet(f"{output}/quarantine/table={name}")
         for kind, df in (
             ("read", raw),

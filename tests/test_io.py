@@ -200,6 +200,25 @@ def test_ingest_of_csv_text_quarantines_bad_counts(spark, scratch, sf0001):
     assert sorted(r.reason for r in quarantine.collect()) == ["CRASH_ID is NULL", "DEATH_CNT is not an integer"]
 
 
+@pytest.mark.parametrize(("malformed", "reads"), [(0, 1), (3, 2)])
+def test_only_a_table_with_malformed_rows_is_read_again(spark, scratch, malformed, reads):
+    from crashlens.sources.ingest import ingest_tables
+
+    for name, df in tables(spark, damages=[{"CRASH_ID": n} for n in range(20)]).items():
+        write_result(df, f"{scratch}/raw/{name}.csv", "csv")
+    checked = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def reason(crash):
+        checked.add(1)
+        return "made up" if int(crash) < malformed else None
+
+    stats = ingest_tables(spark, f"{scratch}/raw", f"{scratch}/typed", "csv", lambda raw, name: reason("CRASH_ID"))
+    assert checked.value == 20 * reads
+    assert {r["table"]: tuple(r)[1:] for r in stats.collect()}["damages"] == (20, 20 - malformed, malformed)
+    assert spark.read.parquet(f"{scratch}/typed/quarantine/table=damages").columns == ["reason", "record"]
+
+
 def test_report_in_json_with_a_named_folder(spark, scratch, sf0001):
     t = load_tables(spark, sf0001)
     out = f"{scratch}/report"
