unit_version_history: compute the versions of a merge once

Symptom: each merge into the history computed all versions several times, and reading the history shuffled all of it.
Evidence: over 0.04 GB of tables, 10,102,891 rows were read for 1,258,021 vehicle rows and 924 MB shuffled, at 2,266 CPU seconds a GB; the plans held 25 exchanges.
Fix: a merge looked for repeated records in versions of which all are kept; it now writes them as they are. Records are told apart when several merges are read, so only those in more than one are shuffled. An empty history no longer takes part in joins.
Effect: at 1 GB of input CPU 1880 -> 1013 s, shuffle 9.30 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.54 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 742 -> 352 MB; at 6 GB of input CPU 6733 -> 3814 s, shuffle 55.78 -> 22.90 GB, spill 0.00 -> 0.00 GB, read 19.21 -> 15.56 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 632 -> 571 MB; with hot keys, at 1 GB of input CPU 1482 -> 1028 s, shuffle 9.30 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.54 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 742 -> 352 MB.

@@ -71,7 +71,7 @@ def merge_unit_history(spark: SparkSession, path: str, batch: DataFrame, version
     earlier = read_unit_history(spark, path).join(batch.select(*UNIT_KEY).distinct(), UNIT_KEY, "left_semi")
     known = earlier.withColumn(schema.LOAD_TS, F.explode("loads")).select(*batch.columns)
     versions = record_versions(known.unionByName(batch), UNIT_KEY, VALUES).withColumn("merged", F.lit(number))
-    return merge_batch(spark, path, versions, UNIT_KEY, all_ties=True, version=number, order="merged")
+    return merge_batch(spark, path, versions, UNIT_KEY, all_ties=True, version=number, order="merged", settled=True)
 
 
 def run_unit_version_history(spark: SparkSession, root: str) -> DataFrame:

@@ -52,17 +52,23 @@ def merge_batch(
     all_ties: bool = False,
     version: int | None = None,
     order: str = LOAD_TS,
+    settled: bool = False,
 ) -> int:
     """Merge ``batch`` into the table at ``path`` by ``key``, the latest ``order`` winning; returns its number.
 
     ``version`` defaults to one past the newest batch. Passing the same ``version`` again replaces that
     batch, which is how a replayed stream batch stays exactly-once.
+
+    ``settled`` tells that all rows of ``batch`` are to be kept, as each record's were computed together. They are
+    then computed once and written as they are.
     """
     if version is None:
         version = next_version(spark, path)
-    # Most records come once in a batch; only the others need shuffling.
-    single, repeated = split_repeats(batch, *key)
-    single.unionByName(_latest(repeated, key, all_ties, order)).write.mode("overwrite").parquet(_folder(path, "v", version))
+    if not settled:
+        # Most records come once in a batch; only the others need shuffling.
+        single, repeated = split_repeats(batch, *key)
+        batch = single.unionByName(_latest(repeated, key, all_ties, order))
+    batch.write.mode("overwrite").parquet(_folder(path, "v", version))
     return version
 
 
@@ -82,9 +88,14 @@ def read_latest(
     later = [v for v in _committed(spark, path, "v") if not base or v > base[0]]
     folders = [_folder(path, "base", b) for b in base] + [_folder(path, "v", v) for v in later]
     if not folders:
-        return spark.createDataFrame([], schema)
+        # The limit shows the optimizer that there is nothing to join or merge with.
+        return spark.createDataFrame([], schema).limit(0)
     rows = spark.read.schema(schema).parquet(*folders)
-    return rows if len(folders) == 1 else _latest(rows, key, all_ties, order)
+    if len(folders) == 1:
+        return rows
+    # Most records are in one batch only; the others need shuffling.
+    single, repeated = split_repeats(rows, *key)
+    return single.unionByName(_latest(repeated, key, all_ties, order))
 
 
 def compact(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from crashlens import schema
 from crashlens.operators.versions import row_hash, split_repeats
-from crashlens.plans import maintenance, mistakes, models, profiles, releases, worded
+from crashlens.plans import history, maintenance, mistakes, models, profiles, releases, worded
 from crashlens.plans.common import load
 from crashlens.sinks import files, versioned
 from tests.builders import table
@@ -102,3 +103,25 @@ def test_merging_persons_shuffles_only_records_that_come_again(spark, scratch, m
     maintenance.upsert_persons(spark, f"{scratch}/persons", persons)
     assert versioned.read_latest(spark, f"{scratch}/persons", schema.PRIMARY_PERSON, schema.PERSON_KEY, all_ties=True).count() == 90
     assert kept[0][1].count() == 20
+
+
+def test_histories_are_computed_once_and_only_records_of_several_merges_shuffled(spark, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(versioned, "split_repeats", lambda *given: kept.append(split_repeats(*given)) or kept[-1])
+    first = [{"CRASH_ID": n, "VIN": "A", "LOAD_TS": datetime(2024, 1, 1)} for n in range(100)]
+    later = [row | {"VIN": "B", "LOAD_TS": datetime(2024, 1, 2)} for row in first[:10]]
+    for batch in (first, later):
+        # A vehicle without a number comes in both.
+        history.merge_unit_history(spark, f"{scratch}/h", table(spark, "units", [*batch, batch[0] | {"UNIT_NBR": None}]))
+    assert not kept
+    versions = history.read_unit_history(spark, f"{scratch}/h")
+    assert versions.where("UNIT_NBR IS NOT NULL").count() == 110
+    assert [row.VIN for row in versions.where("UNIT_NBR IS NULL").collect()] == ["B"]
+    assert kept[0][0].count() == 90 and kept[0][1].count() == 32
+
+
+def test_an_empty_table_of_versions_is_left_out_of_plans(spark, scratch):
+    rows = versioned.read_latest(spark, f"{scratch}/none", schema.UNITS, schema.UNIT_KEY)
+    assert rows.columns == schema.UNITS.fieldNames() and rows.count() == 0
+    joined = rows.join(table(spark, "units", [{"CRASH_ID": 1}]), list(schema.UNIT_KEY))
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
