@@ -5,7 +5,8 @@ with the same output resumes after the last committed batch, so input is neither
 twice. Per-crash state is built with Spark's streaming aggregation, which combines rows map-side
 before the shuffle, so the pile-up crash costs one row per task per batch. Results written from
 ``foreachBatch`` go to a folder named by the batch id (or replace one result folder), so a replayed
-batch rewrites the same files instead of appending again.
+batch rewrites the same files instead of appending again. Distinct rows are added to one folder, and only
+those that it lacks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens import schema
 from crashlens.functions import predicates as P
 from crashlens.operators import ranking as R
+from crashlens.operators.versions import row_hash, split_repeats
 from crashlens.sinks.files import subfolders, write_result
 from crashlens.sinks.versioned import merge_batch, read_latest
 from crashlens.streaming.feeds import start
@@ -114,12 +116,28 @@ def stream_licensed_hit_and_run_crashes(
 def stream_person_dedup(persons: DataFrame, output: str, once: bool = True) -> StreamingQuery:
     """Forward each distinct person row once to the Parquet folder ``<output>/result``.
 
-    The whole row is the de-duplication key (NULL equal to NULL), kept in state with no expiry, so a
-    copy arriving any time later is still dropped. The file sink commits exactly once per batch.
+    Rows are the same when all columns are equal (NULL equal to NULL). The result itself tells which rows came
+    before, however long ago, so no memory is needed for them, and a replayed batch adds only what is missing.
     """
-    distinct = persons.dropDuplicates()
-    writer = distinct.writeStream.outputMode("append").format("parquet").option("path", f"{output}/{RESULT}")
-    return start(writer, f"{output}/{CHECKPOINT}", once)
+    spark, result = persons.sparkSession, f"{output}/{RESULT}"
+    if "_spark_metadata" in subfolders(spark, result):
+        raise ValueError(f"{result} was begun by Spark's file sink, whose readers overlook rows added otherwise; use a new output folder")
+    load = (*schema.PERSON_KEY, schema.LOAD_TS)
+
+    def forward(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_new", F.lit(True))
+        earlier = batch.sparkSession.read.schema(persons.schema).parquet(result)
+        if not earlier.isEmpty():
+            sent = batch.select(row_hash(batch, *load).alias("_load")).distinct()
+            again = earlier.withColumn("_load", row_hash(earlier, *load)).join(sent, "_load", "left_semi").drop("_load")
+            rows = rows.unionByName(again.withColumn("_new", F.lit(False)))
+        # Most rows are the only one of their record and load time; only the others are shuffled and compared.
+        single, others = split_repeats(rows, *load)
+        compared = others.groupBy(*persons.columns).agg(F.every("_new").alias("_new"))
+        single.unionByName(compared).where("_new").drop("_new").write.mode("append").parquet(result)
+
+    spark.createDataFrame([], persons.schema).write.mode("ignore").parquet(result)
+    return start(persons.writeStream.foreachBatch(forward), f"{output}/{CHECKPOINT}", once)
 
 
 # --- Daily unit casualties -----------------------------------------------------------------------

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens import schema
-from crashlens.operators.versions import current_units
+from crashlens.operators.versions import current_units, split_repeats
 from crashlens.plans import analyses as A
 from crashlens.sources.tables import read_table
 from crashlens.streaming import jobs
@@ -98,6 +98,33 @@ def test_person_dedup_stream(spark, frames, sf0001, scratch):
     assert same(result, read_table(spark, sf0001, "primary_person").distinct())
 
 
+def test_person_dedup_shuffles_only_possible_copies_and_replays_add_nothing(spark, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(jobs, "split_repeats", lambda *given: kept.append([part.count() for part in split_repeats(*given)]) or split_repeats(*given))
+    first = [{"CRASH_ID": n, "PRSN_NBR": 1, "UNIT_NBR": n or None} for n in range(100)]
+    # Later come copies of two rows, one of them without a vehicle, an amended row, and a new one twice.
+    later = [first[0], first[1], first[2] | {"PRSN_AGE": 30}, *[{"CRASH_ID": 100, "PRSN_NBR": 1}] * 2]
+    for batch in (first, later):
+        tables(spark, primary_person=batch)["primary_person"].coalesce(1).write.mode("append").parquet(f"{scratch}/primary_person")
+        run_to_end(jobs.stream_person_dedup(feed(spark, scratch, "primary_person"), f"{scratch}/out"))
+    assert kept == [[100, 0], [0, 8]]
+    result = spark.read.schema(schema.PRIMARY_PERSON).parquet(f"{scratch}/out/result")
+    expected = spark.read.schema(schema.PRIMARY_PERSON).parquet(f"{scratch}/primary_person").distinct()
+    assert result.count() == 102 and same(result, expected)
+    # Without its checkpoint, the job gets all files again.
+    monkeypatch.setattr(jobs, "CHECKPOINT", "_other")
+    run_to_end(jobs.stream_person_dedup(feed(spark, scratch, "primary_person"), f"{scratch}/out"))
+    assert same(spark.read.schema(schema.PRIMARY_PERSON).parquet(f"{scratch}/out/result"), expected)
+
+
+def test_person_dedup_refuses_results_of_the_file_sink(spark, scratch):
+    tables(spark, primary_person=[{"CRASH_ID": 1}])["primary_person"].write.parquet(f"{scratch}/primary_person")
+    persons = feed(spark, scratch, "primary_person")
+    run_to_end(persons.writeStream.format("parquet").option("path", f"{scratch}/out/result").option("checkpointLocation", f"{scratch}/c").trigger(availableNow=True).start())
+    with pytest.raises(ValueError, match="new output folder"):
+        jobs.stream_person_dedup(persons, f"{scratch}/out")
+
+
 def test_daily_casualties_stream(spark, frames, sf0001, scratch):
     folder = scratch
     out = run_twice(lambda o: jobs.stream_daily_unit_casualties(feed(spark, folder, "units"), o), frames, folder, ["units"])
